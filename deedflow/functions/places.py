@@ -86,16 +86,20 @@ def expand_abbreviations(name: Column, all_matches: bool = False) -> Column:
     """
     full_words = F.str_to_map(F.lit(",".join(map(":".join, ABBREVIATIONS.items()))))
 
-    def spell_out(words: Column) -> Column:
-        def spelled(word: Column, index: Column) -> Column:
-            is_due = F.lit(all_matches) | (F.array_position(words, word) == index + 1)
-            return F.coalesce(F.when(is_due, F.try_element_at(full_words, word)), word)
-
-        return F.array_join(F.transform(words, spelled), "")
-
-    # Passing the words through a one-element array splits the name once, not once per word.
-    words = F.regexp_extract_all(name, F.lit(r"\w+|\W+"), 0)
-    return F.transform(F.array(words), spell_out)[0]
+    def spell_out(pieces: Column) -> Column:
+        def spelled(piece: Column, index: Column) -> Column:
+            is_due = piece.isin(list(ABBREVIATIONS))
+            if not all_matches:
+                is_due &= F.array_position(pieces, piece) == index + 1
+            return F.when(is_due, full_words[piece]).otherwise(piece)
+
+        return F.array_join(F.transform(pieces, spelled), "")
+
+    # A piece is a word short enough to be an abbreviation, or all that lies between two such.
+    too_long = max(map(len, ABBREVIATIONS)) + 1
+    pieces = F.regexp_extract_all(name, F.lit(rf"(?:\W|\w{{{too_long},}})++|\w+"), 0)
+    # Passing the pieces through a one-element array splits the name once, not once per piece.
+    return F.transform(F.array(pieces), spell_out)[0]
 
 
 def normalize_place(name: Column, complete: bool = False) -> Column:

@@ -1,9 +1,11 @@
 """Loads delivered sheets, the postal directory and the code lists into their tables."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.plans import audits, bronze
@@ -31,16 +33,22 @@ class Ingestion(NamedTuple):
 
 
 def ingest_workbooks(location: str, raw: Table) -> Ingestion:
-    """Load the month sheets of the XLSX files at a location into the raw table.
+    """Load the month sheets of the XLSX files at a location into the raw table."""
+    with decoded_workbooks(raw.spark, location) as (delivery, rejected_files):
+        return Ingestion(replace_sheets(raw, delivery), rejected_files)
+
+
+@contextmanager
+def decoded_workbooks(spark: SparkSession, location: str) -> Iterator[tuple[Delivery, int]]:
+    """The XLSX files at a location as a delivery, and the number of files that load nothing.
 
     Files are decoded once, into a scratch table that holds only the raw fields. A file that is
     unreadable or has no month sheet is logged as an error and does not stop the others.
     """
-    files = workbooks.read_workbook_files(raw.spark, location)
-    with scratch(raw.spark) as store:
+    files = workbooks.read_workbook_files(spark, location)
+    with scratch(spark) as store:
         bound = store(bronze.bind_workbooks(workbooks.scan_workbooks(files)))
-        rejected = report_rejected_files(bronze.workbook_sheets(bound))
-        return Ingestion(replace_sheets(raw, bronze.workbook_delivery(bound)), rejected)
+        yield bronze.workbook_delivery(bound), report_rejected_files(bronze.workbook_sheets(bound))
 
 
 def replace_sheets(raw: Table, delivery: Delivery) -> list[SheetLoad]:
@@ -54,7 +62,7 @@ def replace_sheets(raw: Table, delivery: Delivery) -> list[SheetLoad]:
     latest = latest_deliveries(delivery.sheets)
     names = sheet_names(latest)
     rows = bronze.current_rows(delivery.rows, latest)
-    deleted = _rows_per_sheet(raw.read().where(F.col("source_sheet").isin(names)))
+    deleted = _rows_per_sheet(raw.read_partitions(names))
     inserted = _rows_per_sheet(rows)
 
     raw.replace_partitions(rows)

@@ -24,19 +24,16 @@ def apply_delivery(warehouse: Warehouse, delivery: Delivery, built_at: datetime)
     sale took place, however long ago. Those months are written down before the raw table
     changes, so a run that is stopped and repeated still knows the months of the removed sales.
     """
+    warehouse.raw.create_if_absent()
     latest = load.latest_deliveries(delivery.sheets)
     names = load.sheet_names(latest)
-    delivered = F.col("source_sheet").isin(names)
-    moving = warehouse.raw.read().where(delivered).union(bronze.current_rows(delivery.rows, latest))
+    leaving = warehouse.raw.read_partitions(names)
+    moving = leaving.unionByName(bronze.current_rows(delivery.rows, latest))
     warehouse.stale_months.append(silver.valid_sales(moving).select(MONTH).distinct())
 
     load.replace_sheets(warehouse.raw, delivery)
     if warehouse.silver.exists():
-        inputs = warehouse.bronze()
-        sales = silver.silver_transactions(inputs._replace(raw=inputs.raw.where(delivered)), built_at)
-        warehouse.silver.replace_partitions(sales)
-        for name in set(names) - set(load.sheet_names(sales)):
-            warehouse.silver.empty_partition(name)
+        _restate_silver(warehouse, names, built_at)
 
     # The calendar bounds this list.
     stale = F.broadcast(warehouse.stale_months.read().distinct())
@@ -59,12 +56,11 @@ def restate_table(
     Only the stale part of ``counts`` is evaluated. A table whose last write was cut off cannot
     be built on, so it is recomputed whole.
     """
-    if not table.is_complete():
+    if table.is_complete():
+        stale_counts = keep_matching(counts, stale, stale.columns)
+        table.replace(model.restate(table.read(), stale, stale_counts, built_at))
+    else:
         table.replace(model.from_counts(counts, built_at))
-        return
-    stale_counts = keep_matching(counts, stale, stale.columns)
-    with scratch(table.spark) as store:
-        table.replace(store(model.restate(table.read(), stale, stale_counts, built_at)))
 
 
 def merge_sales(table: Table, increment: DataFrame) -> DataFrame:
@@ -75,11 +71,23 @@ def merge_sales(table: Table, increment: DataFrame) -> DataFrame:
     table.create_if_absent()
     with scratch(table.spark) as store:
         increment = store(increment)
-        affected = table.read().where(F.col("source_sheet").isin(load.sheet_names(increment)))
+        affected = table.read_partitions(load.sheet_names(increment))
         table.replace_partitions(store(upsert(affected, increment, ["transaction_id"])))
     return table.read()
 
 
+def _restate_silver(warehouse: Warehouse, names: list[str], built_at: datetime) -> None:
+    inputs = warehouse.bronze()
+    if not warehouse.silver.is_complete():
+        warehouse.silver.replace(silver.silver_transactions(inputs, built_at))
+        return
+    delivered = warehouse.raw.read_partitions(names)
+    sales = silver.silver_transactions(inputs._replace(raw=delivered), built_at)
+    warehouse.silver.replace_partitions(sales)
+    for name in set(names) - set(load.sheet_names(silver.valid_sales(delivered))):
+        warehouse.silver.empty_partition(name)
+
+
 def _sales_for(model: GoldModel, warehouse: Warehouse) -> DataFrame:
     if warehouse.silver.exists():
         return warehouse.silver.read()

@@ -104,9 +104,9 @@ def price_levels(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         figures[TOTAL_VALUE] = F.col("price_sum").cast(schemas.MONTHLY[TOTAL_VALUE])
         figures[MEDIAN_PRICE] = F.col(f"{PRICE}_median")
     if PRICE_PER_M2 in measures:
-        # A sum of doubles would depend on the order of the rows. These are whole cents anyway.
-        sums["per_m2_sum"] = F.col(PRICE_PER_M2).cast("decimal(22,2)")
-        mean = ratio(F.col("per_m2_sum"), F.col(f"{PRICE_PER_M2}_count"))
+        # Whole cents add up without rounding, so the mean does not depend on the order of rows.
+        sums["per_m2_cents"] = F.rint(F.col(PRICE_PER_M2) * 100)
+        mean = ratio(F.col("per_m2_cents") / 100, F.col(f"{PRICE_PER_M2}_count"))
         figures[MEDIAN_PER_M2] = F.col(f"{PRICE_PER_M2}_median")
         figures[MEAN_PER_M2] = figures[CITY_MEAN_PER_M2] = mean
     summary = summarize_counts(counts, keys, measures, sums)

@@ -6,6 +6,7 @@ All of them work on batches and streams alike.
 
 from collections.abc import Collection
 from datetime import datetime
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +50,7 @@ STANDARD = CodeColumns(
 )
 
 
+@cache
 def typed_field(field: str) -> Column:
     """A raw text field read as its silver type, or null if it cannot be."""
     return parse_as(F.col(field), schemas.TYPED_FIELDS[field])
@@ -124,7 +126,7 @@ def with_code(rows: DataFrame, code_list: DataFrame, columns: CodeColumns) -> Da
 
 def sales_with(source: Warehouse, columns: Collection[str] = ()) -> DataFrame:
     """The sales of a warehouse's raw table, joined to just the lookups that ``columns`` need."""
-    sales = with_transaction_type(valid_sales(source.raw.read()))
+    sales = with_transaction_type(valid_sales(source.raw.read_spread()))
     if "bairro_normalized" in columns:
         sales = with_neighborhood(sales, source.postal.read())
     if USE.description in columns:

@@ -53,5 +53,5 @@ def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     """
     source, target = Warehouse(spark, data_dir), Warehouse.empty(spark)
     target.postal, target.uses, target.standards = source.postal, source.uses, source.standards
-    target.raw.replace(source.raw.read())
+    target.raw.replace(source.raw.read_spread())
     return target

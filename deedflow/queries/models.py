@@ -12,12 +12,13 @@ _ORIGIN = ("sql_cadastro", "source_sheet")
 
 def type_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts, areas, date and year of every raw row as typed values; junk becomes null."""
-    return silver.with_types(inputs.raw(spark, data_dir)).select(*_ORIGIN, *TYPED_FIELDS)
+    raw = Warehouse(spark, data_dir).raw.read_spread()
+    return silver.with_types(raw).select(*_ORIGIN, *TYPED_FIELDS)
 
 
 def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declarations that count as sales, with their key, month and price per m²."""
-    return silver.valid_sales(inputs.raw(spark, data_dir)).select(
+    return inputs.sales(spark, data_dir).select(
         "transaction_id",
         "sql_cadastro",
         "data_transacao",

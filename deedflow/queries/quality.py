@@ -100,7 +100,7 @@ def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sheet and field, how often a value is missing and how often typing would lose it."""
-    return profiles.column_profile(raw(spark, data_dir))
+    return profiles.column_profile(Warehouse(spark, data_dir).raw.read_spread())
 
 
 def postal_fill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

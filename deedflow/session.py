@@ -9,13 +9,23 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Lets the postal directory of a whole country be broadcast, so that sales are not shuffled.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # A run has several hundred stages. Most of their code recurs, and need be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
-    """A session in UTC. All else is left to ``settings`` and the cluster's own configuration."""
+    """A session tuned for these jobs. They give the same results in any other session."""
     builder = SparkSession.builder.appName("deedflow")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.sql.session.timeZone": "UTC", **settings}).getOrCreate()
+    return builder.config(map=_SETTINGS | settings).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

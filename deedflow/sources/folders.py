@@ -22,10 +22,10 @@ def require(spark: SparkSession, location: str) -> None:
         raise FileNotFoundError(location)
 
 
-def is_file(spark: SparkSession, location: str) -> bool:
-    """Whether the location is a single file."""
+def file_size(spark: SparkSession, location: str) -> int | None:
+    """The size in bytes if the location is a single file, else None."""
     file_system, path = _open(spark, location)
-    return file_system.isFile(path)
+    return file_system.getFileStatus(path).getLen() if file_system.isFile(path) else None
 
 
 def matches_any(spark: SparkSession, glob: str) -> bool:

@@ -1,15 +1,21 @@
 """Parquet tables with a declared layout, written through Spark's own save modes."""
 
-from dataclasses import dataclass
+import dataclasses
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.schemas import Layout, ddl
 from deedflow.sources import folders
 
+# Spark gives a whole row group to one task. A lone file of these sizes has too few row groups to
+# occupy a cluster, yet enough rows to be worth dealing out, and costs little to shuffle.
+_SPREAD_FILE_BYTES = range(2**20, 2**28)
+_ROWS_PER_SPREAD_BLOCK = 4096
 
-@dataclass(frozen=True)
+
+@dataclasses.dataclass(frozen=True)
 class Table:
     """A Parquet table, optionally partitioned by one column that is never null."""
 
@@ -22,6 +28,10 @@ class Table:
         """Whether anything has been written yet."""
         return folders.exists(self.spark, self.path)
 
+    def is_single_file(self) -> bool:
+        """Whether the table is one file, as other tools export them, and not a folder."""
+        return folders.file_size(self.spark, self.path) is not None
+
     def is_complete(self) -> bool:
         """Whether the last :meth:`replace` ran to its end."""
         return folders.exists(self.spark, f"{self.path}/_SUCCESS")
@@ -35,26 +45,55 @@ class Table:
             return rows.fillna("", self.partition_by)
         return rows
 
+    def read_partitions(self, values: list) -> DataFrame:
+        """:meth:`read`, without opening the files of any other partition."""
+        return self.read().where(F.col(self.partition_by).isin(values))
+
+    def read_spread(self) -> DataFrame:
+        """:meth:`read`, for work that costs much more per row than reading does."""
+        return self.spread(self._scan()) if self.is_single_file() else self.read()
+
+    def spread(self, scan: DataFrame) -> DataFrame:
+        """Deal a scan of this table out to all cores if the table is one middle-sized file."""
+        if (folders.file_size(self.spark, self.path) or 0) in _SPREAD_FILE_BYTES:
+            block = (F.col("_metadata.row_index") / _ROWS_PER_SPREAD_BLOCK).cast("int")
+            scan = scan.repartitionById(self.spark.sparkContext.defaultParallelism, block)
+        return scan.select(*self.layout)
+
     def read_as_stored(self) -> DataFrame:
         """Every column that any file holds, declared or not, for checks on the schema."""
-        rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
-        if self.partition_by and self.partition_by not in rows.columns:
-            return rows.withColumn(self.partition_by, F.lit(None).cast("string"))
-        return rows
+        try:
+            found = dict(self.spark.read.parquet(self.path, mergeSchema=True).dtypes)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # A partitioned table without rows has no file to disagree with its declaration.
+            return self.read()
+        if self.partition_by:
+            found[self.partition_by] = self.layout[self.partition_by]
+        return dataclasses.replace(self, layout=found).read()
 
     def create_if_absent(self) -> None:
         """Make the table readable, without rows, unless it is there already."""
         self._writer(self._no_rows()).mode("ignore").save(self.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table and return it as written. ``rows`` must not read from it."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(self.path)
+        """Replace the whole table and return it as written.
+
+        Spark drops the old files before it computes the new ones. So the new version of an
+        unpartitioned table is finished elsewhere first: a bad input leaves the old one in place,
+        and ``rows`` may be derived from it. Partitioned tables are too large to write twice.
+        """
+        if self.partition_by or not self.exists():
+            self._overwrite(rows, "static")
+        else:
+            with folders.scratch(self.spark) as store:
+                self._overwrite(store(rows.select(*self.layout)), "static")
         return self.read()
 
     def empty(self) -> None:
         """Replace the whole table with no rows."""
-        self.replace(self._no_rows())
+        self._overwrite(self._no_rows(), "static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -67,8 +106,7 @@ class Table:
         Spark swaps the partitions in only after every task has succeeded.
         """
         self._require_declared_partitioning()
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
+        self._overwrite(rows, "dynamic")
 
     def empty_partition(self, value: str) -> None:
         """Replace one partition with no rows, which :meth:`replace_partitions` cannot say."""
@@ -88,6 +126,9 @@ class Table:
         columns = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.layout.items()]
         return self.spark.range(0).selectExpr(*columns)
 
+    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode=scope)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Selecting the declared columns is also what keeps undeclared ones off the disk.
         writer = rows.select(*self.layout).write.format("parquet")
@@ -95,8 +136,7 @@ class Table:
 
     def _require_declared_partitioning(self) -> None:
         if self.partition_by and (
-            folders.is_file(self.spark, self.path)
-            or folders.matches_any(self.spark, f"{self.path}/*.parquet")
+            self.is_single_file() or folders.matches_any(self.spark, f"{self.path}/*.parquet")
         ):
             raise ValueError(
                 f"{self.path} is not partitioned by {self.partition_by}. "

@@ -57,7 +57,8 @@ class Warehouse:
 
     def bronze(self) -> Bronze:
         """The stored inputs of the models."""
-        return Bronze(self.raw.read(), self.postal.read(), self.uses.read(), self.standards.read())
+        lookups = self.postal.read(), self.uses.read(), self.standards.read()
+        return Bronze(self.raw.read_spread(), *lookups)
 
     def models(self) -> dict[str, DataFrame]:
         """The stored models, under the names that reports give them."""

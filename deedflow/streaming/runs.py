@@ -63,12 +63,12 @@ class Ledger:
 def arriving_rows(table: Table, files_per_batch: int | None = None) -> DataFrame:
     """A table's rows as a stream, as its Parquet files appear."""
     location = table.path
-    if folders.is_file(table.spark, location):
+    if table.is_single_file():
         # A stream takes a folder or a pattern, but not a file.
         folder, name = posixpath.split(location)
         location = posixpath.join(folder, f"{{{name}}}")
     reader = _reader(table.spark, files_per_batch).schema(ddl(table.layout))
-    return reader.parquet(location).select(*table.layout)
+    return table.spread(reader.parquet(location))
 
 
 def arriving_workbooks(

@@ -54,7 +54,7 @@ def append_new_keys(raw: DataFrame, target: Table, run: Run) -> StreamingQuery:
     def add(batch: DataFrame, batch_id: int) -> None:
         with scratch(target.spark) as store:
             keys = store(batch.distinct())
-            seen = target.read().where(F.col("source_sheet").isin(sheet_names(keys)))
+            seen = target.read_partitions(sheet_names(keys))
             target.append(drop_matching(keys, seen, ["transaction_id"]))
 
     target.create_if_absent()

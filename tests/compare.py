@@ -8,22 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = (
-    "raw_transactions",
-    "workbook_files",
-    "delivered_sheets",
-    "sheet_rows",
-    "postal_lookup",
-    "postal_file_lines",
-    "use_codes",
-    "standard_codes",
-)
+from tests.samples import LAYOUTS
 
 
 def run_sql(text: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
     """Run a statement over a folder's input tables, some of which may be replaced."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in LAYOUTS:
             path = Path(data_dir, f"{name}.parquet")
             if name in replaced:
                 connection.register(name, replaced[name])
@@ -38,7 +29,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
 
     def order(row: tuple) -> tuple:
-        exact = [v.timestamp() if isinstance(v, datetime) else v for v in row if type(v) is not float]
+        exact = [value for value in row if type(value) is not float]
+        exact = [value.timestamp() if isinstance(value, datetime) else value for value in exact]
         return repr(exact), [value is None for value in row], [v for v in row if type(v) is float]
 
     return sorted(zip(*[column.to_pylist() for column in table.columns], strict=True), key=order)
