@@ -9,13 +9,15 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedflow.jobs import build, load, restate
-from deedflow.operators.checks import Verdict
+from deedflow.operators.checks import FAIL, Verdict
 from deedflow.plans import audits, gold, reports
 from deedflow.session import build_session
 from deedflow.sources.tables import register_view
 from deedflow.sources.warehouse import Warehouse
+from deedflow.sources.workbooks import read_workbook_files, scan_workbooks
 from deedflow.streaming.runs import Run, arriving_workbooks
 from deedflow.streaming.workbooks import ingest_arriving_workbooks
 
@@ -55,6 +57,14 @@ def _refresh(warehouse: Warehouse, options: Options) -> bool:
     return _show(build.full_refresh(warehouse.spark, inputs, warehouse.root, options.as_of))
 
 
+def _inspect(warehouse: Warehouse, options: Options) -> bool:
+    """Before loading, show the sheets whose columns differ from the first of their delivery."""
+    blocks = scan_workbooks(read_workbook_files(warehouse.spark, options.workbooks))
+    drifted = audits.workbook_header_drift(blocks).where(F.col("status") == FAIL)
+    _emit(drifted, options)
+    return not drifted.isEmpty()
+
+
 def _ingest(warehouse: Warehouse, options: Options) -> bool:
     """Replace the raw table's sheets by those of delivered workbooks."""
     return load.ingest_workbooks(options.workbooks, warehouse.raw).rejected_files > 0
@@ -183,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--bind", action="append", default=[], metavar="NAME=VALUE")
 
-    for showing in (report, sql):
+    for showing in (report, sql, command("inspect", _inspect, "workbooks")):
         showing.add_argument("--rows", type=int, default=100, help="rows to show on the screen")
         showing.add_argument("--csv", help="write all rows to this new folder instead")
     return parser

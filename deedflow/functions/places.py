@@ -58,7 +58,7 @@ def fold_accents(name: Column) -> Column:
 def fold_all_accents(name: Column) -> Column:
     """Remove every accent, composed or not, then upper-case.
 
-    Spark cannot decompose Unicode, so this runs in Python. Apply it to distinct names.
+    Spark cannot decompose Unicode, so this runs in Python, once per distinct name of a batch.
     """
 
     def without_marks(text: str) -> str:
@@ -67,7 +67,8 @@ def fold_all_accents(name: Column) -> Column:
 
     @F.pandas_udf("string")
     def drop_marks(names: pd.Series) -> pd.Series:
-        return names.map(without_marks, na_action="ignore")
+        plain = {text: without_marks(text) for text in names.dropna().unique()}
+        return names.map(plain.get)
 
     return F.upper(drop_marks(name))
 

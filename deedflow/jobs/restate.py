@@ -1,5 +1,6 @@
 """Brings stored models up to date after a delivery, without rebuilding them."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -35,13 +36,12 @@ def apply_delivery(warehouse: Warehouse, delivery: Delivery, built_at: datetime)
     if warehouse.silver.exists():
         _restate_silver(warehouse, names, built_at)
 
-    # The calendar bounds this list.
-    stale = F.broadcast(warehouse.stale_months.read().distinct())
+    stale = warehouse.stale_months.read().distinct()
 
     def restate(name: str) -> None:
         model = gold.MODELS[name]
-        counts = model.count_prices(_sales_for(model, warehouse))
-        restate_table(warehouse.gold[name], model, counts, stale, built_at)
+        sales = _sales_for(model, warehouse)
+        restate_table(warehouse.gold[name], model, stale, sales, model.count_prices, built_at)
 
     held = [name for name, table in warehouse.gold.items() if table.exists()]
     concurrently(warehouse.spark, *[partial(restate, name) for name in held])
@@ -49,18 +49,27 @@ def apply_delivery(warehouse: Warehouse, delivery: Delivery, built_at: datetime)
 
 
 def restate_table(
-    table: Table, model: GoldModel, counts: DataFrame, stale: DataFrame, built_at: datetime
+    table: Table,
+    model: GoldModel,
+    stale: DataFrame,
+    facts: DataFrame,
+    count_prices: Callable[[DataFrame], DataFrame],
+    built_at: datetime,
 ) -> None:
-    """Recompute the stale groups of a gold table from the price counts of all its groups.
+    """Recompute the stale months, or the stale groups, of a gold table.
 
-    Only the stale part of ``counts`` is evaluated. A table whose last write was cut off cannot
-    be built on, so it is recomputed whole.
+    ``facts`` covers the whole table, and only its stale part is passed to ``count_prices``. A
+    table whose last write was cut off cannot be built on, so it is recomputed whole.
     """
-    if table.is_complete():
-        stale_counts = keep_matching(counts, stale, stale.columns)
-        table.replace(model.restate(table.read(), stale, stale_counts, built_at))
-    else:
-        table.replace(model.from_counts(counts, built_at))
+    if not table.is_complete():
+        table.replace(model.from_counts(count_prices(facts), built_at))
+        return
+    # The calendar bounds this list. As literals, the months reach the scan and skip row groups.
+    months = [row[MONTH] for row in stale.select(MONTH).distinct().collect()]
+    facts = facts.where(F.col(MONTH).isin(months))
+    if stale.columns != [MONTH]:
+        facts = keep_matching(facts, stale, stale.columns)
+    table.replace(model.restate(table.read(), stale, count_prices(facts), built_at))
 
 
 def merge_sales(table: Table, increment: DataFrame) -> DataFrame:
@@ -91,4 +100,4 @@ def _restate_silver(warehouse: Warehouse, names: list[str], built_at: datetime)
 def _sales_for(model: GoldModel, warehouse: Warehouse) -> DataFrame:
     if warehouse.silver.exists():
         return warehouse.silver.read()
-    return silver.sales_with(warehouse, model.keys)
+    return silver.sales_with(warehouse.raw.read(), warehouse, model.keys)

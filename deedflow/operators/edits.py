@@ -23,6 +23,7 @@ def one_edit_pairs(items: DataFrame, text: str) -> DataFrame:
         .where(cut + gap <= F.col("length"))
         .select("id", F.xxhash64(F.left(whole, cut), cut, F.substr(whole, cut + gap + 1)))
     )
+    # Spark's size estimate overlooks the explosion, so it must be told not to broadcast.
     pairs = (
         halves.toDF("first_id", "halves")
         .join(halves.toDF("second_id", "halves").hint("shuffle_merge"), "halves")

@@ -120,15 +120,18 @@ def year_appreciation(ranking: DataFrame, year: int, min_sales: int = MIN_SALES)
 def declared_versus_assessed(sales: DataFrame) -> DataFrame:
     """Per neighborhood: how declared prices compare with the assessed value of the sold share."""
     price, assessed = F.col(PRICE), F.col("valor_venal_proporcional")
-    counts = sales.groupBy(PLACE).agg(
-        F.count("*").alias("sale_count"),
-        F.count_if(assessed > 0).alias("assessed_count"),
-        F.count_if(price < assessed).alias("below_assessed_count"),
+    compared = sales.select(
+        PLACE,
+        F.when(assessed > 0, ratio(price, assessed)).alias("ratio"),
+        F.when(price < assessed, 1).otherwise(0).alias("below"),
     )
-    ratios = sales.select(PLACE, F.when(assessed > 0, ratio(price, assessed)).alias("ratio"))
-    medians = summarize(ratios, [PLACE], ["ratio"])
-    return lookup(counts, medians, [PLACE]).select(
-        *counts.columns, F.col("ratio_median").alias("median_ratio")
+    sums = {"below_assessed_count": F.col("below")}
+    return summarize(compared, [PLACE], ["ratio", "below"], sums).select(
+        PLACE,
+        F.col("below_count").alias("sale_count"),
+        F.col("ratio_count").alias("assessed_count"),
+        "below_assessed_count",
+        F.col("ratio_median").alias("median_ratio"),
     )
 
 

@@ -12,6 +12,7 @@ from deedflow.operators.ordering import number_rows
 from deedflow.plans.bronze import drop_blank_rows, month_sheets
 from deedflow.plans.suites import MAX_LOAD_AGE, MIN_SHEET_ROWS, REQUIRED_FIELDS
 from deedflow.schemas import FIELD_HEADERS, PRIVATE_HEADERS
+from deedflow.sources.folders import stored
 
 
 def load_audit(raw: DataFrame, sheets: DataFrame, rows: DataFrame) -> DataFrame:
@@ -79,6 +80,21 @@ def header_drift(sheets: DataFrame) -> DataFrame:
     return differences.withColumn("status", F.when(drifted, FAIL).otherwise(PASS))
 
 
+def workbook_header_drift(blocks: DataFrame) -> DataFrame:
+    """:func:`header_drift` of a workbook scan, whose sheets are in order of file name and tab."""
+    sheets = blocks.where(F.isnull("rows")).withColumn("sheet_id", F.struct("file_name", "tab_no"))
+    # Stored, because it is used twice and the files should be decoded once.
+    listing = stored(sheets.select("sheet_id", "delivered_at", "sheet_name", "headers"))
+    return header_drift(listing).select(
+        "sheet_id.*",
+        "sheet_name",
+        F.col("reference_sheet_id.file_name").alias("compared_with"),
+        "added",
+        "missing",
+        "status",
+    )
+
+
 def postal_cardinality(records: DataFrame) -> DataFrame:
     """One row: the records and distinct postal codes read from a directory file and kept."""
     kept_code = F.nullif(trim_spaces(F.col("cep")), F.lit(""))

@@ -12,6 +12,7 @@ from deedflow.operators.joins import drop_matching, lookup
 from deedflow.plans import silver
 from deedflow.plans.gold import MONTH, PLACE, PRICE, PRICE_PER_M2, TOTAL_VALUE, USE
 from deedflow.plans.suites import SALE_RANGES, VALUE_FORMS
+from deedflow.sources.folders import stored
 
 
 def transaction_kinds(raw: DataFrame) -> DataFrame:
@@ -211,7 +212,7 @@ def filing_lag(sales: DataFrame) -> DataFrame:
 
 def price_drift(sales: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each month sheet's prices and the last one's."""
-    prices = (
+    prices = stored(
         sales.where(filing_month_number(F.col("source_sheet")).isNotNull())
         .groupBy("source_sheet", PRICE)
         .count()

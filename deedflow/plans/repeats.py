@@ -11,10 +11,12 @@ from deedflow.plans.silver import NATURAL_KEY
 
 def duplicate_natural_keys(raw: DataFrame) -> DataFrame:
     """The natural keys that repeat as raw text. ``variant_count`` 1 means exact copies."""
-    compared = [name for name in raw.columns if name != "ingested_at"]
+    # The other fields are shuffled as a digest, which is a fifth of their size.
+    others = raw.drop(*NATURAL_KEY, "ingested_at").columns
+    variant = F.unhex(F.sha2(F.to_json(F.array(*others)), 256))
     return (
         raw.dropna(subset=list(NATURAL_KEY))
-        .groupBy(*compared)
+        .groupBy(*NATURAL_KEY, variant)
         .count()
         .groupBy(*NATURAL_KEY)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("variant_count"))

@@ -124,15 +124,15 @@ def with_code(rows: DataFrame, code_list: DataFrame, columns: CodeColumns) -> Da
     )
 
 
-def sales_with(source: Warehouse, columns: Collection[str] = ()) -> DataFrame:
-    """The sales of a warehouse's raw table, joined to just the lookups that ``columns`` need."""
-    sales = with_transaction_type(valid_sales(source.raw.read_spread()))
+def sales_with(raw: DataFrame, lookups: Warehouse, columns: Collection[str] = ()) -> DataFrame:
+    """The sales among raw rows, joined to just those lookup tables that ``columns`` need."""
+    sales = valid_sales(raw)
     if "bairro_normalized" in columns:
-        sales = with_neighborhood(sales, source.postal.read())
+        sales = with_neighborhood(sales, lookups.postal.read())
     if USE.description in columns:
-        sales = with_code(sales, source.uses.read(), USE)
+        sales = with_code(sales, lookups.uses.read(), USE)
     if STANDARD.description in columns:
-        sales = with_code(sales, source.standards.read(), STANDARD)
+        sales = with_code(sales, lookups.standards.read(), STANDARD)
     return sales
 
 

@@ -42,6 +42,12 @@ def alias_groups(sales: DataFrame) -> DataFrame:
     )
 
 
+def with_canonical_names(sales: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The sales under the canonical names of :func:`alias_groups`, or of an edited copy of it."""
+    renamed = lookup(sales, aliases.select(PLACE, "canonical_name"), [PLACE])
+    return renamed.withColumn(PLACE, F.coalesce("canonical_name", PLACE)).drop("canonical_name")
+
+
 def distant_matches(sales: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """Propose a better-known name for names that no rule or chain of single edits ties to it.
 
@@ -94,15 +100,14 @@ def _pairs(names: DataFrame, codes: DataFrame) -> DataFrame:
         "narrow": F.when(a_is_narrow, pair["name_a"]).otherwise(pair["name_b"]),
         "wide": F.when(a_is_narrow, pair["name_b"]).otherwise(pair["name_a"]),
     }
-    shared = codes.toDF("wide", "cep_key").withColumn("shared", F.lit(True))
-    return (
-        one_edit_pairs(names, PLACE)
-        .withColumns(pair | sides)
-        .transform(lookup, codes.toDF("narrow", "cep_key"), ["narrow"])
-        .transform(lookup, shared, ["wide", "cep_key"])
-        .groupBy(*pair)
-        .agg(F.count("shared").alias("shared_postal_codes"))
+    pairs = stored(one_edit_pairs(names, PLACE).withColumns(pair | sides).drop("a", "b"))
+    shared = (
+        lookup(pairs.select(*sides), codes.toDF("narrow", "cep_key"), ["narrow"], "inner")
+        .transform(keep_matching, codes.toDF("wide", "cep_key"), ["wide", "cep_key"])
+        .groupBy(*sides)
+        .agg(F.count("*").alias("shared_postal_codes"))
     )
+    return lookup(pairs, shared, list(sides)).fillna(0, "shared_postal_codes").drop(*sides)
 
 
 def _with_root(names: DataFrame, links: DataFrame) -> DataFrame:

@@ -26,19 +26,24 @@ def delivery(spark: SparkSession, data_dir: str) -> bronze.Delivery:
 
 def sales(spark: SparkSession, data_dir: str, *looked_up: str) -> DataFrame:
     """The typed sales, with those of the looked-up columns that are named."""
-    return silver.sales_with(Warehouse(spark, data_dir), looked_up)
+    source = Warehouse(spark, data_dir)
+    return silver.sales_with(source.raw.read_spread(), source, looked_up)
 
 
 def gold_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    """Build and store the named gold tables, or all of them. The raw text is typed only once."""
-    names = names or tuple(gold.MODELS)
-    models = [gold.MODELS[name] for name in names]
-    needed = list(dict.fromkeys(name for model in models for name in model.keys + model.measures))
-    rows = sales(spark, data_dir, *needed).select(*needed)
-    targets = Warehouse.empty(spark).gold
-    return rebuild_gold(
-        stored(rows) if len(names) > 1 else rows, {name: targets[name] for name in names}, AS_OF
-    )
+    """Build and store the named gold tables, or all of them."""
+    source = Warehouse(spark, data_dir)
+    return gold_tables_of(source.raw.read_spread(), source, *names)
+
+
+def gold_tables_of(rows: DataFrame, lookups: Warehouse, *names: str) -> dict[str, DataFrame]:
+    """:func:`gold_tables` of any raw rows. Their text is typed once, however many are built."""
+    everything = Warehouse.empty(lookups.spark).gold
+    targets = {name: everything[name] for name in names} or everything
+    models = [gold.MODELS[name] for name in targets]
+    needed = sorted({column for model in models for column in model.keys + model.measures})
+    typed = silver.sales_with(rows, lookups, needed).select(*needed)
+    return rebuild_gold(stored(typed) if len(targets) > 1 else typed, targets, AS_OF)
 
 
 def gold_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

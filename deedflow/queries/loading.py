@@ -59,6 +59,12 @@ def check_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.header_drift(Warehouse(spark, data_dir).delivered_sheets.read())
 
 
+def check_workbook_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the columns of the month sheets differ among the XLSX files of each delivery."""
+    blocks = scan_workbooks(Warehouse(spark, data_dir).workbook_files.read())
+    return audits.workbook_header_drift(blocks)
+
+
 def load_postal_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postal table, loaded from the new edition of the directory."""
     location = Warehouse(spark, data_dir).postal_file_lines.path

@@ -54,7 +54,8 @@ def reconcile_grains(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kinds of transfer without a code, unlisted uses and garbled neighborhood names."""
     uses = Warehouse(spark, data_dir).uses.read()
-    return profiles.malformed_values(sales(spark, data_dir, PLACE, USE), uses)
+    described = silver.with_transaction_type(sales(spark, data_dir, PLACE, USE))
+    return profiles.malformed_values(described, uses)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

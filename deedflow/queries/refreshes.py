@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from deedflow.jobs import build, load, restate
 from deedflow.operators.checks import FAIL, WARN, Verdict
-from deedflow.plans import bronze, gold, profiles, reconcile, silver
+from deedflow.plans import bronze, profiles, reconcile, silver
 from deedflow.queries import inputs
 from deedflow.queries.inputs import AS_OF
 from deedflow.session import concurrently
 from deedflow.sources.directories import read_postal_records
-from deedflow.sources.folders import stored
 from deedflow.sources.warehouse import Warehouse
 
 _MODEL_COUNTS = {
@@ -50,6 +49,14 @@ def refresh_after_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.unionByName(after)
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a built warehouse up to date with the delivered sheets, and describe its models."""
+    target = inputs.working_copy(spark, data_dir)
+    build.rebuild_models(target.bronze(), target, AS_OF)
+    restate.apply_delivery(target, inputs.delivery(spark, data_dir), AS_OF)
+    return build.describe_models(target.models())
+
+
 def restate_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary after the delivered sheets, with each month's earlier figures."""
     return reconcile.restated_months(*_before_and_after(spark, data_dir, "monthly"))
@@ -63,19 +70,13 @@ def restate_neighborhood_ranking(spark: SparkSession, data_dir: str) -> DataFram
 def reconcile_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which groups of the gold tables go stale once the delivered sheets are loaded."""
     source = Warehouse(spark, data_dir)
-
-    def fresh_gold() -> dict[str, DataFrame]:
-        sales = (
-            bronze.raw_after(source.raw.read(), inputs.delivery(spark, data_dir))
-            .transform(silver.valid_sales)
-            .transform(silver.with_neighborhood, source.postal.read())
-            .transform(silver.with_code, source.uses.read(), silver.USE)
-            .select(*gold.SEGMENTS.keys, *gold.RANKING.measures)
-        )
-        return build.rebuild_gold(stored(sales), Warehouse.empty(spark).gold, AS_OF)
-
-    versions = concurrently(spark, lambda: inputs.gold_tables(spark, data_dir), fresh_gold)
-    return reconcile.compare_gold(*versions)
+    replaced = bronze.raw_after(source.raw.read_spread(), inputs.delivery(spark, data_dir))
+    current, fresh = concurrently(
+        spark,
+        lambda: inputs.gold_tables(spark, data_dir),
+        lambda: inputs.gold_tables_of(replaced, source),
+    )
+    return reconcile.compare_gold(current, fresh)
 
 
 def merge_silver_increment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.plans import spellings
-from deedflow.plans.gold import PLACE
-from deedflow.queries.inputs import sales
+from deedflow.plans.gold import PLACE, RANKING
+from deedflow.queries.inputs import AS_OF, sales
+from deedflow.sources.folders import stored
 
 
 def neighborhood_spelling_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +18,13 @@ def neighborhood_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.alias_groups(sales(spark, data_dir, PLACE))
 
 
+def ranking_by_canonical_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighborhood ranking with the mistyped spellings of each place counted together."""
+    rows = stored(sales(spark, data_dir, PLACE).select(*RANKING.keys, *RANKING.measures, "cep_key"))
+    merged = spellings.with_canonical_names(rows, stored(spellings.alias_groups(rows)))
+    return RANKING.build(merged, AS_OF)
+
+
 def match_distant_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names that postal codes, streets and text tie to a place that no rule or edit reaches."""
     return spellings.distant_matches(sales(spark, data_dir, PLACE))

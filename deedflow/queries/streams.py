@@ -26,19 +26,17 @@ def stream_silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly summary kept exact as raw rows arrive, however late."""
-    source, target, run = _new_run(spark, data_dir)
-    arriving = silver.valid_sales(arriving_rows(source.raw))
-    sales.maintain_gold(arriving, gold.MONTHLY, target.gold["monthly"], run).awaitTermination()
-    return target.gold["monthly"].read().drop("monthly_summary_id", "created_at")
+    return _streamed_gold(spark, data_dir, "monthly").drop("monthly_summary_id")
 
 
 def stream_neighborhood_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """A neighborhood ranking kept exact as raw rows arrive, however late."""
-    source, target, run = _new_run(spark, data_dir)
-    typed = silver.valid_sales(arriving_rows(source.raw))
-    arriving = silver.with_neighborhood(typed, source.postal.read())
-    sales.maintain_gold(arriving, gold.RANKING, target.gold["ranking"], run).awaitTermination()
-    return target.gold["ranking"].read().drop("neighborhood_month_id", "created_at")
+    return _streamed_gold(spark, data_dir, "ranking").drop("neighborhood_month_id")
+
+
+def stream_price_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices per m² by neighborhood and use kept exact as raw rows arrive, however late."""
+    return _streamed_gold(spark, data_dir, "segments").drop("price_m2_id")
 
 
 def stream_dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +53,14 @@ def stream_sheet_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.sheet_health.read()
 
 
+def _streamed_gold(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    source, target, run = _new_run(spark, data_dir)
+    model, table = gold.MODELS[name], target.gold[name]
+    arriving = silver.sales_with(arriving_rows(source.raw), source, model.keys)
+    sales.maintain_gold(arriving, model, table, run).awaitTermination()
+    return table.read().drop("created_at")
+
+
 def _new_run(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Warehouse, Run]:
     target = Warehouse.empty(spark)
     return Warehouse(spark, data_dir), target, Run(f"{target.root}/stream_state")

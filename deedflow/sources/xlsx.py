@@ -6,6 +6,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import cache
 from io import BytesIO
 from xml.etree import ElementTree
 
@@ -26,6 +27,7 @@ _BUILT_IN_DATE_FORMATS = {*range(14, 23), 45, 46, 47}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DATE_LETTERS = re.compile("[dmyhs]", re.IGNORECASE)
 _MAX_COLUMNS = 16_384
+_CHUNK_BYTES = 16_384
 
 
 class Workbook:
@@ -43,33 +45,35 @@ class Workbook:
             attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
             self.sheets.append((attributes["name"], links[attributes["id"]][1]))
 
-        self._namespace = main.tag.removesuffix("workbook")
+        self._value_tag, self._inline_tag, self._run_tag, self._text_tag = [
+            main.tag.removesuffix("workbook") + name for name in ("v", "is", "r", "t")
+        ]
         self._counts_from_1904 = any(
             options.get("date1904") in ("1", "true") for options in main.iterfind("{*}workbookPr")
         )
         self._date_styles = self._read_date_styles(parts["styles"]) if "styles" in parts else set()
-        shared = self._stream(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-        self._strings = [self._joined_runs(item) for item in shared]
+        self._strings = []
+        if "sharedStrings" in parts:
+            self._strings += map(self._joined_runs, self._children(parts["sharedStrings"], "{*}sst"))
 
     def rows(self, part: str) -> Iterator[tuple[int, list[str | None]]]:
         """The number and the cells by position of each row that has a value."""
-        row_no = 0
-        for row in self._stream(part, "row"):
+        row_no, column_number = 0, cache(_column_number)
+        for row in self._children(part, "*/{*}sheetData"):
             row_no = int(row.get("r", row_no + 1))
-            cells, column = [], 0
+            cells, column = {}, 0
             for cell in row:
-                column = _column_number(cell.get("r", "")) or column + 1
+                column = column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
                 if text := self._cell_text(cell):
-                    cells += [None] * (column - len(cells))
-                    cells[column - 1] = text
+                    cells[column] = text
             if cells:
-                yield row_no, cells
+                yield row_no, list(map(cells.get, range(1, max(cells) + 1)))
 
     def _cell_text(self, cell: ElementTree.Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(self._joined_runs, cell.findall(self._namespace + "is")))
-        saved = cell.findtext(self._namespace + "v")
+            return "".join(map(self._joined_runs, cell.findall(self._inline_tag)))
+        saved = cell.findtext(self._value_tag)
         if not saved:
             return None
         if kind == "s":
@@ -97,8 +101,10 @@ class Workbook:
             return saved
 
     def _joined_runs(self, item: ElementTree.Element) -> str:
-        holders = [item, *item.findall(self._namespace + "r")]
-        return "".join([holder.findtext(self._namespace + "t", "") for holder in holders])
+        text = item.findtext(self._text_tag, "")
+        for run in item.findall(self._run_tag):
+            text += run.findtext(self._text_tag, "")
+        return text
 
     def _read_date_styles(self, part: str) -> set[str]:
         styles = self._parse(part)
@@ -121,20 +127,27 @@ class Workbook:
     def _parse(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part))
 
-    def _stream(self, part: str, name: str) -> Iterator[ElementTree.Element]:
-        tag = self._namespace + name
+    def _children(self, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
+        """The children of one element of a part, which is never in memory as a whole."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
         with self._archive.open(part) as source:
-            for _, element in ElementTree.iterparse(source):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
-
-
-def _column_number(reference: str) -> int:
-    """28 for ``AB7``, and 0 for a cell without a reference."""
+            while chunk := source.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.iterfind(parent_path):
+                    # The last child may go on in the next chunk.
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.iterfind(f"{parent_path}/*")
+
+
+def _column_number(letters: str) -> int:
+    """28 for ``AB``, and 0 for no letters."""
     number = 0
-    for letter in reference.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - 64
     if not 0 <= number <= _MAX_COLUMNS:
-        raise ValueError(f"No such cell: {reference}")
+        raise ValueError(f"No such column: {letters}")
     return number

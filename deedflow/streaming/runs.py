@@ -1,7 +1,7 @@
 """Reading landed files as a stream, and starting a job on one."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,9 +50,15 @@ class Ledger:
         """Whether an earlier attempt has recorded rows of this batch."""
         return folders.exists(self.table.spark, f"{self.table.path}/batch_id={batch_id}")
 
-    def record(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store a batch's rows. Returns them as stored, and the rows of all earlier batches."""
-        self.table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+    def record(
+        self, rows: DataFrame, batch_id: int, sort_by: Sequence[str] = ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """Store a batch's rows. Returns them as stored, and the rows of all earlier batches.
+
+        Filters on the ``sort_by`` columns can later skip most of each file.
+        """
+        stamped = rows.withColumn("batch_id", F.lit(batch_id))
+        self.table.replace_partitions(stamped.sortWithinPartitions("batch_id", *sort_by))
         everything, batch = self.table.read(), F.col("batch_id")
         return (
             everything.where(batch == batch_id).drop("batch_id"),

@@ -11,7 +11,7 @@ from deedflow.jobs.restate import restate_table
 from deedflow.operators.distributions import merge_counts
 from deedflow.operators.joins import drop_matching
 from deedflow.plans import audits, silver
-from deedflow.plans.gold import GoldModel
+from deedflow.plans.gold import MONTH, GoldModel
 from deedflow.sources.folders import scratch
 from deedflow.sources.tables import Table
 from deedflow.sources.warehouse import Bronze
@@ -37,9 +37,10 @@ def maintain_gold(sales: DataFrame, model: GoldModel, target: Table, run: Run) -
 
     def update(batch: DataFrame, batch_id: int) -> None:
         counts = model.count_prices(batch)
-        new, earlier = run.ledger("price_counts", counts).record(counts, batch_id)
+        ledger = run.ledger("price_counts", counts)
+        new, earlier = ledger.record(counts, batch_id, sort_by=[MONTH])
         touched = new.select(*model.keys).distinct()
-        restate_table(target, model, merge_counts(earlier.union(new)), touched, datetime.now(UTC))
+        restate_table(target, model, touched, earlier.union(new), merge_counts, datetime.now(UTC))
 
     return run.each_batch(sales.select(*model.keys, *model.measures), update)
 

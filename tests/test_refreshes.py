@@ -146,7 +146,7 @@ def test_the_command_line_runs_a_month_from_files_to_reports(spark, warehouse, t
 
     february = [cells(declaration(data_transacao="2026-02-01", valor_transacao="102"))] * 3
     land(landing, 3, "sound", {"JAN-2026": sheet(*range(1, 102)), "FEV-2026": [HEADERS, *february]})
-    assert [run("update", books), run("gate"), run("test")] == [0, 0, 0]
+    assert [run("inspect", books), run("update", books), run("gate"), run("test")] == [0] * 4
     steps = [("ingest", books), ("watch", books), ("load-postal", postal), ("load-codes", *codes)]
     assert [run(*step) for step in [*steps, ("build",)]] == [0] * 5
 

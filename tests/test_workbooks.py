@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from deedflow import schemas
-from deedflow.plans import bronze
+from deedflow.plans import audits, bronze
 from deedflow.queries import loading, refreshes, streams
 from deedflow.queries.statements import expand, statement
 from deedflow.sources.workbooks import read_workbook_files, scan_workbooks
@@ -104,6 +104,16 @@ def test_bad_files_give_one_row_and_hide_no_others(spark):
     assert {row.file_id for row in bronze.list_cells(blocks).collect()} == {0}
 
 
+def test_headers_are_compared_within_a_delivery(spark):
+    first = workbook({"Notes": [["x"]], "JAN-2026": [["a", None, "b"]]})
+    second = workbook({"JAN-2026": [["b", "a", "a"]], "FEV-2026": [["d", "c", "a"]]})
+    assert sorted(audits.workbook_header_drift(scan(spark, first, second, b"")).collect()) == [
+        ("0.xlsx", 2, "JAN-2026", "0.xlsx", [], [], "pass"),
+        ("1.xlsx", 1, "JAN-2026", "0.xlsx", [], [], "pass"),
+        ("1.xlsx", 2, "FEV-2026", "0.xlsx", ["c", "d"], ["b"], "fail"),
+    ]
+
+
 def test_folders_date_deliveries_and_other_files_date_themselves(spark, tmp_path):
     land(tmp_path, 5, "a", {"JAN-2026": []})
     land(tmp_path, 5, "b (2)", {"JAN-2026": []})
