@@ -71,10 +71,10 @@ def _ingest(warehouse: Warehouse, options: Options) -> bool:
 
 
 def _update(warehouse: Warehouse, options: Options) -> bool:
-    """Load workbooks and restate only the sheets and months of the models that they touch."""
+    """Load workbooks, gate the raw table and restate the sheets and months that they touch."""
     with load.decoded_workbooks(warehouse.spark, options.workbooks) as (delivery, rejected_files):
-        restate.apply_delivery(warehouse, delivery, options.as_of)
-    return rejected_files > 0
+        gate = restate.gated_update(warehouse, delivery, options.as_of)
+    return _show(gate) or rejected_files > 0
 
 
 def _watch(warehouse: Warehouse, options: Options) -> None:
@@ -151,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deedflow", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="folder that holds the tables")
     parser.add_argument(
-        "--as-of", type=_moment, default=datetime.now(UTC), help="ISO time of the run (default: now)"
+        "--as-of", type=_moment, default=datetime.now(UTC), help="ISO time of the run; else now"
     )
     commands = parser.add_subparsers(required=True)
     locations = {

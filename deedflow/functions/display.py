@@ -38,11 +38,6 @@ def month_label(month: Column, years: Sequence[int] | None = LABELLED_YEARS) ->
     return F.coalesce(label, month)
 
 
-def or_unknown(description: Column) -> Column:
-    """The group that a description is counted in: itself, or ``UNKNOWN`` if it is null."""
-    return F.coalesce(description, F.lit(UNKNOWN_GROUP))
-
-
 def use_label(use: Column) -> Column:
     """A property use as readers see it."""
     return F.when(use == UNKNOWN_GROUP, UNKNOWN_USE_LABEL).otherwise(use)

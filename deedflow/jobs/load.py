@@ -72,7 +72,7 @@ def replace_sheets(raw: Table, delivery: Delivery) -> list[SheetLoad]:
     loads = [SheetLoad(name, deleted.get(name, 0), inserted.get(name, 0)) for name in names]
     for load in loads:
         log.info("Sheet %s: %d rows deleted, %d inserted", *load)
-    log.info("In total: %d rows deleted, %d inserted", sum(deleted.values()), sum(inserted.values()))
+    log.info("Total: %d rows deleted, %d inserted", sum(deleted.values()), sum(inserted.values()))
     return loads
 
 
@@ -107,8 +107,9 @@ def sheet_names(rows: DataFrame) -> list[str]:
 def report_rejected_files(sheets: DataFrame) -> int:
     """Log an error for each file that loads nothing, and return their number."""
     rejected = sheets.where((F.col("file_status") != workbooks.LOADABLE) & (F.col("tab_no") <= 1))
+    reasons = rejected.select("file_name", F.coalesce("problem", F.lit("no month sheet")))
     count = 0
-    for file in rejected.select("file_name", "file_status").sort("file_name").toLocalIterator():
+    for file in reasons.sort("file_name").toLocalIterator():
         log.error("File %s was not loaded: %s", *file)
         count += 1
     return count

@@ -1,17 +1,18 @@
 """Brings stored models up to date after a delivery, without rebuilding them."""
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.jobs import load
+from deedflow.jobs import build, load
+from deedflow.operators.checks import Verdict
 from deedflow.operators.joins import keep_matching, upsert
 from deedflow.plans import bronze, gold, silver
 from deedflow.plans.bronze import Delivery
 from deedflow.plans.gold import MONTH, GoldModel
+from deedflow.schemas import STALE_PARTS
 from deedflow.session import concurrently
 from deedflow.sources.folders import scratch
 from deedflow.sources.tables import Table
@@ -19,57 +20,70 @@ from deedflow.sources.warehouse import Warehouse
 
 
 def apply_delivery(warehouse: Warehouse, delivery: Delivery, built_at: datetime) -> None:
-    """Load a delivery and leave each model that the warehouse holds equal to a full rebuild.
+    """Load a delivery and leave each model that the warehouse holds equal to a full rebuild."""
+    load_and_mark_stale(warehouse, delivery)
+    restate_models(warehouse, built_at)
 
-    Silver replaces the delivered sheets. Gold recomputes the months in which a removed or added
-    sale took place, however long ago. Those months are written down before the raw table
-    changes, so a run that is stopped and repeated still knows the months of the removed sales.
+
+def gated_update(warehouse: Warehouse, delivery: Delivery, as_of: datetime) -> Verdict:
+    """:func:`apply_delivery` with the raw checks between its two steps, and those checks.
+
+    After a failure the models stay as they are, and the next update that passes catches up.
+    """
+    load_and_mark_stale(warehouse, delivery)
+    gate = build.check_raw(warehouse.raw, as_of)
+    if not gate.blocked:
+        restate_models(warehouse, as_of)
+    return gate
+
+
+def load_and_mark_stale(warehouse: Warehouse, delivery: Delivery) -> None:
+    """Replace the delivered sheets, noting the sheet and month of every sale that comes or goes.
+
+    The note is written before the raw table changes, so a run that is stopped and repeated still
+    knows the months of the removed sales.
     """
     warehouse.raw.create_if_absent()
     latest = load.latest_deliveries(delivery.sheets)
-    names = load.sheet_names(latest)
-    leaving = warehouse.raw.read_partitions(names)
+    leaving = warehouse.raw.read_partitions(load.sheet_names(latest))
     moving = leaving.unionByName(bronze.current_rows(delivery.rows, latest))
-    warehouse.stale_months.append(silver.valid_sales(moving).select(MONTH).distinct())
-
+    warehouse.stale_parts.append(silver.valid_sales(moving).select(*STALE_PARTS).distinct())
     load.replace_sheets(warehouse.raw, delivery)
-    if warehouse.silver.exists():
-        _restate_silver(warehouse, names, built_at)
 
-    stale = warehouse.stale_months.read().distinct()
+
+def restate_models(warehouse: Warehouse, built_at: datetime) -> None:
+    """Recompute the stale sheets of silver and the stale months of gold, however old those are."""
+    stale = warehouse.stale_parts.read()
+    if warehouse.silver.exists():
+        _restate_silver(warehouse, load.sheet_names(stale), built_at)
 
     def restate(name: str) -> None:
-        model = gold.MODELS[name]
-        sales = _sales_for(model, warehouse)
-        restate_table(warehouse.gold[name], model, stale, sales, model.count_prices, built_at)
+        model, months = gold.MODELS[name], stale.select(MONTH).distinct()
+        counts = model.count_prices(_sales_for(model, warehouse))
+        restate_table(warehouse.gold[name], model, months, counts, built_at)
 
     held = [name for name, table in warehouse.gold.items() if table.exists()]
     concurrently(warehouse.spark, *[partial(restate, name) for name in held])
-    warehouse.stale_months.empty()
+    warehouse.stale_parts.empty()
 
 
 def restate_table(
-    table: Table,
-    model: GoldModel,
-    stale: DataFrame,
-    facts: DataFrame,
-    count_prices: Callable[[DataFrame], DataFrame],
-    built_at: datetime,
+    table: Table, model: GoldModel, stale: DataFrame, counts: DataFrame, built_at: datetime
 ) -> None:
     """Recompute the stale months, or the stale groups, of a gold table.
 
-    ``facts`` covers the whole table, and only its stale part is passed to ``count_prices``. A
-    table whose last write was cut off cannot be built on, so it is recomputed whole.
+    ``counts`` are the price counts of the whole table, of which only the stale part is evaluated.
+    A table whose last write was cut off cannot be built on, so it is recomputed whole.
     """
     if not table.is_complete():
-        table.replace(model.from_counts(count_prices(facts), built_at))
+        table.replace(model.from_counts(counts, built_at))
         return
     # The calendar bounds this list. As literals, the months reach the scan and skip row groups.
     months = [row[MONTH] for row in stale.select(MONTH).distinct().collect()]
-    facts = facts.where(F.col(MONTH).isin(months))
+    counts = counts.where(F.col(MONTH).isin(months))
     if stale.columns != [MONTH]:
-        facts = keep_matching(facts, stale, stale.columns)
-    table.replace(model.restate(table.read(), stale, count_prices(facts), built_at))
+        counts = keep_matching(counts, stale, stale.columns)
+    table.replace(model.restate(table.read(), stale, counts, built_at))
 
 
 def merge_sales(table: Table, increment: DataFrame) -> DataFrame:

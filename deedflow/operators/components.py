@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     Roots themselves, and nodes without a link, have no row. Each pass is stored, so the loss of
     an executor costs at most that pass.
     """
-    downward = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
+    downward = edges.select(F.greatest(left, right), F.least(left, right)).toDF("node", "root")
     links = stored(downward.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
         links = stored(_merge_roots(_skip_to_lower_root(links)))

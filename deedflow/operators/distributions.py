@@ -45,12 +45,6 @@ def count_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str])
     )
 
 
-def merge_counts(counts: DataFrame) -> DataFrame:
-    """Add up a union of :func:`count_values` results."""
-    identity = [name for name in counts.columns if name != FREQUENCY]
-    return counts.groupBy(*identity).agg(F.sum(FREQUENCY).alias(FREQUENCY))
-
-
 def summarize_counts(
     counts: DataFrame,
     keys: Sequence[str],
@@ -61,6 +55,7 @@ def summarize_counts(
 
     Two middle values are averaged, and a decimal median is then cut to its measure's scale.
     ``sums`` names further columns, each the group's total of an expression over one measure.
+    ``counts`` may be a union of the counts of several batches.
     """
     sums = sums or {}
     series = [*keys, MEASURE]

@@ -1,8 +1,7 @@
 """Least squares of a value on one effect per group plus one effect per period.
 
-There may be any number of groups, so their effects are eliminated and never held anywhere. What
-remains is one equation per period, which conjugate gradients solve without forming the matrix:
-each step is a pass over the groups, and only vectors of one number per period leave the cluster.
+There may be any number of groups, so their effects are eliminated on the cluster and never held
+anywhere. What remains is one equation per period, which conjugate gradients solve.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,6 +17,11 @@ from deedflow.sources.folders import scratch
 # The solver stops once no effect is estimated to be off by more than this.
 _TOLERANCE = 1e-12
 
+# Up to this many periods, one pass over the groups gives the whole matrix of the equations.
+# Beyond it the matrix is never formed, and each step of the solver is a pass of its own.
+MAX_MATRIX_PERIODS = 1000
+_GROUPS_PER_CHUNK = 2000
+
 Vector = np.ndarray
 
 
@@ -89,24 +93,47 @@ def _period_totals(panels: DataFrame) -> DataFrame:
 
 def _spreader(panels: DataFrame, periods: pa.Array) -> Callable[[Vector], Vector]:
     """A function that averages a vector over each group's rows and sums that per period."""
+    size = len(periods)
+
+    def matrix_part(group: Vector, period: Vector, count: Vector) -> Vector:
+        counts = np.zeros((group[-1] + 1, size))
+        counts[group, period] = count
+        return (counts.T @ (counts / counts.sum(axis=1, keepdims=True))).ravel()
+
+    def spread_on_the_cluster(vector: Vector) -> Vector:
+        def product_part(group: Vector, period: Vector, count: Vector) -> Vector:
+            means = np.bincount(group, count * vector[period]) / np.bincount(group, count)
+            return np.bincount(period, count * means[group], size)
+
+        return _sum_over_groups(panels, periods, product_part, size)
 
-    def spread(vector: Vector) -> Vector:
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(len(periods))
-            for batch in batches:
-                cells = batch["cells"].flatten()
-                group = pc.list_parent_indices(batch["cells"]).to_numpy()
-                index = pc.index_in(cells.field("period"), periods).to_numpy()
-                count = cells.field("count").to_numpy()
-                means = np.bincount(group, count * vector[index]) / np.bincount(group, count)
-                sums += np.bincount(index, count * means[group], len(periods))
-            yield pa.record_batch({"index": np.arange(len(periods)), "sum": sums})
-
-        partials = panels.mapInArrow(partial_sums, "index bigint, sum double")
-        totals = partials.groupBy("index").agg(F.sum("sum").alias("sum")).toArrow()
-        return np.bincount(totals["index"].to_numpy(), totals["sum"].to_numpy(), len(periods))
-
-    return spread
+    if size > MAX_MATRIX_PERIODS:
+        return spread_on_the_cluster
+    return _sum_over_groups(panels, periods, matrix_part, size * size).reshape(size, size).dot
+
+
+def _sum_over_groups(
+    panels: DataFrame, periods: pa.Array, part: Callable[..., Vector], length: int
+) -> Vector:
+    """Add up ``part`` over chunks of groups. It gets each cell's group, period index and count."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(length)
+        for batch in batches:
+            for start in range(0, len(batch), _GROUPS_PER_CHUNK):
+                chunk = batch["cells"].slice(start, _GROUPS_PER_CHUNK)
+                cells = chunk.flatten()
+                sums += part(
+                    np.repeat(np.arange(len(chunk)), chunk.value_lengths()),
+                    pc.index_in(cells.field("period"), periods).to_numpy(),
+                    cells.field("count").to_numpy(),
+                )
+        filled = np.flatnonzero(sums)
+        yield pa.record_batch({"index": filled, "sum": sums[filled]})
+
+    partials = panels.mapInArrow(partial_sums, "index bigint, sum double")
+    totals = partials.groupBy("index").agg(F.sum("sum").alias("sum")).toArrow()
+    return np.bincount(totals["index"].to_numpy(), totals["sum"].to_numpy(), length)
 
 
 def _reachable(spread: Callable[[Vector], Vector], reached: Vector) -> Vector:

@@ -49,7 +49,7 @@ def bind_sheet_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     Headers are resolved once per sheet, so sheets whose columns differ in order or presence all
     pass through one scan.
     """
-    layouts = month_sheets(sheets).select("sheet_id", "sheet_name", "delivered_at", _positions())
+    layouts = _with_positions(month_sheets(sheets))
     placed = lookup(drop_blank_rows(rows), layouts, ["sheet_id"], "inner")
     return placed.select("sheet_id", "row_no", *_raw_columns())
 
@@ -64,11 +64,10 @@ def bind_workbooks(blocks: DataFrame) -> DataFrame:
 
     Rows have the raw layout and nothing else. The record of a sheet has the struct ``sheet``.
     """
-    listing = ["file_name", "file_status", "delivered_at", "tab_no", "sheet_name", "headers"]
-    sheet = F.when(F.col("rows").isNull(), F.struct(*listing)).alias("sheet")
+    sheet = F.when(F.isnull("rows"), F.struct(*blocks.drop("rows").columns)).alias("sheet")
     return (
-        blocks.select(sheet, "sheet_name", "delivered_at", _positions(), "rows")
-        .select("sheet", "sheet_name", "delivered_at", "positions", F.inline_outer("rows"))
+        _with_positions(blocks.select(sheet, "*"))
+        .select("*", F.inline_outer("rows"))
         .select("sheet", *_raw_columns())
     )
 
@@ -127,21 +126,21 @@ def clean_postal_records(records: DataFrame) -> DataFrame:
     return trimmed.where(F.col("cep") != "")
 
 
-def _positions() -> Column:
-    """Each field's index in ``headers``: the rightmost if it repeats, null if it is missing."""
+def _with_positions(sheets: DataFrame) -> DataFrame:
+    """Add each field's index in ``headers``: the rightmost if it repeats, null if it is missing."""
 
     def rightmost(header: Column) -> Column:
         from_the_right = F.array_position(F.reverse("headers"), header).cast("int")
         return F.when(from_the_right > 0, F.size("headers") - from_the_right)
 
-    return F.transform(F.lit(list(FIELD_HEADERS.values())), rightmost).alias("positions")
+    positions = F.transform(F.lit(list(FIELD_HEADERS.values())), rightmost)
+    return sheets.withColumn("positions", positions).selectExpr(
+        "*", *[f"positions[{index}] AS {field}_at" for index, field in enumerate(FIELD_HEADERS)]
+    )
 
 
 def _raw_columns() -> list[Column]:
-    fields = [
-        clean_cell(F.get("cells", F.get("positions", index))).alias(field)
-        for index, field in enumerate(FIELD_HEADERS)
-    ]
+    fields = [clean_cell(F.get("cells", f"{field}_at")).alias(field) for field in FIELD_HEADERS]
     return [
         *fields,
         F.col("sheet_name").alias("source_sheet"),

@@ -55,6 +55,9 @@ def distinct_counts(raw: DataFrame) -> DataFrame:
         # The sketch skips empty text, but not its hash.
         return F.hll_sketch_agg(F.when(F.isnotnull(field), F.xxhash64(field)), _LOG_REGISTERS)
 
+    def estimate(name: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
+
     scopes = F.array(
         F.struct(F.lit("sheet").alias("scope"), F.col("sheet").alias("source_sheet")),
         F.struct(F.lit("all").alias("scope"), F.lit("").alias("source_sheet")),
@@ -67,10 +70,7 @@ def distinct_counts(raw: DataFrame) -> DataFrame:
         )
         .select("*", F.inline(scopes))
         .groupBy("scope", "source_sheet")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _DISTINCT_COUNTS],
-        )
+        .agg(F.sum("row_count").alias("row_count"), *map(estimate, _DISTINCT_COUNTS))
     )
 
 

@@ -92,7 +92,8 @@ MODELS = {"monthly": MONTHLY, "ranking": RANKING, "segments": SEGMENTS}
 
 def count_prices(sales: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """How often each price occurs per group. A null description counts as ``UNKNOWN``."""
-    return count_values(sales.fillna(UNKNOWN_GROUP, list(keys)), keys, measures)
+    described = sales.fillna(UNKNOWN_GROUP, [key for key in keys if key != MONTH])
+    return count_values(described, keys, measures)
 
 
 def price_levels(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -211,7 +211,7 @@ def filing_lag(sales: DataFrame) -> DataFrame:
 
 
 def price_drift(sales: DataFrame) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance between each month sheet's prices and the last one's."""
+    """The exact Kolmogorov-Smirnov distance between the prices of consecutive month sheets."""
     prices = stored(
         sales.where(filing_month_number(F.col("source_sheet")).isNotNull())
         .groupBy("source_sheet", PRICE)

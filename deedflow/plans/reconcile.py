@@ -52,13 +52,14 @@ def compare_grains(monthly: DataFrame, ranking: DataFrame, segments: DataFrame)
         "segment_rows": F.count("segment"),
         "segment_sum": F.sum("segment"),
     }
-    exceeded = F.count_if(F.col("segment_sum") > F.col("neighborhood_sum"))
+    too_many = F.col("segment_sum") > F.col("neighborhood_sum")
+    exceeded = F.count_if(too_many).alias("neighborhoods_exceeded")
     adds_up = F.col("neighborhood_sum") == F.col("city_count")
     return (
         counts.groupBy(MONTH, PLACE)
         .agg(*[F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()])
         .groupBy(MONTH)
-        .agg(*[F.sum(name).alias(name) for name in totals], exceeded.alias("neighborhoods_exceeded"))
+        .agg(*[F.sum(name).alias(name) for name in totals], exceeded)
         .withColumn("consistent", adds_up & (F.col("neighborhoods_exceeded") == 0))
     )
 

@@ -255,8 +255,8 @@ def ranking_months(shown: DataFrame) -> DataFrame:
     latest_changed = F.max(F.when(F.col("has_change"), F.col(MONTH))).over(everything)
     default = F.coalesce(latest_changed, F.min(MONTH).over(everything))
     return (
-        months.withColumns({"latest_changed": latest_changed, "is_default": default == F.col(MONTH)})
-        .where(F.col("has_change") | F.isnull("latest_changed"))
+        months.withColumns({"latest": latest_changed, "is_default": F.col(MONTH) == default})
+        .where(F.col("has_change") | F.isnull("latest"))
         .select(MONTH, "is_default")
     )
 

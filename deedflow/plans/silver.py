@@ -100,7 +100,8 @@ def postal_names(postal: DataFrame) -> DataFrame:
 def with_postal_name(rows: DataFrame, postal: DataFrame) -> DataFrame:
     """Add ``cep_key`` and ``bairro_from_cep``. The typed name becomes ``bairro_raw``."""
     keyed = rows.withColumn("cep_key", postal_key(F.col("cep")))
-    return lookup(keyed.withColumnRenamed("bairro", "bairro_raw"), postal_names(postal), ["cep_key"])
+    named = lookup(keyed, postal_names(postal), ["cep_key"])
+    return named.withColumnRenamed("bairro", "bairro_raw")
 
 
 def source_name() -> Column:

@@ -21,7 +21,7 @@ _PRIOR_EXAMPLES = "VALUES (1.0, 1.0, 1.0, 1.0, 1.0), (0.5, 0.5, 0.0, 0.0, 0.0)"
 
 def spelling_pairs(sales: DataFrame) -> DataFrame:
     """The pairs of names one edit apart, with their sales and the postal codes they share."""
-    return _pairs(*_usage(sales))
+    return _pairs(*_usage(sales, F.count("*")))
 
 
 def alias_groups(sales: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def alias_groups(sales: DataFrame) -> DataFrame:
 
     Names one edit apart that share a postal code are linked, and links chain without limit.
     """
-    names, codes = _usage(sales)
+    names, codes = _usage(sales, F.count("*"))
     links = _pairs(names, codes).where(F.col("shared_postal_codes") > 0)
     members = _with_root(names, links)
     groups = members.groupBy("root").agg(
@@ -56,8 +56,11 @@ def distant_matches(sales: DataFrame, min_probability: float = 0.5) -> DataFrame
     needs no hand-made labels: it learns from the names that rules and edits do tie to the
     directory, whose votes for their own group are right and whose other votes are wrong.
     """
-    located = stored(sales.select(PLACE, "bairro_raw", "bairro_from_cep", "cep_key", "nome_logradouro"))
-    candidates = stored(_with_evidence(_votes(located), _known_groups(located)))
+    addresses = sales.groupBy(PLACE, "cep_key", "bairro_from_cep", "nome_logradouro")
+    sightings = stored(
+        addresses.agg(F.count("*").alias("sales"), F.count("bairro_raw").alias("typed"))
+    )
+    candidates = stored(_with_evidence(_votes(sightings), _known_groups(sightings)))
 
     same_group = F.col("root") == F.col("matched_root")
     examples = (
@@ -67,7 +70,8 @@ def distant_matches(sales: DataFrame, min_probability: float = 0.5) -> DataFrame
         .union(sales.sparkSession.sql(_PRIOR_EXAMPLES))
     )
     features = array_to_vector(F.array(*EVIDENCE))
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples.withColumn("features", features))
+    learner = LogisticRegression(regParam=0.01, tol=1e-4)
+    model = learner.fit(examples.withColumn("features", features))
 
     open_cases = candidates.where(~same_group & (F.col("sale_count") < F.col("matched_sale_count")))
     likely = (
@@ -80,11 +84,13 @@ def distant_matches(sales: DataFrame, min_probability: float = 0.5) -> DataFrame
     )
 
 
-def _usage(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _usage(rows: DataFrame, sales: Column) -> tuple[DataFrame, DataFrame]:
     """The names with their numbers of sales and of codes, and the postal codes of each name."""
-    usage = stored(sales.groupBy(PLACE, "cep_key").count())
-    names = usage.groupBy(PLACE).agg(F.sum("count").alias("sale_count"), F.count("*").alias("codes"))
-    return names, usage.where(F.col("cep_key") != NO_POSTAL_CODE).drop("count")
+    usage = stored(rows.groupBy(PLACE, "cep_key").agg(sales.alias("sales")))
+    names = usage.groupBy(PLACE).agg(
+        F.sum("sales").alias("sale_count"), F.count("*").alias("codes")
+    )
+    return names, usage.where(F.col("cep_key") != NO_POSTAL_CODE).drop("sales")
 
 
 def _pairs(names: DataFrame, codes: DataFrame) -> DataFrame:
@@ -115,22 +121,23 @@ def _with_root(names: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(names, roots, [PLACE]).withColumn("root", F.coalesce("root", PLACE))
 
 
-def _known_groups(sales: DataFrame) -> DataFrame:
+def _known_groups(sightings: DataFrame) -> DataFrame:
     """Each name's thorough form as ``text``, and its ``root`` under all rules and single edits."""
-    names, codes = _usage(sales)
+    names, codes = _usage(sightings, F.sum("sales"))
     names = stored(names.withColumn("text", normalize_place(F.col(PLACE), complete=True)))
     edits = _pairs(names, codes).where(F.col("shared_postal_codes") > 0).select("name_a", "name_b")
     grouped = _with_root(names, edits.union(names.select(PLACE, "text")))
     return grouped.select(PLACE, "sale_count", "text", "root")
 
 
-def _votes(sales: DataFrame) -> DataFrame:
+def _votes(sightings: DataFrame) -> DataFrame:
     """Per typed name and directory neighborhood: the shares of its sales that point there."""
     listed = F.when(F.col("cep_key") != NO_POSTAL_CODE, F.col("bairro_from_cep"))
     sightings = stored(
-        sales.groupBy(PLACE, F.col("nome_logradouro").alias("street"), listed.alias("by_code"))
-        .agg(F.count("*").alias("sales"), F.count("bairro_raw").alias("typed"))
-        .withColumn("by_code", F.nullif(normalize_place(F.col("by_code")), F.lit(UNKNOWN_PLACE)))
+        sightings.withColumn("by_code", normalize_place(listed))
+        .replace(UNKNOWN_PLACE, None, "by_code")
+        .groupBy(PLACE, F.col("nome_logradouro").alias("street"), "by_code")
+        .agg(F.sum("sales").alias("sales"), F.sum("typed").alias("typed"))
     )
     streets = (
         sightings.dropna(subset=["street", "by_code"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.jobs.build import rebuild_gold
 from deedflow.plans import bronze, gold, silver
-from deedflow.sources.folders import stored
+from deedflow.sources.folders import scratch
 from deedflow.sources.warehouse import Warehouse
 
 # The time at which the queries run, so that their results can be reproduced.
@@ -43,7 +43,8 @@ def gold_tables_of(rows: DataFrame, lookups: Warehouse, *names: str) -> dict[str
     models = [gold.MODELS[name] for name in targets]
     needed = sorted({column for model in models for column in model.keys + model.measures})
     typed = silver.sales_with(rows, lookups, needed).select(*needed)
-    return rebuild_gold(stored(typed) if len(targets) > 1 else typed, targets, AS_OF)
+    with scratch(lookups.spark) as store:
+        return rebuild_gold(store(typed) if len(targets) > 1 else typed, targets, AS_OF)
 
 
 def gold_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

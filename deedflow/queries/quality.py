@@ -1,5 +1,7 @@
 """The check suites, the rows behind their findings, and profiles of the data."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.jobs import build
@@ -10,9 +12,9 @@ from deedflow.queries.inputs import AS_OF, gold_tables, raw, sales
 from deedflow.sources.warehouse import Warehouse
 
 
-def raw_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_quality_gate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The privacy guard and the raw checks that decide whether the models may be built."""
-    return build.check_raw(Warehouse(spark, data_dir).raw, AS_OF).report
+    return build.check_raw(Warehouse(spark, data_dir).raw, as_of).report
 
 
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:

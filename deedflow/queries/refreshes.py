@@ -1,5 +1,7 @@
 """Whole runs, and what a delivery or a new postal edition does to the stored models."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def rebuild_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.describe_models(target.models())
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The report of a whole monthly run: load, gate, build and test."""
     source = Warehouse(spark, data_dir)
     locations = build.Inputs(
@@ -37,15 +39,17 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         standard_codes=source.standards.path,
     )
     root = inputs.working_copy(spark, data_dir).root
-    return build.full_refresh(spark, locations, root, AS_OF).report
+    return build.full_refresh(spark, locations, root, as_of).report
 
 
-def refresh_after_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_after_correction(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Two gated builds of one warehouse: before and after the corrected workbooks are loaded."""
     target = inputs.working_copy(spark, data_dir)
-    before = _run_summary(1, build.gated_build(target, AS_OF), target)
+    before = _run_summary(1, build.gated_build(target, as_of), target)
     load.ingest_workbooks(Warehouse(spark, data_dir).workbook_files.path, target.raw)
-    after = _run_summary(2, build.gated_build(target, AS_OF), target)
+    after = _run_summary(2, build.gated_build(target, as_of), target)
     return before.unionByName(after)
 
 

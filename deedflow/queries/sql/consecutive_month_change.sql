@@ -5,10 +5,8 @@ SELECT * EXCLUDE (neighborhood_month_id, created_at) REPLACE (
 )
 FROM (
     SELECT *,
-        date_diff(
-            'month',
-            strptime(lag(month_year) OVER (PARTITION BY bairro_normalized ORDER BY month_year), '%Y-%m'),
-            strptime(month_year, '%Y-%m')
-        )::INT AS months_since_previous
+        date_diff('month', strptime(lag(month_year) OVER w, '%Y-%m'), strptime(month_year, '%Y-%m'))
+            ::INT AS months_since_previous
     FROM ${gold_neighborhood_ranking}
+    WINDOW w AS (PARTITION BY bairro_normalized ORDER BY month_year)
 )

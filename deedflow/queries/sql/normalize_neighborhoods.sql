@@ -6,7 +6,8 @@ WITH names AS (
 steps AS (
     SELECT *,
         translate(source_name, 'ãâàáäêéèëíìïõôóòöúùüçÃÂÁÀÊÉÍÕÔÓ', 'aaaaaeeeeiiiooooouuucAAAAEEIOOO')
-            .upper().regexp_replace('\s+', ' ').regexp_replace('^\p{Zs}+|\p{Zs}+$', '', 'g') AS tidy,
+            .upper().regexp_replace('\s+', ' ')
+            .regexp_replace('^\p{Zs}+|\p{Zs}+$', '', 'g') AS tidy,
         list_reduce(
             [tidy] || rules,
             lambda name, rule:

@@ -1,6 +1,7 @@
 WITH steps AS (
     SELECT *,
-        strip_accents(source_name).upper().regexp_replace('[\s\v\x85\pZ]+', ' ', 'g').trim() AS tidy,
+        strip_accents(source_name).upper()
+            .regexp_replace('[\s\v\x85\pZ]+', ' ', 'g').trim() AS tidy,
         list_reduce(
             [tidy] || rules,
             lambda name, rule:

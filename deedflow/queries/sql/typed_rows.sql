@@ -2,7 +2,7 @@
 WITH shaped AS (
     SELECT *,
         regexp_extract(
-            COLUMNS('^(valor_.*|area_.*|proporcao_.*|base_calculo|testada_m|fracao_ideal|acc_iptu)$'),
+            COLUMNS('^((?:valor|area|proporcao|base|testada|fracao|acc)_.*)'),
             '^[\s\v]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\s\v]*$', 1
         ) AS 'n_\1',
         regexp_extract(

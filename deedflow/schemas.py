@@ -161,10 +161,15 @@ SEGMENTS: Layout = {
 }
 
 SALE_KEYS: Layout = {
-    name: SILVER[name]
-    for name in ["transaction_id", "data_transacao", "month_year", "valor_transacao", "source_sheet"]
+    "transaction_id": "string",
+    "data_transacao": "date",
+    "month_year": "string",
+    "valor_transacao": "decimal(18,2)",
+    "source_sheet": "string",
 }
 
+STALE_PARTS: Layout = {"source_sheet": "string", "month_year": "string"}
+
 SHEET_HEALTH: Layout = {
     "source_sheet": "string",
     "row_count": "bigint",

@@ -43,10 +43,14 @@ def stored(frame: DataFrame) -> DataFrame:
     """Write a result to the shared folder and read it back.
 
     The copy is computed once however often it is used, survives the loss of executors, and has
-    a size on disk by which Spark decides whether to broadcast it. It stays until the cluster
-    clears the folder, because the returned DataFrame may be read at any later time.
+    a size on disk by which Spark decides whether to broadcast it. The returned DataFrame may be
+    read at any later time, so the copy stays until the application ends.
     """
-    return _store_at(frame, new_folder(frame.sparkSession))
+    folder = new_folder(frame.sparkSession)
+    copy = _store_at(frame, folder)
+    file_system, path = _open(frame.sparkSession, folder)
+    file_system.deleteOnExit(path)
+    return copy
 
 
 @contextmanager

@@ -47,7 +47,7 @@ class Warehouse:
 
         self.sale_keys = table("sale_keys", schemas.SALE_KEYS, "source_sheet")
         self.sheet_health = table("sheet_health", schemas.SHEET_HEALTH)
-        self.stale_months = table("stale_months", {"month_year": "string"})
+        self.stale_parts = table("stale_parts", schemas.STALE_PARTS)
         self.run_report = table("run_report", schemas.CHECK_REPORT)
 
     @classmethod

@@ -33,6 +33,7 @@ _TEXTS = pa.list_(pa.string())
 _BLOCK = pa.schema(
     {
         "file_status": pa.string(),
+        "problem": pa.string(),
         "tab_no": pa.int32(),
         "sheet_name": pa.string(),
         "headers": _TEXTS,
@@ -74,7 +75,7 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
     Every sheet gives one record whose ``rows`` is null. A month sheet then gives one more for
     each thousand rows below its ``headers``, a row being its ``row_no`` and its ``cells`` by
     position. An empty cell is null and a filled private cell is ``''``. A file that cannot be
-    decoded to its end gives a single record, with ``tab_no`` 0.
+    decoded to its end gives a single record, with ``tab_no`` 0 and the ``problem``.
     """
     schema = StructType([*files.select(_FILE_COLUMNS).schema, *from_arrow_schema(_BLOCK)])
     return files.select(*_FILE_COLUMNS, "content").mapInArrow(_decode_files, schema)
@@ -87,8 +88,8 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             try:
                 # Held back until the file's end, so that a damaged file loads nothing.
                 blocks = list(_decode(xlsx.Workbook(content.as_py() or b"")))
-            except xlsx.DECODING_ERRORS:
-                blocks = [_block(file_status=UNREADABLE, tab_no=0)]
+            except xlsx.DECODING_ERRORS as error:
+                blocks = [_block(file_status=UNREADABLE, problem=repr(error), tab_no=0)]
             identity = identities.slice(index, 1).columns
             for block in blocks:
                 yield pa.record_batch(identity + block.columns, _FILE_COLUMNS + _BLOCK.names)

@@ -18,6 +18,7 @@ DECODING_ERRORS = (
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -53,8 +54,8 @@ class Workbook:
         )
         self._date_styles = self._read_date_styles(parts["styles"]) if "styles" in parts else set()
         self._strings = []
-        if "sharedStrings" in parts:
-            self._strings += map(self._joined_runs, self._children(parts["sharedStrings"], "{*}sst"))
+        if shared := parts.get("sharedStrings"):
+            self._strings += map(self._joined_runs, self._children(shared, "{*}sst"))
 
     def rows(self, part: str) -> Iterator[tuple[int, list[str | None]]]:
         """The number and the cells by position of each row that has a value."""

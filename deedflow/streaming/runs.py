@@ -30,7 +30,9 @@ class Run:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.state}/checkpoint")
 
-    def each_batch(self, stream: DataFrame, step: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def each_batch(
+        self, stream: DataFrame, step: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
         """Start calling ``step``, which must tolerate getting the last batch again after a stop."""
         return self.start(stream.writeStream.foreachBatch(step))
 
@@ -93,5 +95,6 @@ def arriving_workbooks(
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark skips a file whose modification time is a week behind the newest one's.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedflow.jobs.load import sheet_names
 from deedflow.jobs.restate import restate_table
-from deedflow.operators.distributions import merge_counts
 from deedflow.operators.joins import drop_matching
 from deedflow.plans import audits, silver
 from deedflow.plans.gold import MONTH, GoldModel
@@ -40,7 +39,7 @@ def maintain_gold(sales: DataFrame, model: GoldModel, target: Table, run: Run) -
         ledger = run.ledger("price_counts", counts)
         new, earlier = ledger.record(counts, batch_id, sort_by=[MONTH])
         touched = new.select(*model.keys).distinct()
-        restate_table(target, model, touched, earlier.union(new), merge_counts, datetime.now(UTC))
+        restate_table(target, model, touched, earlier.union(new), datetime.now(UTC))
 
     return run.each_batch(sales.select(*model.keys, *model.measures), update)
 

@@ -77,7 +77,7 @@ def land(folder: Path, day: int, name: str, sheets: dict) -> None:
 
 
 def arrow_table(layout: schemas.Layout, rows: Iterable[dict | tuple]) -> pa.Table:
-    records = [row if isinstance(row, dict) else dict(zip(layout, row, strict=False)) for row in rows]
+    records = [row if isinstance(row, dict) else dict(zip(layout, row)) for row in rows]
     schema = pa.schema({name: _ARROW_TYPES[sql_type] for name, sql_type in layout.items()})
     return pa.Table.from_pylist(records, schema)
 
@@ -97,7 +97,7 @@ POSTAL = [
     ("01000001", "Rua A", None, "Vila Alfa"),
     ("01000001", "Rua A", None, "Vila Alfa"),
     ("01000001", "Rua B", None, "vila Aa"),
-    ("01000002", None, None, "  "),
+    ("01000002", None, None, "\u00a0 "),
     ("01000002", None, None, "Jd Béta"),
     ("01000003", None, None, None),
     ("01000004", None, None, "\t"),
@@ -128,12 +128,12 @@ _AWKWARD = {
     "cep": ["01000-002", "01.000-003", "1000004", "1000005", "010000011", "😀"],
     "bairro": [
         *[None] * 8,
-        *["JD A JD B", "vl  alfa  v", "VILA ALFAS", "VILA ALFAZ", "VILA ALFA😀", "￮VILA ALFA"],
-        *["SAÚDE", "Saúde", "Saúde", "CHÚ_V", " PQ\tX ", " ", "V", "A", "B"],
+        *["JD A JD B", "vl  alfa  v", "VILA ALFAS", "VILA ALFAZ", "VILA ALFA😀", "\uffeeVILA ALFA"],
+        *["SAÚDE", "Saúde", "Sau\u0301de", "CHÚ_V", "\u00a0PQ\tX\u2003", " ", "V", "A", "B"],
         "Jardim Tavimorã",
     ],
 }
-_SHEET_NAMES = ["JAN-2026", "FEV-2026", "DEZ-2025", "RET-2026", "", "007", "a/b=c%20ç", "JAN-2026\n"]
+_SHEETS = ["JAN-2026", "FEV-2026", "DEZ-2025", "RET-2026", "", "007", "a/b=c%20ç", "JAN-2026\n"]
 
 
 def awkward_declarations(count: int, seed: int) -> list[dict]:
@@ -146,7 +146,7 @@ def awkward_declarations(count: int, seed: int) -> list[dict]:
             bairro=chance.choice(["Vl Alfa", "JD TAVIMORA", "Pq Gama"]),
             valor_transacao=f"{chance.randrange(1, 9)}00000.0{chance.randrange(3)}",
             data_transacao=f"2026-0{chance.choice('1234578')}-15",
-            source_sheet=chance.choice(_SHEET_NAMES),
+            source_sheet=chance.choice(_SHEETS),
             ingested_at=LOADED_AT - timedelta(days=chance.choice([0, 35, 70.00002, 70.5])),
         )
         for field, values in _AWKWARD.items():
@@ -168,7 +168,7 @@ def awkward_tables() -> dict[str, list]:
         (5, "c.xlsx", second, "MAR-2026", []),
         (6, "c.xlsx", second, "RET-2026", HEADERS),
     ]
-    odd_rows = [[], [None] * 40, [""], ["\x1c  Total　"], [*[None] * 35, "beyond"], HEADERS]
+    odd_rows = [[], [None] * 40, [""], ["\x1c\u2028 Total\u3000"], [*[None] * 35, "far"], HEADERS]
     rows, files = [(99, 2, ["unlisted sheet"])], [(9, "cut.xlsx", second, b"PK\x03\x04")]
     for sheet_id, file_name, at, name, headers in sheets:
         body = [cells(row, headers) for row in awkward_declarations(30, seed=1)]
@@ -178,7 +178,7 @@ def awkward_tables() -> dict[str, list]:
         files.append((sheet_id, file_name, at, content))
     lines = [
         "01000001,header that looks like a record",
-        ' 01000001 ,"Rua ""A"", 1",NA," NA",1,2,extra',
+        '\u00a001000001 ,"Rua ""A"", 1",NA," NA",1,2,extra',
         "01000001,Rua\\B,,Vila Ômega",
         '"NULL",Rua C,,Sem Código,1,2',
         " ,Rua D,,Em Branco,1,2",

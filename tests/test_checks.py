@@ -75,7 +75,7 @@ def test_privacy_guard_sees_a_column_that_only_one_file_has(spark, warehouse):
     warehouse.raw.replace(rows)
     assert check_raw(warehouse.raw, LOADED_AT).status == "pass"
 
-    leaked = rows.withColumns({"source_sheet": F.lit("ZZZ-2026"), "matricula_do_imovel": F.lit("x")})
+    leaked = rows.withColumns({"source_sheet": F.lit("Z"), "matricula_do_imovel": F.lit("x")})
     leaked.write.partitionBy("source_sheet").mode("append").parquet(warehouse.raw.path)
     verdict = check_raw(warehouse.raw, LOADED_AT)
     assert verdict.blocked

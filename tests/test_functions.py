@@ -38,7 +38,7 @@ def test_numbers_round_half_away_from_zero(check):
 
 
 def test_junk_is_no_number(check):
-    junk = ["1.234,56", "1_000", "", ".", "e5", "NaN", "Infinity", "1d", "١٢", "\x001", " 1"]
+    junk = ["1.234,56", "1_000", "", ".", "e5", "NaN", "Infinity", "1d", "١٢", "\x001", "\u00a01"]
     too_big = ["1e16", "9999999999999999.995", "1e99999999", "9" * 5000]
     check(
         lambda value: parsing.parse_as(value, "decimal(18,2)"),
@@ -79,8 +79,8 @@ def test_white_space_lists_match_unicode():
 
 
 def test_cells_lose_all_white_space_and_fields_only_spaces(check):
-    check(text.clean_cell, {"\x1c　a \n b ": "a \n b", " \t": None, "​": "​"})
-    check(text.trim_spaces, {"  a\t ": "a\t", " ": "", None: None})
+    check(text.clean_cell, {"\x1c\u3000a \n b\u2029": "a \n b", " \t": None, "\u200b": "\u200b"})
+    check(text.trim_spaces, {"\u00a0 a\t ": "a\t", " ": "", None: None})
 
 
 def test_code_and_label(check):
@@ -111,7 +111,7 @@ def test_default_names_change_only_first_matches(check):
         "VL  NOVA  YORK": "VILA NOVA  YORK",
         "JD. ANGELA": "JARDIM. ANGELA",
         "CHÚ V_ V2 CHACARA": "CHACARAÚ V_ V2 CHACARA",
-        "  ": "DESCONHECIDO",
+        "\u00a0 ": "DESCONHECIDO",
         None: "DESCONHECIDO",
     }
     check(places.normalize_place, cases)
@@ -137,10 +137,10 @@ def test_abbreviations_match_one_substitution_per_rule(check, all_matches):
 
 def test_complete_names_ignore_case_accents_and_spacing(check):
     expected = "JARDIM SAUDE JARDIM CACA"
-    variants = ["JD SAÚDE JD CAÇA", " jard Saúde \t jd caça\n", expected]
+    variants = ["JD SAÚDE JD CAÇA", " jard\u00a0Sau\u0301de \t jd\u2028caça\n", expected]
     check(
         lambda name: places.normalize_place(name, complete=True),
-        dict.fromkeys(variants, expected) | {None: "DESCONHECIDO", "́": "DESCONHECIDO"},
+        dict.fromkeys(variants, expected) | {None: "DESCONHECIDO", "\u0301": "DESCONHECIDO"},
     )
 
 
@@ -185,4 +185,5 @@ def test_time_labels_ignore_the_session_zone(spark):
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     # On this day, New York's clocks skip this hour.
     moment = F.lit(datetime(2026, 3, 8, 2, 7, 59, tzinfo=UTC))
-    assert session.range(1).select(display.format_utc_minute(moment)).first()[0] == "08/03/2026 02:07"
+    label = session.range(1).select(display.format_utc_minute(moment)).first()[0]
+    assert label == "08/03/2026 02:07"

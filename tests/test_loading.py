@@ -46,7 +46,7 @@ def test_deliveries_add_correct_and_empty_sheets(warehouse, tmp_path, caplog):
     assert result == ([("ABR-2026", 0, 1), ("FEV-2026", 1, 0), ("JAN-2026", 2, 3)], 2)
     levels = [record.levelname for record in caplog.records if record.name == load.__name__]
     assert (levels.count("ERROR"), levels.count("WARNING")) == (2, 1)
-    assert "In total: 3 rows deleted, 4 inserted" in caplog.text
+    assert "Total: 3 rows deleted, 4 inserted" in caplog.text
 
     load.ingest_workbooks(str(second), warehouse.raw)
     assert prices_by_sheet(warehouse.raw) == expected
@@ -77,8 +77,9 @@ def test_a_failing_write_leaves_every_sheet_as_it_was(spark, warehouse):
     rows = frame(spark, schemas.RAW, [declaration(source_sheet=name) for name in ("A", "B")])
     warehouse.raw.replace(rows)
     fails_in_b = F.when(F.col("source_sheet") == "B", F.raise_error("lost")).otherwise("1")
+    corrected = rows.repartition(2).withColumn("valor_transacao", fails_in_b)
     with pytest.raises(Exception, match="lost"):
-        warehouse.raw.replace_partitions(rows.repartition(2).withColumn("valor_transacao", fails_in_b))
+        warehouse.raw.replace_partitions(corrected)
     assert prices_by_sheet(warehouse.raw) == {"A": ["300000"], "B": ["300000"]}
 
 

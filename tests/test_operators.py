@@ -57,10 +57,10 @@ def test_medians_are_exact(fine_grained):
 
 def test_value_counts_of_batches_merge(spark):
     batches = [
-        distributions.count_values(spark.range(start, stop).withColumn("g", F.lit(0)), ["g"], ["id"])
-        for start, stop in [(0, 10), (5, 7), (6, 8)]
+        distributions.count_values(spark.range(*span).withColumn("g", F.lit(0)), ["g"], ["id"])
+        for span in [(0, 10), (5, 7), (6, 8)]
     ]
-    merged = distributions.merge_counts(batches[0].union(batches[1]).union(batches[2]))
+    merged = batches[0].union(batches[1]).union(batches[2])
     assert distributions.summarize_counts(merged, ["g"], ["id"]).collect() == [(0, 14, 5.5)]
 
 
@@ -84,12 +84,9 @@ def test_numbering_runs_across_ranges(fine_grained):
 
 
 def test_top_groups_break_ties_by_name(spark):
-    rows = spark.createDataFrame([("c", 4), ("b", 1), ("b", 3), ("a", 2), ("d", 9)], "k string, w int")
-    assert sorted(ordering.keep_top_groups(rows, "k", "w", 2).collect()) == [
-        ("b", 1),
-        ("b", 3),
-        ("d", 9),
-    ]
+    weights = [("c", 4), ("b", 1), ("b", 3), ("a", 2), ("d", 9)]
+    top = ordering.keep_top_groups(spark.createDataFrame(weights, "k string, w int"), "k", "w", 2)
+    assert sorted(top.collect()) == [("b", 1), ("b", 3), ("d", 9)]
 
 
 def test_first_per_key_takes_one_whole_row_whatever_the_order(spark):
@@ -154,7 +151,10 @@ def test_one_edit_pairs_match_all_pairs(spark):
     assert sorted((row.a.w, row.b.w) for row in found) == expected
 
 
-def test_period_effects_match_dense_least_squares(spark):
+@pytest.mark.parametrize("max_matrix_periods", [0, 100])
+def test_period_effects_match_dense_least_squares(spark, monkeypatch, max_matrix_periods):
+    monkeypatch.setattr("deedflow.operators.effects.MAX_MATRIX_PERIODS", max_matrix_periods)
+    monkeypatch.setattr("deedflow.operators.effects._GROUPS_PER_CHUNK", 5)
     chance = random.Random(5)
     cells = [(chance.randrange(12), chance.randrange(5)) for _ in range(150)] + [(0, 2)] * 60
     cells += [(20 + step, 4 + step + later) for step in range(4) for later in (0, 1)]

@@ -81,13 +81,15 @@ def test_a_delivery_restates_old_months_and_the_changes_after_them(built, correc
     ]
 
 
-def test_a_stopped_restatement_remembers_the_months_of_removed_sales(built, correction, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(restate, "restate_table", lambda *_: 1 / 0)
-        restate.apply_delivery(built, correction, LOADED_AT)
-    restate.apply_delivery(built, correction, LOADED_AT)
+def test_a_blocked_update_is_caught_up_by_the_next_one(spark, built, correction):
+    before = stored(built.gold["monthly"].read())
+    assert restate.gated_update(built, correction, LOADED_AT).blocked
+    assert_same(built.gold["monthly"].read(), before)
+
+    unrelated = delivery(spark, ["JUN-2026"], [sale("JUN-2026", "2026-06", 600)] * 100)
+    assert not restate.gated_update(built, unrelated, LOADED_AT).blocked
     assert_equals_a_rebuild(built)
-    assert built.stale_months.read().isEmpty()
+    assert built.stale_parts.read().isEmpty()
 
 
 def test_tables_whose_write_was_cut_off_are_rebuilt(spark, built, correction):

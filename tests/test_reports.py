@@ -25,11 +25,10 @@ MARKET = [
 
 @pytest.fixture(scope="module")
 def gold(spark, awkward_dir):
-    rows = [
-        declaration(bairro=place, data_transacao=f"2026-{month}-1", valor_transacao=f"{price}", **more)
-        for place, month, price, count, more in MARKET
-        for _ in range(count)
-    ]
+    rows = []
+    for place, month, price, count, more in MARKET:
+        sold = {"data_transacao": f"2026-{month}-1", "valor_transacao": str(price)}
+        rows += [declaration(bairro=place, **sold, **more)] * count
     bronze = Warehouse(spark, awkward_dir).bronze()._replace(raw=frame(spark, schemas.RAW, rows))
     sales = silver.silver_transactions(bronze, LOADED_AT)
     return rebuild_gold(sales, Warehouse.empty(spark).gold, LOADED_AT)
@@ -42,7 +41,10 @@ def places(rows) -> set[str]:
 def test_a_hidden_thin_month_is_still_the_base_of_a_change(gold):
     table = reports.ranking_table(gold["ranking"], Selection(start="2026-02", places=["ALFA"]))
     shown = table.orderBy("position").select("month_label", "price_change_text", "price_trend")
-    assert shown.collect() == [("Fevereiro/2026", "+50.00%", "up"), ("Março/2026", "-10.00%", "down")]
+    assert shown.collect() == [
+        ("Fevereiro/2026", "+50.00%", "up"),
+        ("Março/2026", "-10.00%", "down"),
+    ]
 
 
 def test_falling_prices_rank_too_and_ties_go_by_name(gold):

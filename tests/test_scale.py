@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deedflow.operators.joins import lookup
 from deedflow.plans import gold, reports, silver
-from deedflow.queries import inputs, loading
+from deedflow.queries import inputs, loading, models
 from deedflow.sources.warehouse import Warehouse
 
 # The JVM does not compile a method with more bytecode than this.
@@ -50,6 +50,12 @@ def test_medians_scan_few_columns_once_and_hold_no_group(session, given_dir, pla
     assert not re.search("percentile|collect_list", plan)
 
 
+def test_stale_months_reach_the_scan_of_silver(session, given_dir, plan_of):
+    counts = gold.RANKING.count_prices(models.silver_transactions(session, given_dir))
+    plan = plan_of(counts.where(F.col(gold.MONTH).isin("2026-01", "2026-02")))
+    assert "PushedFilters: [In(month_year, [2026-01,2026-02])]" in plan
+
+
 def test_a_hot_key_is_split_when_the_lookup_is_too_big_to_broadcast(session, plan_of):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

@@ -31,8 +31,8 @@ def made_up_city(chance: random.Random) -> tuple[list[dict], list[tuple], dict[s
         for name in typed:
             street = chance.randrange(6)
             coded = number if chance.random() < 0.85 else chance.randrange(len(cores) + 10)
-            address = {"cep": f"{coded + 1:06d}{street:02d}", "nome_logradouro": f"R {number}/{street}"}
-            rows.append(declaration(bairro=name, **address))
+            code = f"{coded + 1:06d}{street:02d}"
+            rows.append(declaration(bairro=name, cep=code, nome_logradouro=f"R {number}/{street}"))
     return rows, postal, truth
 
 
@@ -51,7 +51,8 @@ def test_distant_spellings_are_found_and_little_else(spark, tmp_path):
 
 
 def test_matches_are_news_to_the_alias_groups(spark, given_dir):
-    groups = {row[0]: row[1] for row in spellings.neighborhood_alias_groups(spark, given_dir).collect()}
+    aliases = spellings.neighborhood_alias_groups(spark, given_dir).collect()
+    groups = {row.bairro_normalized: row.canonical_name for row in aliases}
     matches = spellings.match_distant_spellings(spark, given_dir).collect()
     assert ("TAVIMORA", "JARDIM TAVIMORA") in [row[:2] for row in matches]
     assert all(groups[row.bairro_normalized] != groups[row.matched_name] for row in matches)

@@ -1,6 +1,7 @@
 """Streams end where their batch counterparts do, across batches, restarts and replays."""
 
 import itertools
+import os
 import shutil
 from collections.abc import Callable
 from pathlib import Path
@@ -46,7 +47,11 @@ def feed(source, tmp_path) -> Callable:
     numbers = itertools.count()
 
     def arrive(batch: list[dict]) -> None:
-        pq.write_table(arrow_table(schemas.RAW, batch), f"{source.raw.path}/{next(numbers)}.parquet")
+        # Each file is dated long before the one that arrived ahead of it.
+        number = next(numbers)
+        path = f"{source.raw.path}/{number}.parquet"
+        pq.write_table(arrow_table(schemas.RAW, batch), path)
+        os.utime(path, (0, LOADED_AT.replace(year=2026 - number).timestamp()))
 
     def run_all(start: Callable[..., StreamingQuery]) -> None:
         run = Run(str(tmp_path / "state"))
@@ -121,5 +126,5 @@ def test_workbooks_load_in_any_order(spark, warehouse, tmp_path):
     run = before_its_last_commit(run)
     assert load(run) == current
 
-    land(landing, 6, "overtaken", {"FEV-2026": sheet(7), "MAR-2026": sheet(8), "ABR-2026": sheet(9)})
+    land(landing, 6, "between", {"FEV-2026": sheet(7), "MAR-2026": sheet(8), "ABR-2026": sheet(9)})
     assert load(run) == ["ABR 9", *current]

@@ -189,8 +189,9 @@ def delivered_rows(given_sheets) -> list[tuple]:
         at = file["delivered_at"]
         if at == max(other["delivered_at"] for other, same, _ in given_sheets if same == name):
             columns = {text: column for (row, column), text in sorted(cells.items()) if row == 1}
+            fields = [columns.get(header) for header in schemas.FIELD_HEADERS.values()]
             for row in {row for row, _ in cells} - {1}:
-                texts = [cells.get((row, columns.get(h)), "") for h in schemas.FIELD_HEADERS.values()]
+                texts = [cells.get((row, column), "") for column in fields]
                 rows.append((*[text.strip() or None for text in texts], name, at))
     return rows
 
