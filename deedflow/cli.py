@@ -1,13 +1,16 @@
 """Loads property-sale declarations into a warehouse, builds its models and reports on them.
 
-The exit status is 1 if a check fails or a delivered file cannot be loaded. Warnings give 0.
+The exit status is 1 if a check fails or if ingest or update rejects a file, and 2 if an argument
+is wrong or an input is missing. Warnings give 0.
 """
 
 import argparse
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +51,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("deedflow").setLevel(logging.INFO)
-    return int(bool(options.run(Warehouse(build_session(), options.warehouse), options)))
+    spark = build_session()
+    spark.sparkContext.setLogLevel("ERROR")
+    try:
+        return int(bool(options.run(Warehouse(spark, options.warehouse), options)))
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        print(f"deedflow: error: {error}", file=sys.stderr)
+        return 2
 
 
 def _refresh(warehouse: Warehouse, options: Options) -> bool:

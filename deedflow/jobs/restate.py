@@ -89,13 +89,24 @@ def restate_table(
 def merge_sales(table: Table, increment: DataFrame) -> DataFrame:
     """Upsert sales into a silver table by ``transaction_id``, and return the table.
 
-    The key includes the sheet, so only the increment's sheets are read and rewritten.
+    The key includes the sheet, so only the increment's sheets are read and rewritten. Their new
+    content depends on the old, so it is first written to a journal that readers of the table do
+    not see. A merge that finds a journal finishes that one before it starts its own.
     """
+    journal = Table(table.spark, f"{table.path}/_merging", table.layout)
+
+    def publish_journal() -> None:
+        table.replace_partitions(journal.read())
+        journal.empty()
+
     table.create_if_absent()
+    if journal.is_complete():
+        publish_journal()
     with scratch(table.spark) as store:
         increment = store(increment)
         affected = table.read_partitions(load.sheet_names(increment))
-        table.replace_partitions(store(upsert(affected, increment, ["transaction_id"])))
+        journal.overwrite(upsert(affected, increment, ["transaction_id"]))
+    publish_journal()
     return table.read()
 
 

@@ -4,6 +4,7 @@ Neighborhood changes are shown as stored. They were computed before any filter,
 selection hides may still be the base of one that it shows.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -70,6 +71,11 @@ class Selection:
     places: Sequence[str] = ()
     uses: Sequence[str] = ()
 
+    def __post_init__(self):
+        for month in (self.start, self.end):
+            if month is not None and not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month):
+                raise ValueError(f"A month is written YYYY-MM, not {month!r}")
+
     def in_period(self, rows: DataFrame) -> DataFrame:
         """The rows of the selected months."""
         return filter_period(rows, MONTH, self.start, self.end)

@@ -12,6 +12,7 @@ from deedflow.queries import inputs
 from deedflow.queries.inputs import AS_OF
 from deedflow.session import concurrently
 from deedflow.sources.directories import read_postal_records
+from deedflow.sources.folders import stored
 from deedflow.sources.warehouse import Warehouse
 
 _MODEL_COUNTS = {
@@ -86,10 +87,14 @@ def reconcile_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_silver_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table after the delivered sales were upserted into it by transaction key."""
     loaded, table = Warehouse(spark, data_dir).bronze(), Warehouse.empty(spark).silver
-    table.replace(silver.silver_transactions(loaded, AS_OF))
     sheets, rows = inputs.delivery(spark, data_dir)
-    delivered = loaded._replace(raw=bronze.current_rows(rows, bronze.latest_deliveries(sheets)))
-    merged = restate.merge_sales(table, silver.silver_transactions(delivered, AS_OF))
+    _, delivered = concurrently(
+        spark,
+        lambda: table.replace(silver.silver_transactions(loaded, AS_OF)),
+        lambda: stored(bronze.current_rows(rows, load.latest_deliveries(sheets))),
+    )
+    increment = silver.silver_transactions(loaded._replace(raw=delivered), AS_OF)
+    merged = restate.merge_sales(table, increment)
     return merged.drop("created_at")
 
 

@@ -19,7 +19,7 @@ def exists(spark: SparkSession, location: str) -> bool:
 def require(spark: SparkSession, location: str) -> None:
     """Raise ``FileNotFoundError`` unless there is a file or folder at the location."""
     if not exists(spark, location):
-        raise FileNotFoundError(location)
+        raise FileNotFoundError(f"No such file or folder: {location}")
 
 
 def file_size(spark: SparkSession, location: str) -> int | None:
@@ -28,10 +28,10 @@ def file_size(spark: SparkSession, location: str) -> int | None:
     return file_system.getFileStatus(path).getLen() if file_system.isFile(path) else None
 
 
-def matches_any(spark: SparkSession, glob: str) -> bool:
-    """Whether any file or folder matches the pattern."""
+def count_matches(spark: SparkSession, glob: str) -> int:
+    """How many files and folders match the pattern."""
     file_system, path = _open(spark, glob)
-    return bool(file_system.globStatus(path))
+    return len(file_system.globStatus(path) or ())
 
 
 def new_folder(spark: SparkSession) -> str:

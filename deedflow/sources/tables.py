@@ -1,6 +1,7 @@
 """Parquet tables with a declared layout, written through Spark's own save modes."""
 
 import dataclasses
+import secrets
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -75,42 +76,48 @@ class Table:
 
     def create_if_absent(self) -> None:
         """Make the table readable, without rows, unless it is there already."""
-        self._writer(self._no_rows()).mode("ignore").save(self.path)
+        if not self.exists():
+            self._writer(self._no_rows()).save(self.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as written.
 
-        Spark drops the old files before it computes the new ones. So the new version of an
-        unpartitioned table is finished elsewhere first: a bad input leaves the old one in place,
-        and ``rows`` may be derived from it. Partitioned tables are too large to write twice.
+        The new version of an unpartitioned table is finished elsewhere first, so a bad input
+        leaves the old one in place, and ``rows`` may be derived from it. Partitioned tables are
+        too large to write twice.
         """
         if self.partition_by or not self.exists():
-            self._overwrite(rows, "static")
+            self.overwrite(rows)
         else:
             with folders.scratch(self.spark) as store:
-                self._overwrite(store(rows.select(*self.layout)), "static")
+                self.overwrite(store(rows.select(*self.layout)))
         return self.read()
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table in place. The old rows go before the new ones are computed."""
+        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="static")
+
     def empty(self) -> None:
         """Replace the whole table with no rows."""
-        self._overwrite(self._no_rows(), "static")
+        self.overwrite(self._no_rows())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._require_declared_partitioning()
-        self._writer(rows).mode("append").save(self.path)
+        # All writes stage their files under the same attempt number unless told otherwise, so the
+        # commit of this one would also publish the leftovers of one that was killed.
+        own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+        self._writer(rows).mode("append").save(self.path, **own_attempt)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others untouched.
 
         Spark swaps the partitions in only after every task has succeeded.
         """
-        self._require_declared_partitioning()
-        self._overwrite(rows, "dynamic")
+        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
 
     def empty_partition(self, value: str) -> None:
         """Replace one partition with no rows, which :meth:`replace_partitions` cannot say."""
-        self._require_declared_partitioning()
+        self._require_own_files()
         self.spark.sql(
             f"INSERT OVERWRITE {{table}} PARTITION (`{self.partition_by}` = :value) "
             "SELECT * FROM {no_rows}",
@@ -126,21 +133,20 @@ class Table:
         columns = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.layout.items()]
         return self.spark.range(0).selectExpr(*columns)
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode=scope)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self._require_own_files()
         # Selecting the declared columns is also what keeps undeclared ones off the disk.
         writer = rows.select(*self.layout).write.format("parquet")
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
-    def _require_declared_partitioning(self) -> None:
-        if self.partition_by and (
-            self.is_single_file() or folders.matches_any(self.spark, f"{self.path}/*.parquet")
-        ):
+    def _require_own_files(self) -> None:
+        """Refuse a location that holds anything but what writing this table puts there."""
+        data = f"{self.partition_by}=*" if self.partition_by else "part-*.parquet"
+        own = folders.count_matches(self.spark, f"{self.path}/{{{data},[._]*}}")
+        if self.is_single_file() or own < folders.count_matches(self.spark, f"{self.path}/*"):
             raise ValueError(
-                f"{self.path} is not partitioned by {self.partition_by}. "
-                "Copy it to a new table with Table.replace first."
+                f"{self.path} holds other files than {data}, so it is only read. "
+                "Copy it to a new table with Table.replace."
             )
 
 

@@ -96,12 +96,26 @@ def test_a_load_stopped_between_sheets_completes_when_repeated(warehouse, tmp_pa
     assert prices_by_sheet(warehouse.raw) == {"JAN-2026": ["3"]}
 
 
-def test_sheets_are_not_loaded_into_an_unpartitioned_table(spark, warehouse):
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, warehouse):
+    rows = frame(spark, schemas.RAW, [declaration()])
+    uncommitted = f"{warehouse.raw.path}/_temporary/0/task_1_0001_m_000000"
+    rows.write.partitionBy("source_sheet").parquet(uncommitted)
+    warehouse.raw.append(rows)
+    assert warehouse.raw.read().count() == 1
+
+
+def test_files_that_are_not_the_tables_own_are_never_written_over(spark, warehouse, tmp_path):
     rows = frame(spark, schemas.RAW, [declaration()])
     rows.write.parquet(warehouse.raw.path)
-    with pytest.raises(ValueError, match="not partitioned"):
+    with pytest.raises(ValueError, match="only read"):
         warehouse.raw.replace_partitions(rows)
 
+    (tmp_path / "notes.txt").write_text("keep")
+    for location in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ValueError, match="only read"):
+            Table(spark, str(location), schemas.RAW).replace(rows)
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
 
 def test_postal_file_replaces_the_older_edition(warehouse, tmp_path, caplog):
     path = tmp_path / "postal.csv"

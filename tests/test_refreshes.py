@@ -10,6 +10,7 @@ from deedflow.jobs import build, restate
 from deedflow.plans import reconcile, silver
 from deedflow.plans.bronze import Delivery
 from deedflow.sources.folders import stored
+from deedflow.sources.tables import Table
 from deedflow.sources.warehouse import Warehouse
 from tests import samples
 from tests.compare import assert_same, rows_of
@@ -116,6 +117,21 @@ def test_merging_twice_adds_nothing_and_keeps_unmatched_rows(spark, built):
     assert built.silver.read().count() == 7
 
 
+def test_a_merge_that_dies_while_swapping_a_sheet_loses_nothing(spark, built, monkeypatch):
+    rows = delivery(spark, [], [sale("MAR-2026", "2026-03", 7)]).rows
+    increment = silver.silver_transactions(built.bronze()._replace(raw=rows), LATER)
+
+    def dies_with_the_old_rows_gone(table: Table, merged) -> None:
+        table.empty_partition("MAR-2026")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace_partitions", dies_with_the_old_rows_gone)
+        restate.merge_sales(built.silver, increment)
+    merged = restate.merge_sales(built.silver, increment).where("source_sheet = 'MAR-2026'")
+    assert sorted(row.valor_transacao for row in merged.collect()) == [7, 50, 300]
+
+
 def test_a_failed_gate_leaves_the_models_alone(built):
     assert build.gated_build(built, LATER).blocked
     assert {row[0] for row in rows_of(built.silver.read().select("created_at"))} == {LOADED_AT}
@@ -160,3 +176,6 @@ def test_the_command_line_runs_a_month_from_files_to_reports(spark, warehouse, t
     request = "SELECT count(*) AS sales FROM silver WHERE month_year = :month"
     assert run("sql", request, "--bind", "month=2026-02", f"--csv={tmp_path / 'out'}") == 0
     assert spark.read.csv(str(tmp_path / "out"), header=True).collect() == [("3",)]
+
+    assert run("report", "ranking", "--start", "2026-1") == 2
+    assert run("ingest", f"--workbooks={tmp_path / 'absent'}") == 2
