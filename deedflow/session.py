@@ -13,6 +13,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets the postal directory of a whole country be broadcast, so that sales are not shuffled.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Rows cost much more to decode and type than to read, so even small inputs are split finely.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A run has several hundred stages. Most of their code recurs, and need be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every expression doubles the time to build a plan.
