@@ -62,7 +62,7 @@ def summarize_counts(
     value = F.coalesce(*[F.col(name).cast("double") for name in measures])
     values = counts.withColumn("_bucket", _bucket(value))
 
-    whole_series = Window.partitionBy(*series)
+    by_bucket = Window.partitionBy(*series).orderBy("_bucket")
     middle_buckets = (
         values.groupBy(*series, "_bucket")
         .agg(
@@ -71,9 +71,9 @@ def summarize_counts(
         )
         .withColumns(
             {
-                "_start": _sum_before("_size", whole_series.orderBy("_bucket")),
-                "_total": F.sum("_size").over(whole_series),
-                **{name: F.sum(name).over(whole_series) for name in sums},
+                "_start": _sum_before("_size", by_bucket),
+                "_total": _sum_of_all("_size", by_bucket),
+                **{name: _sum_of_all(name, by_bucket) for name in sums},
             }
         )
         .where(_holds_middle("_size"))
@@ -113,15 +113,15 @@ def running_totals(
     ``rows`` must hold each non-null value once per group.
     """
     values = rows.withColumn("_bucket", _bucket(F.col(value).cast("double")))
-    group = Window.partitionBy(*keys)
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
     buckets = (
         values.groupBy(*keys, "_bucket")
         .agg(*[F.sum(name).alias(name) for name in weights])
         .select(
             *keys,
             "_bucket",
-            *[_sum_before(name, group.orderBy("_bucket")).alias(f"_{name}") for name in weights],
-            *[F.sum(name).over(group).alias(f"{name}_total") for name in weights],
+            *[_sum_before(name, by_bucket).alias(f"_{name}") for name in weights],
+            *[_sum_of_all(name, by_bucket).alias(f"{name}_total") for name in weights],
         )
     )
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(value)
@@ -142,6 +142,12 @@ def _sum_before(weight: str, ordered: WindowSpec) -> Column:
     return F.sum(weight).over(so_far) - F.col(weight)
 
 
+def _sum_of_all(weight: str, ordered: WindowSpec) -> Column:
+    # Keeping the order lets Spark compute this in the same pass as the running sums.
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(weight).over(everything)
+
+
 def _holds_middle(size: str) -> Column:
     """Whether the ``size`` ranks after ``_start`` include a middle rank of ``_total``."""
     start = F.col("_start")

@@ -15,6 +15,9 @@ from deedflow.sources.folders import stored
 
 EVIDENCE = ("postal_share", "street_share", "core_overlap", "edit_similarity")
 
+# Merging two real places is taken to be three times as bad as leaving one split.
+MIN_PROBABILITY = 0.75
+
 # Two textbook cases, so that the model is defined even where the data offers no examples.
 _PRIOR_EXAMPLES = "VALUES (1.0, 1.0, 1.0, 1.0, 1.0), (0.5, 0.5, 0.0, 0.0, 0.0)"
 
@@ -48,7 +51,7 @@ def with_canonical_names(sales: DataFrame, aliases: DataFrame) -> DataFrame:
     return renamed.withColumn(PLACE, F.coalesce("canonical_name", PLACE)).drop("canonical_name")
 
 
-def distant_matches(sales: DataFrame, min_probability: float = 0.5) -> DataFrame:
+def distant_matches(sales: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """Propose a better-known name for names that no rule or chain of single edits ties to it.
 
     Each sale with a typed name votes for the directory's neighborhood of its postal code and for

@@ -70,13 +70,7 @@ class Ledger:
 
 def arriving_rows(table: Table, files_per_batch: int | None = None) -> DataFrame:
     """A table's rows as a stream, as its Parquet files appear."""
-    location = table.path
-    if table.is_single_file():
-        # A stream takes a folder or a pattern, but not a file.
-        folder, name = posixpath.split(location)
-        location = posixpath.join(folder, f"{{{name}}}")
-    reader = _reader(table.spark, files_per_batch).schema(ddl(table.layout))
-    return table.spread(reader.parquet(location))
+    return table.spread(_scan(table, files_per_batch))
 
 
 def arriving_workbooks(
@@ -87,13 +81,22 @@ def arriving_workbooks(
     A path is read once, so a corrected file needs a new name or folder.
     """
     if is_table(location):
-        return arriving_rows(Table(spark, location, WORKBOOK_FILES), files_per_batch)
+        return _scan(Table(spark, location, WORKBOOK_FILES), files_per_batch)
     reader = _reader(spark, files_per_batch).schema(
         "path string, modificationTime timestamp, length bigint, content binary"
     )
     return landed_files(reader, location)
 
 
+def _scan(table: Table, files_per_batch: int | None) -> DataFrame:
+    location = table.path
+    if table.is_single_file():
+        # A stream takes a folder or a pattern, but not a file.
+        folder, name = posixpath.split(location)
+        location = posixpath.join(folder, f"{{{name}}}")
+    return _reader(table.spark, files_per_batch).schema(ddl(table.layout)).parquet(location)
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark skips a file whose modification time is a week behind the newest one's.
     reader = spark.readStream.option("maxFileAge", "36500d")

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from deedflow.operators.joins import lookup
 from deedflow.plans import gold, reports, silver
 from deedflow.queries import inputs, loading, models
 from deedflow.sources.warehouse import Warehouse
+from deedflow.streaming.runs import arriving_workbooks
 
 # The JVM does not compile a method with more bytecode than this.
 HUGE_METHOD_BYTES = 8000
@@ -82,3 +84,8 @@ def test_top_lists_are_cut_before_the_shuffle(session, given_dir, plan_of):
 @pytest.mark.parametrize("query", [loading.read_workbook_cells, loading.bind_sheet_rows])
 def test_private_cells_reach_no_shuffle_file(session, given_dir, plan_of, query):
     assert " Exchange " not in plan_of(query(session, given_dir))
+
+
+def test_streamed_workbooks_reach_no_shuffle_file(session, given_dir, plan_of):
+    larger = Path(given_dir).with_name("sf0.1") / "workbook_files.parquet"
+    assert "Exchange" not in plan_of(arriving_workbooks(session, str(larger)))
