@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from deedflow.jobs import build, load, restate
 from deedflow.operators.checks import FAIL, Verdict
-from deedflow.plans import audits, gold, reports
+from deedflow.plans import audits, gold, reconcile, reports
 from deedflow.session import build_session
+from deedflow.sources.folders import stored
 from deedflow.sources.tables import register_view
 from deedflow.sources.warehouse import Warehouse
 from deedflow.sources.workbooks import read_workbook_files, scan_workbooks
@@ -120,6 +121,13 @@ def _test(warehouse: Warehouse, options: Options) -> bool:
     return _show(build.check_models(warehouse.models(), warehouse.bronze()))
 
 
+def _status(warehouse: Warehouse, options: Options) -> bool:
+    """Show each sheet's rows and sales, and whether silver was built from them."""
+    sheets = stored(reconcile.compare_silver(warehouse.raw.read(), warehouse.silver.read()))
+    _emit(sheets.orderBy("source_sheet"), options)
+    return not sheets.where(F.col("status") == "stale").isEmpty()
+
+
 def _report(warehouse: Warehouse, options: Options) -> None:
     """Show or export a report on the stored gold tables."""
     chosen = reports.Selection(
@@ -202,7 +210,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--bind", action="append", default=[], metavar="NAME=VALUE")
 
-    for showing in (report, sql, command("inspect", _inspect, "workbooks")):
+    inspect = command("inspect", _inspect, "workbooks")
+    status = command("status", _status)
+    for showing in (report, sql, inspect, status):
         showing.add_argument("--rows", type=int, default=100, help="rows to show on the screen")
         showing.add_argument("--csv", help="write all rows to this new folder instead")
     return parser

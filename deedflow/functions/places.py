@@ -6,6 +6,7 @@ thorough forms are separate options.
 """
 
 import unicodedata
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -67,8 +68,7 @@ def fold_all_accents(name: Column) -> Column:
 
     @F.pandas_udf("string")
     def drop_marks(names: pd.Series) -> pd.Series:
-        plain = {text: without_marks(text) for text in names.dropna().unique()}
-        return names.map(plain.get)
+        return names.map(cache(without_marks), na_action="ignore")
 
     return F.upper(drop_marks(name))
 

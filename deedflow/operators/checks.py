@@ -3,6 +3,7 @@
 A suite maps table names to checks. All checks of a table that need no grouping share one scan.
 """
 
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -181,7 +182,8 @@ def broken_rules(rows: DataFrame, rules: Sequence[Rule], value_type: str = "stri
         )
         for rule in rules
     ]
-    return rows.select(F.inline(F.array(*findings)), "*").dropna(subset="rule_name")
+    offenders = rows.where(reduce(operator.or_, [rule.broken() for rule in rules]))
+    return offenders.select(F.inline(F.array(*findings)), "*").dropna(subset="rule_name")
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,7 @@ def name_mapping(raw: DataFrame, postal: DataFrame, with_complete: bool = False)
         forms.append(normalize_place(name, complete=True).alias("bairro_complete"))
     return (
         silver.with_postal_name(pairs, postal)
-        .groupBy(silver.source_name().alias("source_name"))
+        .groupBy(F.coalesce("bairro_raw", "bairro_from_cep").alias("source_name"))
         .agg(F.sum("count").alias("row_count"))
         .select(name, *forms, "row_count")
     )
@@ -125,26 +125,20 @@ def coverage(sales: DataFrame) -> DataFrame:
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per sheet and raw field: missing values, unreadable values and the greatest length."""
 
-    def measured(field: str) -> Column:
-        unreadable = F.lit(None).cast("int")
+    def profile(field: str) -> Column:
+        unreadable = F.lit(None).cast("bigint")
         if field in schemas.TYPED_FIELDS:
-            unreadable = (F.isnotnull(field) & silver.typed_field(field).isNull()).cast("int")
+            unreadable = F.count(field) - F.count(silver.typed_field(field))
         return F.struct(
             F.lit(field).alias("column_name"),
-            F.length(field).alias("length"),
-            unreadable.alias("unreadable"),
-        )
-
-    return (
-        raw.select("source_sheet", F.inline(F.array(*map(measured, schemas.FIELD_HEADERS))))
-        .groupBy("source_sheet", "column_name")
-        .agg(
             F.count("*").alias("row_count"),
-            F.count_if(F.isnull("length")).alias("null_count"),
-            F.sum("unreadable").alias("unreadable_count"),
-            F.max("length").alias("max_length"),
+            (F.count("*") - F.count(field)).alias("null_count"),
+            unreadable.alias("unreadable_count"),
+            F.max(F.length(field)).alias("max_length"),
         )
-    )
+
+    fields = F.array(*map(profile, schemas.FIELD_HEADERS)).alias("fields")
+    return raw.groupBy("source_sheet").agg(fields).select("source_sheet", F.inline("fields"))
 
 
 def postal_fill_coverage(sales: DataFrame, postal: DataFrame) -> DataFrame:
@@ -184,9 +178,7 @@ def postal_refresh_impact(sales: DataFrame, old: DataFrame, new: DataFrame) -> D
         .agg(F.count("*").alias("sales"), F.sum(PRICE).alias(PRICE))
     )
     for name, edition in {"old_neighborhood": old, "new_neighborhood": new}.items():
-        places = silver.postal_names(edition).select(
-            "cep_key", normalize_place(F.col("bairro_from_cep")).alias(name)
-        )
+        places = silver.postal_names(edition).select("cep_key", F.col("listed_place").alias(name))
         moves = moves.join(places, "cep_key", "left").fillna(UNKNOWN_PLACE, name)
     return (
         moves.where(F.col("old_neighborhood") != F.col("new_neighborhood"))
@@ -204,8 +196,10 @@ def filing_lag(sales: DataFrame) -> DataFrame:
     lag = filing_month_number(F.col("source_sheet")) - month_number(F.col(MONTH))
     sheet_sales = F.sum("sale_count").over(Window.partitionBy("source_sheet"))
     return (
-        sales.groupBy("source_sheet", lag.alias("lag_months"))
-        .agg(F.count("*").alias("sale_count"), _total_value())
+        sales.groupBy("source_sheet", MONTH)
+        .agg(F.count("*").alias("sales"), F.sum(PRICE).alias(PRICE))
+        .groupBy("source_sheet", lag.alias("lag_months"))
+        .agg(F.sum("sales").alias("sale_count"), _total_value())
         .withColumn("share_of_sheet", F.col("sale_count") / sheet_sales)
     )
 

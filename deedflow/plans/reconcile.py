@@ -1,4 +1,4 @@
-"""Comparisons of gold tables with each other and with other versions of themselves."""
+"""Comparisons of the models with their input, with each other and with earlier versions."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -8,10 +8,36 @@ from pyspark.sql import functions as F
 
 from deedflow.plans.gold import MEDIAN_PER_M2, MEDIAN_PRICE, MONTH, PLACE, PRICE_CHANGE, SALES, USE
 from deedflow.plans.reports import CITY_FIGURES
+from deedflow.plans.silver import is_sale, with_types
 
 PER_M2_TOLERANCE = 0.001
 
 
+def compare_silver(raw: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per sheet: its raw rows, the sales among them, and whether silver holds just those.
+
+    A sheet is ``stale`` if silver has another number of its sales, or has them from another load.
+    """
+    loaded = (
+        with_types(raw)
+        .select("source_sheet", F.when(is_sale(), F.col("ingested_at")).alias("sale_loaded_at"))
+        .groupBy("source_sheet")
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.count("sale_loaded_at").alias("raw_sales"),
+            F.max("sale_loaded_at").alias("raw_load"),
+        )
+    )
+    built = silver.groupBy("source_sheet").agg(
+        F.count("*").alias("silver_rows"), F.max("ingested_at").alias("silver_load")
+    )
+    counts = ["raw_rows", "raw_sales", "silver_rows"]
+    agree = _same("raw_sales", "silver_rows") & _same("raw_load", "silver_load")
+    status = F.when(agree, "current").otherwise("stale").alias("status")
+    both = loaded.join(built, "source_sheet", "full").fillna(0, counts)
+    return both.select("source_sheet", *counts, status)
+
+
 def compare_gold(stored: Mapping[str, DataFrame], fresh: Mapping[str, DataFrame]) -> DataFrame:
     """Every group of the three gold tables, by grain, with its stored and its fresh figures."""
     keys = ["grain", MONTH, PLACE, USE]

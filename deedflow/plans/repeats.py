@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.operators.distributions import FREQUENCY, MEASURE
 from deedflow.operators.ordering import first_per_key
+from deedflow.plans.gold import MEDIAN_PRICE, MONTH, PRICE, SALES, TOTAL_VALUE, price_levels
 from deedflow.plans.silver import NATURAL_KEY
 
 
@@ -29,6 +31,23 @@ def dedupe_transactions(sales: DataFrame, columns: Sequence[str]) -> DataFrame:
     return first_per_key(sales.select("transaction_id", *columns), ["transaction_id"], "copy_count")
 
 
+def repeat_impact(sales: DataFrame) -> DataFrame:
+    """Per month: the count, total and median price as published, and with each key counted once."""
+    counts = (
+        sales.groupBy(MONTH, PRICE)
+        .agg(F.count("*").alias("published"), F.count_distinct("transaction_id").alias("unique"))
+        .unpivot([MONTH, PRICE], ["published", "unique"], "basis", FREQUENCY)
+        .withColumn(MEASURE, F.lit(0))
+    )
+    figures = {"count": SALES, "total_value": TOTAL_VALUE, "median_price": MEDIAN_PRICE}
+    return (
+        price_levels(counts, [MONTH, "basis"])
+        .groupBy(MONTH)
+        .pivot("basis", ["published", "unique"])
+        .agg(*[F.max(column).alias(name) for name, column in figures.items()])
+    )
+
+
 def reissued_sales(sales: DataFrame) -> DataFrame:
     """The sales declared in several sheets. The sheet is part of the key, which hides them."""
     return (

@@ -16,7 +16,7 @@ from deedflow import schemas
 from deedflow.functions.dates import month_key
 from deedflow.functions.numbers import safe_ratio, zero_to_null
 from deedflow.functions.parsing import parse_as
-from deedflow.functions.places import normalize_place, postal_key
+from deedflow.functions.places import UNKNOWN_PLACE, normalize_place, postal_key
 from deedflow.functions.text import split_code_label, surrogate_key, trim_spaces
 from deedflow.operators.joins import lookup
 from deedflow.sources.warehouse import Bronze, Warehouse
@@ -62,17 +62,24 @@ def with_types(raw: DataFrame) -> DataFrame:
     return typed.withColumns({field: zero_to_null(F.col(field)) for field in ASSESSED_VALUES})
 
 
+def is_sale() -> Column:
+    """Whether a typed row has a price above 0 and a date."""
+    return (F.col("valor_transacao") > 0) & F.isnotnull("data_transacao")
+
+
 def valid_sales(raw: DataFrame) -> DataFrame:
-    """The typed rows with a price above 0 and a date, with key, month and price per m²."""
-    price, date = F.col("valor_transacao"), F.col("data_transacao")
+    """The typed rows that are sales, with their key, month and price per m²."""
+    typed = with_types(raw)
+    others = typed.drop("valor_transacao", "data_transacao").columns
     return (
-        with_types(raw)
-        .where((price > 0) & date.isNotNull())
+        # Exploding a single element keeps Spark from parsing both again inside the filter.
+        typed.selectExpr(*others, "inline(array(struct(valor_transacao, data_transacao)))")
+        .where(is_sale())
         .withColumns(
             {
                 "transaction_id": surrogate_key(*NATURAL_KEY),
-                "month_year": month_key(date),
-                "price_per_m2": safe_ratio(price, F.col("area_construida_m2")),
+                "month_year": month_key(F.col("data_transacao")),
+                "price_per_m2": safe_ratio(F.col("valor_transacao"), F.col("area_construida_m2")),
             }
         )
     )
@@ -91,28 +98,32 @@ def named_stretches(postal: DataFrame) -> DataFrame:
     return postal.where(trim_spaces(F.col("bairro")) != "")
 
 
-def postal_names(postal: DataFrame) -> DataFrame:
-    """One ``bairro_from_cep`` per ``cep_key``: the least name, so that row order plays no part."""
-    by_code = named_stretches(postal).groupBy(F.col("cep").alias("cep_key"))
-    return by_code.agg(F.min("bairro").alias("bairro_from_cep"))
+def postal_names(postal: DataFrame, complete: bool = False) -> DataFrame:
+    """Per ``cep_key``: one ``bairro_from_cep``, and its standard form ``listed_place``.
 
+    Of several names the least is taken, so that row order plays no part.
+    """
+    return (
+        named_stretches(postal)
+        .groupBy(F.col("cep").alias("cep_key"))
+        .agg(F.min("bairro").alias("bairro_from_cep"))
+        .withColumn("listed_place", normalize_place(F.col("bairro_from_cep"), complete))
+    )
 
-def with_postal_name(rows: DataFrame, postal: DataFrame) -> DataFrame:
-    """Add ``cep_key`` and ``bairro_from_cep``. The typed name becomes ``bairro_raw``."""
+
+def with_postal_name(rows: DataFrame, postal: DataFrame, complete: bool = False) -> DataFrame:
+    """Add the columns of :func:`postal_names`. The typed name becomes ``bairro_raw``."""
     keyed = rows.withColumn("cep_key", postal_key(F.col("cep")))
-    named = lookup(keyed, postal_names(postal), ["cep_key"])
+    named = lookup(keyed, postal_names(postal, complete), ["cep_key"])
     return named.withColumnRenamed("bairro", "bairro_raw")
 
 
-def source_name() -> Column:
-    """The name that a row is grouped by: the typed one or, failing that, the directory's."""
-    return F.coalesce("bairro_raw", "bairro_from_cep")
-
-
 def with_neighborhood(rows: DataFrame, postal: DataFrame, complete: bool = False) -> DataFrame:
-    """:func:`with_postal_name`, plus the standard name ``bairro_normalized``."""
-    named = with_postal_name(rows, postal)
-    return named.withColumn("bairro_normalized", normalize_place(source_name(), complete))
+    """Add ``bairro_normalized``: the typed name or else the directory's, in standard form."""
+    typed = F.col("bairro_raw")
+    standard = F.when(typed.isNotNull(), normalize_place(typed, complete))
+    place = F.coalesce(standard, "listed_place", F.lit(UNKNOWN_PLACE))
+    return with_postal_name(rows, postal, complete).withColumn("bairro_normalized", place)
 
 
 def with_code(rows: DataFrame, code_list: DataFrame, columns: CodeColumns) -> DataFrame:

@@ -177,7 +177,9 @@ def _with_evidence(votes: DataFrame, names: DataFrame) -> DataFrame:
         "core_overlap": F.size(F.array_intersect(core, _letter_pairs(text))) / F.size(core),
         "edit_similarity": 1 - F.levenshtein(text, matched_text) / longer,
     }
-    return lookup(lookup(votes, names, [PLACE]), matched, ["matched_name"]).withColumns(likeness)
+    # A directory name under which nothing was sold splits no place, so votes for it are dropped.
+    pairs = lookup(lookup(votes, names, [PLACE]), matched, ["matched_name"], "inner")
+    return pairs.withColumns(likeness)
 
 
 def _letter_pairs(text: Column) -> Column:

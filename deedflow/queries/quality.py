@@ -91,6 +91,11 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique.select("transaction_id", *common, "copy_count", *chosen)
 
 
+def repeat_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated transaction keys move each month's count, total and median price."""
+    return repeats.repeat_impact(sales(spark, data_dir))
+
+
 def reissued_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales declared in more than one sheet, which the reports count more than once."""
     return repeats.reissued_sales(sales(spark, data_dir))

@@ -72,6 +72,12 @@ def restate_neighborhood_ranking(spark: SparkSession, data_dir: str) -> DataFram
     return reconcile.ranking_changes(*_before_and_after(spark, data_dir, "ranking"))
 
 
+def reconcile_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sheets of the silver table go stale once the delivered sheets are loaded."""
+    replaced = bronze.raw_after(inputs.raw(spark, data_dir), inputs.delivery(spark, data_dir))
+    return reconcile.compare_silver(replaced, inputs.sales(spark, data_dir))
+
+
 def reconcile_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which groups of the gold tables go stale once the delivered sheets are loaded."""
     source = Warehouse(spark, data_dir)

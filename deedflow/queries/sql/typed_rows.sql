@@ -1,10 +1,10 @@
 -- Every raw row, with its typed values beside the text they were read from.
 WITH shaped AS (
     SELECT *,
-        regexp_extract(
+        try(regexp_extract(
             COLUMNS('^((?:valor|area|proporcao|base|testada|fracao|acc)_.*)'),
             '^[\s\v]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\s\v]*$', 1
-        ) AS 'n_\1',
+        )::DECIMAL(38, 18)) AS 'n_\1',
         regexp_extract(
             data_transacao,
             '^[\s\v]*(\d{4}(-\d\d?-|/\d\d?/)\d\d?)([ T]\d\d:\d\d:\d\d(\.\d+)?)?[\s\v]*$', 1

@@ -6,7 +6,7 @@ import re
 import sys
 import unicodedata
 from datetime import UTC, date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pyarrow as pa
 import pytest
@@ -46,6 +46,22 @@ def test_junk_is_no_number(check):
     )
 
 
+def test_random_texts_read_as_exact_decimals_do(check):
+    def expected(typed: str) -> Decimal | None:
+        try:
+            value = Decimal(typed).quantize(Decimal("0.000001"), ROUND_HALF_UP)
+        except InvalidOperation:
+            return None
+        return value if abs(value) < 10_000 else None
+
+    chance = random.Random(3)
+    texts = ["".join(chance.choices("00001559..eE-+ ", k=size)) for size in [*range(9)] * 3000]
+    check(
+        lambda value: parsing.parse_as(value, "decimal(10,6)"),
+        {typed: expected(typed) for typed in texts},
+    )
+
+
 def test_years_round_to_integers(check):
     cases = {"1998.0": 1998, "1998.5": 1999, "2e3": 2000, "x": None, "2147483648": None}
     check(parsing.parse_integer, cases)
@@ -140,7 +156,9 @@ def test_complete_names_ignore_case_accents_and_spacing(check):
     variants = ["JD SAÚDE JD CAÇA", " jard\u00a0Sau\u0301de \t jd\u2028caça\n", expected]
     check(
         lambda name: places.normalize_place(name, complete=True),
-        dict.fromkeys(variants, expected) | {None: "DESCONHECIDO", "\u0301": "DESCONHECIDO"},
+        dict.fromkeys(variants, expected)
+        | dict.fromkeys([None, "\u0301"], "DESCONHECIDO")
+        | {"\0á": "\0A", "\0é": "\0E"},
     )
 
 

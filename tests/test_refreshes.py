@@ -86,6 +86,8 @@ def test_a_blocked_update_is_caught_up_by_the_next_one(spark, built, correction)
     before = stored(built.gold["monthly"].read())
     assert restate.gated_update(built, correction, LOADED_AT).blocked
     assert_same(built.gold["monthly"].read(), before)
+    sheets = reconcile.compare_silver(built.raw.read(), built.silver.read()).collect()
+    assert {row[0][:3] for row in sheets if row.status == "stale"} == {"ABR", "MAI", "RET"}
 
     unrelated = delivery(spark, ["JUN-2026"], [sale("JUN-2026", "2026-06", 600)] * 100)
     assert not restate.gated_update(built, unrelated, LOADED_AT).blocked
@@ -166,7 +168,7 @@ def test_the_command_line_runs_a_month_from_files_to_reports(spark, warehouse, t
     land(landing, 3, "sound", {"JAN-2026": sheet(*range(1, 102)), "FEV-2026": [HEADERS, *february]})
     assert [run("inspect", books), run("update", books), run("gate"), run("test")] == [0] * 4
     steps = [("ingest", books), ("watch", books), ("load-postal", postal), ("load-codes", *codes)]
-    assert [run(*step) for step in [*steps, ("build",)]] == [0] * 5
+    assert [run(*step) for step in [*steps, ("build",), ("status",)]] == [0] * 6
 
     capsys.readouterr()
     assert [run("report", name) for name in REPORTS] == [0] * len(REPORTS)

@@ -19,7 +19,8 @@ def made_up_city(chance: random.Random) -> tuple[list[dict], list[tuple], dict[s
         return "".join(letters)
 
     cores = sorted({"".join(chance.choices(SYLLABLES, k=5)) for _ in range(40)})
-    rows, postal, truth = [], [], {}
+    rows, truth = [], {}
+    postal = [(f"{len(cores) + 1:06d}{street:02d}", None, None, "NO SALES") for street in range(6)]
     for number, core in enumerate(cores):
         place = f"{chance.choice(['JARDIM', 'RECANTO', 'MORRO'])} {core}"
         postal += [(f"{number + 1:06d}{street:02d}", None, None, place) for street in range(6)]
