@@ -64,7 +64,10 @@ def bind_workbooks(blocks: DataFrame) -> DataFrame:
 
     Rows have the raw layout and nothing else. The record of a sheet has the struct ``sheet``.
     """
-    sheet = F.when(F.isnull("rows"), F.struct(*blocks.drop("rows").columns)).alias("sheet")
+    # In a sheet that lacks its header row, the other "headers" could be private values.
+    known = F.array_intersect("headers", F.lit(list(FIELD_HEADERS.values()))).alias("headers")
+    listing = F.struct(*blocks.drop("headers", "rows").columns, known)
+    sheet = F.when(F.isnull("rows"), listing).alias("sheet")
     return (
         _with_positions(blocks.select(sheet, "*"))
         .select("*", F.inline_outer("rows"))

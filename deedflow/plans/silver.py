@@ -70,7 +70,7 @@ def is_sale() -> Column:
 def valid_sales(raw: DataFrame) -> DataFrame:
     """The typed rows that are sales, with their key, month and price per m²."""
     typed = with_types(raw)
-    others = typed.drop("valor_transacao", "data_transacao").columns
+    others = [f"`{name}`" for name in typed.drop("valor_transacao", "data_transacao").columns]
     return (
         # Exploding a single element keeps Spark from parsing both again inside the filter.
         typed.selectExpr(*others, "inline(array(struct(valor_transacao, data_transacao)))")

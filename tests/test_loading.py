@@ -62,9 +62,9 @@ def test_fields_bind_by_exact_header_and_the_rightmost_wins(warehouse, tmp_path)
 
 
 def test_no_private_value_is_staged_or_stored(spark, warehouse, tmp_path):
-    # Even under a mistyped header, a private value is only an unknown column.
+    # Under a mistyped header, or in a sheet without headers, a private value is not recognized.
     rows = [[*HEADERS, "Matrícula do Imóvel "], [*cells(declaration()), PRIVATE_MARK]]
-    land(tmp_path, 1, "a", {"JAN-2026": rows})
+    land(tmp_path, 1, "a", {"JAN-2026": rows, "FEV-2026": rows[1:]})
     with load.decoded_workbooks(spark, str(tmp_path)) as (delivery, _):
         load.replace_sheets(warehouse.raw, delivery)
         staged = delivery.rows.inputFiles()
