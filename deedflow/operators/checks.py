@@ -35,7 +35,7 @@ class Check(ABC):
     def measure(self, subject: DataFrame) -> Column:
         """The aggregate that gives the observed figure."""
 
-    def judge(self, observed: Column) -> Column:
+    def status_of(self, observed: Column) -> Column:
         """The status for a figure. By default the figure counts breaches."""
         return F.when(observed > 0, self.on_breach).otherwise(PASS)
 
@@ -94,7 +94,7 @@ class RowCount(Check):
     def measure(self, subject: DataFrame) -> Column:
         return F.count_if(F.expr(self.where))
 
-    def judge(self, observed: Column) -> Column:
+    def status_of(self, observed: Column) -> Column:
         return F.when(observed > self.above, PASS).otherwise(self.on_breach)
 
 
@@ -110,7 +110,7 @@ class Freshness(Check):
     def measure(self, subject: DataFrame) -> Column:
         return seconds_between(F.max(self.column), F.lit(self.as_of))
 
-    def judge(self, observed: Column) -> Column:
+    def status_of(self, observed: Column) -> Column:
         return (
             F.when(observed <= self.warn_after.total_seconds(), PASS)
             .when(observed <= self.breach_after.total_seconds(), WARN)
@@ -216,7 +216,7 @@ def _report(table_name: str, subject: DataFrame, checks: Sequence[Check]) -> Dat
             F.struct(
                 F.lit(check.name).alias("check_name"),
                 observed.alias("observed"),
-                check.judge(observed).alias("status"),
+                check.status_of(observed).alias("status"),
             )
         )
     measured = subject.agg(figures.alias("figures"))

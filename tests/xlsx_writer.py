@@ -33,10 +33,10 @@ def workbook(sheets: Mapping[str, Sequence[Sequence] | str], date1904: bool = Fa
     """
     strings: dict[str, int] = {}
 
-    def cell(value, reference: str) -> str:
+    def cell(value, address: str) -> str:
         if isinstance(value, str):
             value = Xml('t="s"', f"<v>{strings.setdefault(value, len(strings))}</v>")
-        return f'<c r="{reference}" {value.attributes}>{value.content}</c>'
+        return f'<c r="{address}" {value.attributes}>{value.content}</c>'
 
     def row(values: Sequence, row_no: int) -> str:
         cells = [cell(v, f"{_letters(i)}{row_no}") for i, v in enumerate(values) if v is not None]
