@@ -34,6 +34,12 @@ def count_matches(spark: SparkSession, glob: str) -> int:
     return len(file_system.globStatus(path) or ())
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """The location in full, with its file system, for readers other than Spark's."""
+    file_system, path = _open(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def new_folder(spark: SparkSession) -> str:
     """An unused location below the shared folder named by ``spark.checkpoint.dir``."""
     return f"{_shared_folder(spark).rstrip('/')}/deedflow-{uuid.uuid4().hex}"
