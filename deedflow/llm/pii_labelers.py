@@ -233,12 +233,13 @@ def vote(span: Span) -> tuple[int, int, int]:
 def describe(span: Span) -> list[str]:
     """What a classifier may learn from besides the votes: shape, length and surrounding words."""
     shape = span.value
-    for members, symbol in ((r"[^\W\dA-Z]+", "a"), ("[A-Z]+", "A"), (r"\d+", "9")):
+    for members, symbol in ((r"[^\W\dA-Z_]+", "a"), ("[A-Z]+", "A"), (r"\d+", "9")):
         shape = re.sub(members, symbol, shape)
     parts, before = _parts(span.value), _parts(span.before)
     return [
         f"shape {re.sub('[aA9]{4,}', 'x', shape)}",
         f"length {len(span.value).bit_length()}",
+        f"prefix {span.value[:3]}",
         f"first {parts[0]}",
         f"last {parts[-1]}",
         f"before {before[-1]}",
