@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.operators.joins import lookup
-from deedflow.sources.folders import stored
+from deedflow.sources.folders import scratch, stored
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -19,10 +19,11 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     an executor costs at most that pass.
     """
     downward = edges.select(F.greatest(left, right), F.least(left, right)).toDF("node", "root")
-    links = stored(downward.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(links):
-        links = stored(_merge_roots(_skip_to_lower_root(links)))
-    return links
+    with scratch(edges.sparkSession) as store:
+        links = store(downward.where(F.col("node") != F.col("root")).distinct())
+        while not _are_stars(links):
+            links = store(_merge_roots(_skip_to_lower_root(links)))
+        return stored(links)
 
 
 def _lowest_roots(links: DataFrame, key: str) -> DataFrame:

@@ -27,13 +27,13 @@ def delivery(spark: SparkSession, data_dir: str) -> bronze.Delivery:
 def sales(spark: SparkSession, data_dir: str, *looked_up: str) -> DataFrame:
     """The typed sales, with those of the looked-up columns that are named."""
     source = Warehouse(spark, data_dir)
-    return silver.sales_with(source.raw.read_spread(), source, looked_up)
+    return silver.sales_with(source.raw.read(), source, looked_up)
 
 
 def gold_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Build and store the named gold tables, or all of them."""
     source = Warehouse(spark, data_dir)
-    return gold_tables_of(source.raw.read_spread(), source, *names)
+    return gold_tables_of(source.raw.read(), source, *names)
 
 
 def gold_tables_of(rows: DataFrame, lookups: Warehouse, *names: str) -> dict[str, DataFrame]:
@@ -59,5 +59,5 @@ def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     """
     source, target = Warehouse(spark, data_dir), Warehouse.empty(spark)
     target.postal, target.uses, target.standards = source.postal, source.uses, source.standards
-    target.raw.replace(source.raw.read_spread())
+    target.raw.replace(source.raw.read())
     return target

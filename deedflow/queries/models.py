@@ -12,7 +12,7 @@ _ORIGIN = ("sql_cadastro", "source_sheet")
 
 def type_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts, areas, date and year of every raw row as typed values; junk becomes null."""
-    raw = Warehouse(spark, data_dir).raw.read_spread()
+    raw = Warehouse(spark, data_dir).raw.read()
     return silver.with_types(raw).select(*_ORIGIN, *TYPED_FIELDS)
 
 

@@ -81,7 +81,7 @@ def reconcile_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which groups of the gold tables go stale once the delivered sheets are loaded."""
     source = Warehouse(spark, data_dir)
-    replaced = bronze.raw_after(source.raw.read_spread(), inputs.delivery(spark, data_dir))
+    replaced = bronze.raw_after(source.raw.read(), inputs.delivery(spark, data_dir))
     current, fresh = concurrently(
         spark,
         lambda: inputs.gold_tables(spark, data_dir),

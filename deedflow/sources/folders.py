@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +24,10 @@ def require(spark: SparkSession, location: str) -> None:
         raise FileNotFoundError(f"No such file or folder: {location}")
 
 
-def file_size(spark: SparkSession, location: str) -> int | None:
-    """The size in bytes if the location is a single file, else None."""
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a single file."""
     file_system, path = _open(spark, location)
-    return file_system.getFileStatus(path).getLen() if file_system.isFile(path) else None
+    return file_system.isFile(path)
 
 
 def count_matches(spark: SparkSession, glob: str) -> int:
@@ -83,8 +85,12 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="deedflow-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process()
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return Path(tempfile.mkdtemp(prefix="deedflow-")).as_uri()
 
 
 def _open(spark: SparkSession, location: str):

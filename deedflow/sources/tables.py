@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from deedflow.schemas import Layout, ddl
 from deedflow.sources import folders
 
-# Spark gives a whole row group to one task. A lone file of these sizes has too few row groups to
-# occupy a cluster, yet enough rows to be worth dealing out, and costs little to shuffle.
-_SPREAD_FILE_BYTES = range(2**20, 2**28)
-_ROWS_PER_SPREAD_BLOCK = 4096
-
 
 @dataclasses.dataclass(frozen=True)
 class Table:
@@ -31,7 +26,7 @@ class Table:
 
     def is_single_file(self) -> bool:
         """Whether the table is one file, as other tools export them, and not a folder."""
-        return folders.file_size(self.spark, self.path) is not None
+        return folders.is_file(self.spark, self.path)
 
     def is_complete(self) -> bool:
         """Whether the last :meth:`replace` ran to its end."""
@@ -50,17 +45,6 @@ class Table:
         """:meth:`read`, without opening the files of any other partition."""
         return self.read().where(F.col(self.partition_by).isin(values))
 
-    def read_spread(self) -> DataFrame:
-        """:meth:`read`, for work that costs much more per row than reading does."""
-        return self.spread(self._scan()) if self.is_single_file() else self.read()
-
-    def spread(self, scan: DataFrame) -> DataFrame:
-        """Deal a scan of this table out to all cores if the table is one middle-sized file."""
-        if (folders.file_size(self.spark, self.path) or 0) in _SPREAD_FILE_BYTES:
-            block = (F.col("_metadata.row_index") / _ROWS_PER_SPREAD_BLOCK).cast("int")
-            scan = scan.repartitionById(self.spark.sparkContext.defaultParallelism, block)
-        return scan.select(*self.layout)
-
     def read_as_stored(self) -> DataFrame:
         """Every column that any file holds, declared or not, for checks on the schema."""
         try:

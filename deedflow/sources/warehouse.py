@@ -58,7 +58,7 @@ class Warehouse:
     def bronze(self) -> Bronze:
         """The stored inputs of the models."""
         lookups = self.postal.read(), self.uses.read(), self.standards.read()
-        return Bronze(self.raw.read_spread(), *lookups)
+        return Bronze(self.raw.read(), *lookups)
 
     def models(self) -> dict[str, DataFrame]:
         """The stored models, under the names that reports give them."""

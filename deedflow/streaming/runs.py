@@ -70,7 +70,7 @@ class Ledger:
 
 def arriving_rows(table: Table, files_per_batch: int | None = None) -> DataFrame:
     """A table's rows as a stream, as its Parquet files appear."""
-    return table.spread(_scan(table, files_per_batch))
+    return _scan(table, files_per_batch).select(*table.layout)
 
 
 def arriving_workbooks(

@@ -33,9 +33,11 @@ def session(spark):
     return session
 
 
-def test_silver_neither_shuffles_sales_nor_leaves_the_jvm(session, given_dir, plan_of):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_silver_neither_shuffles_sales_nor_leaves_the_jvm(session, given_dir, plan_of, size):
     session.conf.set("spark.sql.adaptive.enabled", False)
-    sales = silver.silver_transactions(Warehouse(session, given_dir).bronze(), inputs.AS_OF)
+    bronze = Warehouse(session, str(Path(given_dir).with_name(size))).bronze()
+    sales = silver.silver_transactions(bronze, inputs.AS_OF)
     plan = plan_of(sales)
     assert re.findall(r" Exchange \w+\((\w+)", plan) == ["cep"]
     assert "Python" not in plan
