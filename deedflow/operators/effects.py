@@ -1,10 +1,11 @@
 """Least squares of a value on one effect per group plus one effect per period.
 
 There may be any number of groups, so their effects are eliminated on the cluster and never held
-anywhere. What remains is one equation per period, which conjugate gradients solve.
+anywhere. What remains is a sparse system with one equation per period and one weight per pair of
+periods that share a group. The cluster sums those weights once, and conjugate gradients solve it.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.sources.folders import scratch
+from deedflow.sources.folders import Store, scratch
 
 # The solver stops once no effect is estimated to be off by more than this.
 _TOLERANCE = 1e-12
 
-# Up to this many periods, one pass over the groups gives the whole matrix of the equations.
-# Beyond it the matrix is never formed, and each step of the solver is a pass of its own.
-MAX_MATRIX_PERIODS = 1000
-_GROUPS_PER_CHUNK = 2000
+# What the solver may hold: enough for five centuries of months that all share a group.
+MAX_PERIOD_PAIRS = 20_000_000
 
 Vector = np.ndarray
 
@@ -36,18 +35,18 @@ def period_effects(rows: DataFrame, groups: Sequence[str], period: str, value: C
         panels = store(_panels(rows, groups, period, value))
         totals = _period_totals(panels).toArrow().sort_by("period")
         periods = totals["period"].combine_chunks()
-        counts = totals["row_count"].to_numpy()
-        base = int(counts.argmax()) if len(counts) else 0
-        spread = _spreader(panels.where(F.size("cells") > 1).select("cells"), periods)
-
-        connected = _reachable(spread, np.arange(len(periods)) == base)
-        shared_rows = totals["shared_rows"].to_numpy()
-        effects = _conjugate_gradients(
-            lambda vector: shared_rows * vector - spread(vector),
-            target=np.where(connected, totals["surplus"].to_numpy(), 0.0),
-            diagonal=totals["leverage"].to_numpy(),
-            free=connected & (np.arange(len(periods)) != base),
-        )
+        pull = _pull_between_periods(panels, periods, store)
+
+    base = int(totals["row_count"].to_numpy().argmax()) if len(periods) else 0
+    is_base = np.arange(len(periods)) == base
+    connected = _reachable(pull, is_base)
+    total_weights = pull(np.ones(len(periods)))
+    effects = _conjugate_gradients(
+        lambda vector: total_weights * vector - pull(vector),
+        target=np.where(connected, totals["surplus"].to_numpy(), 0.0),
+        diagonal=total_weights,
+        free=connected & ~is_base,
+    )
     result = {
         period: periods,
         "base": periods.take(np.full(len(periods), base)),
@@ -64,7 +63,7 @@ def _panels(rows: DataFrame, groups: Sequence[str], period: str, value: Column)
         .agg(F.count("*").alias("count"), F.sum(value).alias("sum"))
         .groupBy(*groups)
         .agg(
-            F.collect_list(F.struct("period", "count", "sum")).alias("cells"),
+            F.sort_array(F.collect_list(F.struct("period", "count", "sum"))).alias("cells"),
             F.sum("count").alias("size"),
             (F.sum("sum") / F.sum("count")).alias("mean"),
         )
@@ -73,72 +72,42 @@ def _panels(rows: DataFrame, groups: Sequence[str], period: str, value: Column)
 
 
 def _period_totals(panels: DataFrame) -> DataFrame:
-    """The right-hand side and the diagonal of the equations, which one-period groups leave out."""
+    """Per period: its rows, and by how much they exceed the means of their groups in all."""
     count = F.col("count")
-
-    def over_shared(term: Column) -> Column:
-        return F.sum(F.when(count < F.col("size"), term).otherwise(0))
-
+    surplus = F.when(count < F.col("size"), F.col("sum") - count * F.col("mean")).otherwise(0)
     return (
         panels.select("size", "mean", F.inline("cells"))
         .groupBy("period")
-        .agg(
-            F.sum(count).alias("row_count"),
-            over_shared(count).alias("shared_rows"),
-            over_shared(F.col("sum") - count * F.col("mean")).alias("surplus"),
-            over_shared(count * (1 - count / F.col("size"))).alias("leverage"),
-        )
+        .agg(F.sum(count).alias("row_count"), F.sum(surplus).alias("surplus"))
     )
 
 
-def _spreader(panels: DataFrame, periods: pa.Array) -> Callable[[Vector], Vector]:
-    """A function that averages a vector over each group's rows and sums that per period."""
-    size = len(periods)
-
-    def matrix_part(group: Vector, period: Vector, count: Vector) -> Vector:
-        counts = np.zeros((group[-1] + 1, size))
-        counts[group, period] = count
-        return (counts.T @ (counts / counts.sum(axis=1, keepdims=True))).ravel()
-
-    def spread_on_the_cluster(vector: Vector) -> Vector:
-        def product_part(group: Vector, period: Vector, count: Vector) -> Vector:
-            means = np.bincount(group, count * vector[period]) / np.bincount(group, count)
-            return np.bincount(period, count * means[group], size)
-
-        return _sum_over_groups(panels, periods, product_part, size)
-
-    if size > MAX_MATRIX_PERIODS:
-        return spread_on_the_cluster
-    return _sum_over_groups(panels, periods, matrix_part, size * size).reshape(size, size).dot
+def _pull_between_periods(
+    panels: DataFrame, periods: pa.Array, store: Store
+) -> Callable[[Vector], Vector]:
+    """A function that gives each period the weighted sum of a vector over the other periods."""
+    later_cells = F.slice("cells", F.col("place") + 2, F.size("cells"))
+    weight = F.col("cell.count") / F.col("size") * F.col("later.count")
+    pairs = store(
+        panels.select("size", "cells", F.posexplode("cells").alias("place", "cell"))
+        .select("size", "cell", F.explode(later_cells).alias("later"))
+        .groupBy(F.col("cell.period").alias("first"), F.col("later.period").alias("second"))
+        .agg(F.sum(weight).alias("weight"))
+    )
+    if pairs.count() > MAX_PERIOD_PAIRS:
+        raise ValueError(f"{len(periods)} periods are too many to compare. Look for mistyped dates.")
+    table = pairs.toArrow()
+    first, second = (pc.index_in(table[end], periods).to_numpy() for end in ("first", "second"))
+    weights, size = table["weight"].to_numpy(), len(periods)
+    return lambda vector: (
+        np.bincount(first, weights * vector[second], size)
+        + np.bincount(second, weights * vector[first], size)
+    )
 
 
-def _sum_over_groups(
-    panels: DataFrame, periods: pa.Array, part: Callable[..., Vector], length: int
-) -> Vector:
-    """Add up ``part`` over chunks of groups. It gets each cell's group, period index and count."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(length)
-        for batch in batches:
-            for start in range(0, len(batch), _GROUPS_PER_CHUNK):
-                chunk = batch["cells"].slice(start, _GROUPS_PER_CHUNK)
-                cells = chunk.flatten()
-                sums += part(
-                    np.repeat(np.arange(len(chunk)), chunk.value_lengths()),
-                    pc.index_in(cells.field("period"), periods).to_numpy(),
-                    cells.field("count").to_numpy(),
-                )
-        filled = np.flatnonzero(sums)
-        yield pa.record_batch({"index": filled, "sum": sums[filled]})
-
-    partials = panels.mapInArrow(partial_sums, "index bigint, sum double")
-    totals = partials.groupBy("index").agg(F.sum("sum").alias("sum")).toArrow()
-    return np.bincount(totals["index"].to_numpy(), totals["sum"].to_numpy(), length)
-
-
-def _reachable(spread: Callable[[Vector], Vector], reached: Vector) -> Vector:
+def _reachable(pull: Callable[[Vector], Vector], reached: Vector) -> Vector:
     while not reached.all():
-        wider = reached | (spread(reached.astype(float)) > 0)
+        wider = reached | (pull(reached.astype(float)) > 0)
         if (wider == reached).all():
             break
         reached = wider

@@ -151,10 +151,7 @@ def test_one_edit_pairs_match_all_pairs(spark):
     assert sorted((row.a.w, row.b.w) for row in found) == expected
 
 
-@pytest.mark.parametrize("max_matrix_periods", [0, 100])
-def test_period_effects_match_dense_least_squares(spark, monkeypatch, max_matrix_periods):
-    monkeypatch.setattr("deedflow.operators.effects.MAX_MATRIX_PERIODS", max_matrix_periods)
-    monkeypatch.setattr("deedflow.operators.effects._GROUPS_PER_CHUNK", 5)
+def test_period_effects_match_dense_least_squares(spark):
     chance = random.Random(5)
     cells = [(chance.randrange(12), chance.randrange(5)) for _ in range(150)] + [(0, 2)] * 60
     cells += [(20 + step, 4 + step + later) for step in range(4) for later in (0, 1)]
@@ -174,6 +171,28 @@ def test_period_effects_match_dense_least_squares(spark, monkeypatch, max_matrix
     assert {row.base for row in found.values()} == {2}
 
 
+def test_period_effects_of_many_periods_take_no_more_jobs_than_of_few(spark):
+    def fitted(size: int) -> tuple[list[tuple], list[float], int]:
+        chance = random.Random(size)
+        cells = [(p // 4 + later, p) for p in range(size) for later in (0, 1)] + [(0, 0)]
+        rows = [(group, period, chance.gauss(0, 1)) for group, period in cells]
+        frame = spark.createDataFrame(rows, "g int, p int, y double")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"effects-{size}")
+        effects = period_effects(frame, ["g"], "p", F.col("y"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"effects-{size}")
+        return rows, [row.effect for row in sorted(effects.collect())], len(jobs)
+
+    rows, found, jobs = fitted(1100)
+    design = np.zeros((len(rows), 1100 + 276))
+    for index, (group, period, _) in enumerate(rows):
+        design[index, [period, 1100 + group]] = 1
+    design, values = design[:, 1:], [row[2] for row in rows]
+    fit = np.linalg.solve(design.T @ design, design.T @ values)
+    assert found == pytest.approx([0, *fit[:1099]], abs=1e-7)
+    assert 0 < jobs <= fitted(8)[2] + 1
+
+
 def test_period_effects_without_comparisons(spark):
     frame = spark.createDataFrame([(1, "b", 2.0), (2, "a", 3.0)], "g int, p string, y double")
     found = period_effects(frame, ["g"], "p", F.col("y")).collect()
