@@ -3,7 +3,8 @@
 Spark's ``median`` gathers all values of a group in the memory of one task. Here rows are first
 reduced to a count per distinct value, and the values are cut into narrow ordered buckets. The
 bucket sizes alone tell at which rank each bucket starts, so no task sees more of a group than
-its list of buckets, or the distinct values of the buckets around its middle.
+its list of buckets, or the distinct values of the buckets around its middle. Those are few for
+amounts in cents. For unrounded numbers, the middle buckets are cut again in the same way.
 
 Value counts add up across batches, so they also serve as the state of streaming medians.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from deedflow.operators.joins import lookup
+from deedflow.sources.folders import stored
 
 MEASURE = "measure"
 FREQUENCY = "frequency"
@@ -23,6 +25,11 @@ FREQUENCY = "frequency"
 # price of one million holds at most 100,000 different amounts of cents.
 _BUCKETS_PER_LOG_UNIT = 1000
 
+# Each further cut splits a bucket into this many. After three of them, a bucket is about as narrow
+# as the precision of a double.
+_PARTS_PER_CUT = 2**16
+CUTS_FOR_DOUBLES = 3
+
 
 def count_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """How often each non-null value of each measure occurs per group.
@@ -45,19 +52,50 @@ def count_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str])
     )
 
 
+def merge_counts(counts: DataFrame) -> DataFrame:
+    """A union of several results of :func:`count_values`, with one row per value again."""
+    return counts.groupBy(*counts.drop(FREQUENCY).columns).agg(F.sum(FREQUENCY).alias(FREQUENCY))
+
+
 def summarize_counts(
     counts: DataFrame,
     keys: Sequence[str],
     measures: Sequence[str],
     sums: Mapping[str, Column] | None = None,
+    further_cuts: int = 0,
 ) -> DataFrame:
     """Per group of :func:`count_values`: ``<measure>_count`` and the exact ``<measure>_median``.
 
     Two middle values are averaged, and a decimal median is then cut to its measure's scale.
     ``sums`` names further columns, each the group's total of an expression over one measure.
-    ``counts`` may be a union of the counts of several batches.
+    ``counts`` may be a union of the counts of several batches. Measures that are not rounded to
+    cents need :data:`CUTS_FOR_DOUBLES` as ``further_cuts``.
     """
     sums = sums or {}
+    in_bucket = Window.partitionBy(*keys, MEASURE, "_bucket").orderBy(*measures)
+    middle_values = (
+        around_the_middle(counts, keys, measures, sums, further_cuts)
+        .repartition(*keys)
+        .withColumn("_start", F.col("_start") + _sum_before(FREQUENCY, in_bucket))
+        .where(_holds_middle(FREQUENCY))
+    )
+
+    results = [F.max(name).alias(name) for name in sums]
+    for index, name in enumerate(measures):
+        count = F.max(F.when(F.col(MEASURE) == index, F.col("_total")).otherwise(0))
+        median = _midpoint(F.min(name), F.max(name), counts.schema[name].dataType)
+        results += [count.alias(f"{name}_count"), median.alias(f"{name}_median")]
+    return middle_values.groupBy(*keys).agg(*results)
+
+
+def around_the_middle(
+    counts: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    sums: Mapping[str, Column],
+    further_cuts: int,
+) -> DataFrame:
+    """The value counts in the buckets that hold a middle rank, which are all that is sorted."""
     series = [*keys, MEASURE]
     value = F.coalesce(*[F.col(name).cast("double") for name in measures])
     values = counts.withColumn("_bucket", _bucket(value))
@@ -79,20 +117,19 @@ def summarize_counts(
         .where(_holds_middle("_size"))
     )
 
-    in_bucket = Window.partitionBy(*series, "_bucket").orderBy(*measures)
-    middle_values = (
-        lookup(values, middle_buckets, [*series, "_bucket"], "inner")
-        .repartition(*keys)
-        .withColumn("_start", F.col("_start") + _sum_before(FREQUENCY, in_bucket))
-        .where(_holds_middle(FREQUENCY))
-    )
-
-    results = [F.max(name).alias(name) for name in sums]
-    for index, name in enumerate(measures):
-        count = F.max(F.when(F.col(MEASURE) == index, F.col("_total")).otherwise(0))
-        median = _midpoint(F.min(name), F.max(name), counts.schema[name].dataType)
-        results += [count.alias(f"{name}_count"), median.alias(f"{name}_median")]
-    return middle_values.groupBy(*keys).agg(*results)
+    values = lookup(values, middle_buckets, [*series, "_bucket"], "inner")
+    for cut in range(1, further_cuts + 1):
+        finer = F.rint(_position(value) * _PARTS_PER_CUT**cut)
+        values = stored(values.withColumn("_bucket", finer))
+        middle_buckets = (
+            values.groupBy(*series, "_bucket", "_total")
+            .agg(F.sum(FREQUENCY).alias("_size"), F.min("_start").alias("_start"))
+            .withColumn("_start", F.min("_start").over(by_bucket) + _sum_before("_size", by_bucket))
+            .where(_holds_middle("_size"))
+        )
+        ranks = ("_start", "_size", "_total")
+        values = lookup(values.drop(*ranks), middle_buckets, [*series, "_bucket"], "inner")
+    return values
 
 
 def summarize(
@@ -100,9 +137,10 @@ def summarize(
     keys: Sequence[str],
     measures: Sequence[str],
     sums: Mapping[str, Column] | None = None,
+    further_cuts: int = 0,
 ) -> DataFrame:
     """:func:`summarize_counts` of plain rows. A group with only nulls has no result."""
-    return summarize_counts(count_values(rows, keys, measures), keys, measures, sums)
+    return summarize_counts(count_values(rows, keys, measures), keys, measures, sums, further_cuts)
 
 
 def running_totals(
@@ -134,7 +172,11 @@ def running_totals(
 
 def _bucket(value: Column) -> Column:
     """A whole number that never falls as the value rises."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)
+    return F.floor(_position(value))
+
+
+def _position(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT
 
 
 def _sum_before(weight: str, ordered: WindowSpec) -> Column:

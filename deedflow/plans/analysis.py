@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.dates import month_number, year_of
 from deedflow.functions.display import UNKNOWN_GROUP
 from deedflow.functions.numbers import percent_change, ratio
-from deedflow.operators.distributions import summarize
+from deedflow.operators.distributions import CUTS_FOR_DOUBLES, summarize
 from deedflow.operators.effects import period_effects
 from deedflow.operators.joins import lookup
 from deedflow.operators.ordering import number_rows
@@ -126,7 +126,7 @@ def declared_versus_assessed(sales: DataFrame) -> DataFrame:
         F.when(price < assessed, 1).otherwise(0).alias("below"),
     )
     sums = {"below_assessed_count": F.col("below")}
-    return summarize(compared, [PLACE], ["ratio", "below"], sums).select(
+    return summarize(compared, [PLACE], ["ratio", "below"], sums, CUTS_FOR_DOUBLES).select(
         PLACE,
         F.col("below_count").alias("sale_count"),
         F.col("ratio_count").alias("assessed_count"),
