@@ -53,7 +53,6 @@ _RANKING_REQUEST = f"""
     WHERE (:first_month IS NULL OR {MONTH} >= :first_month)
       AND (:last_month IS NULL OR {MONTH} <= :last_month)
       AND {SALES} >= :min_sales
-      AND (size(:places) = 0 OR array_contains(:places, {PLACE}))
 """
 
 
@@ -182,9 +181,11 @@ def query_ranking_view(spark: SparkSession, view: str, selection: Selection) ->
         "first_month": selection.start,
         "last_month": selection.end,
         "min_sales": selection.min_sales,
-        "places": list(selection.places),
     }
-    return spark.sql(_RANKING_REQUEST, args=parameters)
+    # One marker per name, because Spark pushes IN down to the scan but not a search in an array.
+    places = {f"place_{number}": name for number, name in enumerate(selection.places)}
+    among = f"AND {PLACE} IN ({', '.join(f':{marker}' for marker in places)})" if places else ""
+    return spark.sql(_RANKING_REQUEST + among, args=parameters | places)
 
 
 def segment_trend(segments: DataFrame, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
