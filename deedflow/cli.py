@@ -1,14 +1,13 @@
 """Loads property-sale declarations into a warehouse, builds its models and reports on them.
 
-The exit status is 1 if a check fails or if ingest or update rejects a file, and 2 if an argument
-is wrong or an input is missing. Warnings give 0.
+The exit status is 1 if a check fails or if refresh, ingest or update rejects a file, and 2 if an
+argument is wrong or an input is missing. Warnings give 0.
 """
 
 import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 
 from deedflow.jobs import build, load, restate
 from deedflow.operators.checks import FAIL, Verdict
-from deedflow.plans import audits, gold, reconcile, reports
+from deedflow.plans import audits, gold, reconcile, reports, suites
+from deedflow.queries.inputs import parse_moment, run_time
 from deedflow.session import build_session
 from deedflow.sources.folders import stored
 from deedflow.sources.tables import register_view
@@ -69,7 +69,8 @@ def _refresh(warehouse: Warehouse, options: Options) -> bool:
 
 def _inspect(warehouse: Warehouse, options: Options) -> bool:
     """Before loading, show the sheets whose columns differ from the first of their delivery."""
-    blocks = scan_workbooks(read_workbook_files(warehouse.spark, options.workbooks))
+    files = read_workbook_files(warehouse.spark, options.workbooks)
+    blocks = scan_workbooks(files, with_rows=False)
     drifted = audits.workbook_header_drift(blocks).where(F.col("status") == FAIL)
     _emit(drifted, options)
     return not drifted.isEmpty()
@@ -77,21 +78,24 @@ def _inspect(warehouse: Warehouse, options: Options) -> bool:
 
 def _ingest(warehouse: Warehouse, options: Options) -> bool:
     """Replace the raw table's sheets by those of delivered workbooks."""
-    return load.ingest_workbooks(options.workbooks, warehouse.raw).rejected_files > 0
+    ingestion = load.ingest_workbooks(options.workbooks, warehouse.raw, warehouse.rejected_files)
+    return ingestion.rejected_files > 0
 
 
 def _update(warehouse: Warehouse, options: Options) -> bool:
-    """Load workbooks, gate the raw table and restate the sheets and months that they touch."""
-    with load.decoded_workbooks(warehouse.spark, options.workbooks) as (delivery, rejected_files):
-        gate = restate.gated_update(warehouse, delivery, options.as_of)
-    return _show(gate) or rejected_files > 0
+    """Load any given workbooks, gate the raw table, catch the models up and test them."""
+    if not options.workbooks:
+        return _show(restate.gated_catch_up(warehouse, options.as_of))
+    files = read_workbook_files(warehouse.spark, options.workbooks)
+    return _show(restate.monthly_update(warehouse, files, options.as_of))
 
 
 def _watch(warehouse: Warehouse, options: Options) -> None:
     """Load the workbooks that have landed since the last watch."""
-    files = arriving_workbooks(warehouse.spark, options.workbooks)
+    files = arriving_workbooks(warehouse.spark, options.workbooks, options.files_per_batch)
     run = Run(f"{warehouse.root}/watch_state", options.every)
-    ingest_arriving_workbooks(files, warehouse.raw, run).awaitTermination()
+    query = ingest_arriving_workbooks(files, warehouse.raw, run, warehouse.rejected_files)
+    query.awaitTermination()
 
 
 def _load_postal(warehouse: Warehouse, options: Options) -> None:
@@ -112,7 +116,7 @@ def _gate(warehouse: Warehouse, options: Options) -> bool:
 
 def _build(warehouse: Warehouse, options: Options) -> None:
     """Rebuild the silver and gold tables from what is loaded."""
-    build.rebuild_models(warehouse.bronze(), warehouse, options.as_of)
+    build.rebuild(warehouse, options.as_of)
     build.describe_models(warehouse.models()).show()
 
 
@@ -121,9 +125,18 @@ def _test(warehouse: Warehouse, options: Options) -> bool:
     return _show(build.check_models(warehouse.models(), warehouse.bronze()))
 
 
+def _findings(warehouse: Warehouse, options: Options) -> None:
+    """Show or export the rows behind the raw checks and model tests that warn or fail."""
+    code_lists = {"use_codes": warehouse.uses, "standard_codes": warehouse.standards}
+    tables = {"raw": warehouse.raw, **warehouse.model_tables(), **code_lists}
+    held = {name: table.read() for name, table in tables.items() if table.exists()}
+    rows = suites.failed_check_rows(held, options.as_of)
+    _emit(rows.where(F.col("check_name").isin(options.check)) if options.check else rows, options)
+
+
 def _status(warehouse: Warehouse, options: Options) -> bool:
     """Show each sheet's rows and sales, and whether silver was built from them."""
-    sheets = stored(reconcile.compare_silver(warehouse.raw.read(), warehouse.silver.read()))
+    sheets = stored(reconcile.compare_silver(warehouse.bronze(), warehouse.silver.read()))
     _emit(sheets.orderBy("source_sheet"), options)
     return not sheets.where(F.col("status") == "stale").isEmpty()
 
@@ -159,16 +172,11 @@ def _emit(rows: DataFrame, options: Options) -> None:
         rows.show(options.rows, truncate=False)
 
 
-def _moment(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deedflow", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="folder that holds the tables")
     parser.add_argument(
-        "--as-of", type=_moment, default=datetime.now(UTC), help="ISO time of the run; else now"
+        "--as-of", type=parse_moment, default=run_time(), help="ISO time of the run; else now"
     )
     commands = parser.add_subparsers(required=True)
     locations = {
@@ -187,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("refresh", _refresh, *locations)
     command("ingest", _ingest, "workbooks")
-    command("update", _update, "workbooks")
+    command("update", _update).add_argument("--workbooks", help=locations["workbooks"])
     command("load-postal", _load_postal, "postal")
     command("load-codes", _load_codes, "uses", "standards")
     command("gate", _gate)
@@ -196,6 +204,10 @@ def _parser() -> argparse.ArgumentParser:
 
     watch = command("watch", _watch, "workbooks")
     watch.add_argument("--every", help="keep watching at this interval, such as '1 hour'")
+    watch.add_argument("--files-per-batch", type=int, help="load at most so many files at a time")
+
+    findings = command("findings", _findings)
+    findings.add_argument("--check", action="append", default=[], help="may be repeated")
 
     report = command("report", _report)
     report.add_argument("name", choices=REPORTS)
@@ -212,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
 
     inspect = command("inspect", _inspect, "workbooks")
     status = command("status", _status)
-    for showing in (report, sql, inspect, status):
+    for showing in (report, sql, inspect, status, findings):
         showing.add_argument("--rows", type=int, default=100, help="rows to show on the screen")
         showing.add_argument("--csv", help="write all rows to this new folder instead")
     return parser

@@ -1,19 +1,21 @@
 """Gates the raw table, builds the models, tests them, and runs all of that after a load."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.jobs import load
-from deedflow.operators.checks import PASS, Verdict, run_checks
+from deedflow.operators.checks import FAIL, RowCount, Verdict, run_checks
 from deedflow.plans import gold, silver, suites
 from deedflow.session import concurrently
-from deedflow.sources.tables import Table, register_view
+from deedflow.sources.tables import Table, editions, register_view
 from deedflow.sources.warehouse import Bronze, Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,6 +35,30 @@ def check_raw(raw: Table, as_of: datetime) -> Verdict:
     return Verdict.of(run_checks({"raw": raw.read_as_stored()}, suites.raw_suite(as_of)))
 
 
+@contextmanager
+def building(warehouse: Warehouse) -> Iterator[dict[tuple[str, str], int]]:
+    """A block that makes the models match the inputs, whose editions it is given.
+
+    If it ends well, those are noted in ``built_from`` with the editions of the models. They are
+    taken before anything is read, so a load that lands meanwhile is found by the next update.
+    """
+    read = editions(warehouse.input_tables())
+    yield read
+    noted = read | editions(warehouse.model_tables())
+    record = {
+        "table_name": pa.array([name for name, _ in noted], pa.string()),
+        "part": pa.array([part for _, part in noted], pa.string()),
+        "edition": pa.array(noted.values(), pa.int64()),
+    }
+    warehouse.built_from.overwrite(warehouse.spark.createDataFrame(pa.table(record)).coalesce(1))
+
+
+def rebuild(warehouse: Warehouse, built_at: datetime) -> None:
+    """Rebuild the models of a warehouse from its own inputs, as the base of later updates."""
+    with building(warehouse):
+        rebuild_models(warehouse.bronze(), warehouse, built_at)
+
+
 def rebuild_models(bronze: Bronze, target: Warehouse, built_at: datetime) -> None:
     """Replace silver, then the gold tables, which read the few columns they need from it."""
     views = bronze._replace(
@@ -57,8 +83,13 @@ def rebuild_gold(
 
 def check_models(models: Mapping[str, DataFrame], bronze: Bronze) -> Verdict:
     """Whether the built models, and the code lists that they rest on, may be released."""
-    tables = {**models, "use_codes": bronze.uses, "standard_codes": bronze.standards}
-    return Verdict.of(run_checks(tables, suites.RELEASE_SUITE))
+    return Verdict.of(run_checks(checked_tables(models, bronze), suites.RELEASE_SUITE))
+
+
+def checked_tables(models: Mapping[str, DataFrame], bronze: Bronze) -> dict[str, DataFrame]:
+    """Models and their inputs, under the names that the suites give them."""
+    code_lists = {"use_codes": bronze.uses, "standard_codes": bronze.standards}
+    return {"raw": bronze.raw, **models, **code_lists}
 
 
 def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,7 +112,7 @@ def gated_build(warehouse: Warehouse, as_of: datetime) -> Verdict:
     """Rebuild the models unless the raw table fails its checks, and return those checks."""
     gate = check_raw(warehouse.raw, as_of)
     if not gate.blocked:
-        rebuild_models(warehouse.bronze(), warehouse, as_of)
+        rebuild(warehouse, as_of)
     return gate
 
 
@@ -90,11 +121,14 @@ def full_refresh(spark: SparkSession, inputs: Inputs, root: str, as_of: datetime
 
     A failed gate stops the run before any model is touched. Failed model tests leave the models
     in place for inspection. Either way the report is stored as the table ``run_report``.
+
+    A workbook that cannot be loaded does not stop the run, but fails it, and is listed in the
+    table ``rejected_files``.
     """
     warehouse = Warehouse(spark, root)
-    concurrently(
+    ingestion, _ = concurrently(
         spark,
-        lambda: load.ingest_workbooks(inputs.workbooks, warehouse.raw),
+        lambda: load.ingest_workbooks(inputs.workbooks, warehouse.raw, warehouse.rejected_files),
         lambda: load.load_postal_directory(inputs.postal_directory, warehouse.postal),
     )
     gate = check_raw(warehouse.raw, as_of)
@@ -104,19 +138,15 @@ def full_refresh(spark: SparkSession, inputs: Inputs, root: str, as_of: datetime
     else:
         load.load_code_list(inputs.use_codes, warehouse.uses)
         load.load_code_list(inputs.standard_codes, warehouse.standards)
-        bronze = warehouse.bronze()
-        rebuild_models(bronze, warehouse, as_of)
+        rebuild(warehouse, as_of)
         models = warehouse.models()
-        reports += [_rows_written(models), check_models(models, bronze).report]
+        reports.append(count_rows(models, "rows_written"))
+        reports.append(check_models(models, warehouse.bronze()).report)
     verdict = Verdict.of(reduce(DataFrame.unionByName, reports))
     warehouse.run_report.replace(verdict.report.coalesce(1))
-    return verdict
+    return Verdict(verdict.report, FAIL) if ingestion.rejected_files else verdict
 
 
-def _rows_written(models: Mapping[str, DataFrame]) -> DataFrame:
-    return describe_models(models).select(
-        "table_name",
-        F.lit("rows_written").alias("check_name"),
-        F.col("row_count").alias("observed"),
-        F.lit(PASS).alias("status"),
-    )
+def count_rows(tables: Mapping[str, DataFrame], check_name: str) -> DataFrame:
+    """The size of each table, as report lines that always pass."""
+    return run_checks(tables, dict.fromkeys(tables, [RowCount(check_name, above=-1)]))

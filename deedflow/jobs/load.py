@@ -5,17 +5,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.plans import audits, bronze
 from deedflow.plans.bronze import Delivery
+from deedflow.schemas import REJECTED_FILES
 from deedflow.sources import directories, workbooks
 from deedflow.sources.folders import scratch
 from deedflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_FILES_NAMED_IN_THE_LOG = 20
+
 
 class SheetLoad(NamedTuple):
     """What a load did to one sheet of the raw table."""
@@ -32,23 +35,26 @@ class Ingestion(NamedTuple):
     rejected_files: int
 
 
-def ingest_workbooks(location: str, raw: Table) -> Ingestion:
-    """Load the month sheets of the XLSX files at a location into the raw table."""
-    with decoded_workbooks(raw.spark, location) as (delivery, rejected_files):
-        return Ingestion(replace_sheets(raw, delivery), rejected_files)
+def ingest_workbooks(location: str, raw: Table, rejected: Table | None = None) -> Ingestion:
+    """Load the month sheets of the XLSX files at a location into the raw table.
+
+    A file that is unreadable or has no month sheet is reported, and does not stop the others.
+    """
+    files = workbooks.read_workbook_files(raw.spark, location)
+    with decoded_workbooks(files) as (delivery, unloadable):
+        counts = report_rejected_files(unloadable, rejected)
+        return Ingestion(replace_sheets(raw, delivery), sum(counts.values()))
 
 
 @contextmanager
-def decoded_workbooks(spark: SparkSession, location: str) -> Iterator[tuple[Delivery, int]]:
-    """The XLSX files at a location as a delivery, and the number of files that load nothing.
+def decoded_workbooks(files: DataFrame) -> Iterator[tuple[Delivery, DataFrame]]:
+    """XLSX files as a delivery, and the :func:`rejected_files` among them.
 
-    Files are decoded once, into a scratch table that holds only the raw fields. A file that is
-    unreadable or has no month sheet is logged as an error and does not stop the others.
+    Files are decoded once, into a scratch table that holds only the raw fields.
     """
-    files = workbooks.read_workbook_files(spark, location)
-    with scratch(spark) as store:
+    with scratch(files.sparkSession) as store:
         bound = store(bronze.bind_workbooks(workbooks.scan_workbooks(files)))
-        yield bronze.workbook_delivery(bound), report_rejected_files(bronze.workbook_sheets(bound))
+        yield bronze.workbook_delivery(bound), rejected_files(bronze.workbook_sheets(bound))
 
 
 def replace_sheets(raw: Table, delivery: Delivery) -> list[SheetLoad]:
@@ -63,11 +69,8 @@ def replace_sheets(raw: Table, delivery: Delivery) -> list[SheetLoad]:
     names = sheet_names(latest)
     rows = bronze.current_rows(delivery.rows, latest)
     deleted = _rows_per_sheet(raw.read_partitions(names))
-    inserted = _rows_per_sheet(rows)
-
-    raw.replace_partitions(rows)
-    for name in sorted(deleted.keys() - inserted.keys()):
-        raw.empty_partition(name)
+    raw.replace_exactly(names, rows)
+    inserted = _rows_per_sheet(raw.read_partitions(names))
 
     loads = [SheetLoad(name, deleted.get(name, 0), inserted.get(name, 0)) for name in names]
     for load in loads:
@@ -104,15 +107,23 @@ def sheet_names(rows: DataFrame) -> list[str]:
     return sorted(row.source_sheet for row in rows.select("source_sheet").distinct().collect())
 
 
-def report_rejected_files(sheets: DataFrame) -> int:
-    """Log an error for each file that loads nothing, and return their number."""
+def rejected_files(sheets: DataFrame) -> DataFrame:
+    """One row for each file that loads nothing."""
     rejected = sheets.where((F.col("file_status") != workbooks.LOADABLE) & (F.col("tab_no") <= 1))
-    reasons = rejected.select("file_name", F.coalesce("problem", F.lit("no month sheet")))
-    count = 0
-    for file in reasons.sort("file_name").toLocalIterator():
-        log.error("File %s was not loaded: %s", *file)
-        count += 1
-    return count
+    return rejected.select(*REJECTED_FILES).fillna("no month sheet", "problem")
+
+
+def report_rejected_files(rejected: DataFrame, table: Table | None = None) -> dict[str, int]:
+    """Count rejected files by status and name the first few in the log. ``table`` gets them all."""
+    if table:
+        table.overwrite(rejected)
+    counts = dict.fromkeys((workbooks.UNREADABLE, workbooks.NO_MONTH_SHEET), 0)
+    counts |= dict(rejected.groupBy("file_status").count().collect())
+    if any(counts.values()):
+        for file in rejected.sort("file_name").take(_FILES_NAMED_IN_THE_LOG):
+            log.error("File %s was not loaded: %s", file.file_name, file.problem)
+        log.info("%d files were rejected in all", sum(counts.values()))
+    return counts
 
 
 def report_missing_fields(sheets: DataFrame) -> None:

@@ -1,91 +1,128 @@
-"""Brings stored models up to date after a delivery, without rebuilding them."""
+"""Brings stored models up to date after any loads, without rebuilding them.
+
+Loads keep no account of what they change. An update compares the editions of all tables with
+those that the last build noted, and so finds every replaced sheet and lookup, whoever replaced it.
+"""
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.functions.display import UNKNOWN_GROUP
 from deedflow.jobs import build, load
-from deedflow.operators.checks import Verdict
+from deedflow.operators.checks import FAIL, PASS, Verdict
 from deedflow.operators.joins import keep_matching, upsert
-from deedflow.plans import bronze, gold, silver
+from deedflow.plans import gold, silver
 from deedflow.plans.bronze import Delivery
-from deedflow.plans.gold import MONTH, GoldModel
-from deedflow.schemas import STALE_PARTS
+from deedflow.plans.gold import MONTH, PLACE, PRICE, PRICE_PER_M2, USE, GoldModel
+from deedflow.schemas import CHECK_REPORT, ddl
 from deedflow.session import concurrently
-from deedflow.sources.folders import scratch
-from deedflow.sources.tables import Table
+from deedflow.sources.folders import Store, scratch
+from deedflow.sources.tables import Table, editions
 from deedflow.sources.warehouse import Warehouse
 
-
-def apply_delivery(warehouse: Warehouse, delivery: Delivery, built_at: datetime) -> None:
-    """Load a delivery and leave each model that the warehouse holds equal to a full rebuild."""
-    load_and_mark_stale(warehouse, delivery)
-    restate_models(warehouse, built_at)
+# All that any gold table reads of a sale.
+_FACTS = (PLACE, USE, MONTH, PRICE, PRICE_PER_M2)
 
 
-def gated_update(warehouse: Warehouse, delivery: Delivery, as_of: datetime) -> Verdict:
-    """:func:`apply_delivery` with the raw checks between its two steps, and those checks.
+def monthly_update(warehouse: Warehouse, files: DataFrame, as_of: datetime) -> Verdict:
+    """Load a delivery of XLSX files, gate the raw table, catch the models up and test them.
 
-    After a failure the models stay as they are, and the next update that passes catches up.
+    If any file cannot be loaded, nothing is, and the table ``rejected_files`` names it. The report
+    holds the checks of every stage that ran and the size of each table, and is also stored as
+    ``run_report``.
+    """
+    with load.decoded_workbooks(files) as (delivery, unloadable):
+        rejected = load.report_rejected_files(unloadable, warehouse.rejected_files)
+        lines = [("delivery", why, n, FAIL if n else PASS) for why, n in rejected.items()]
+        reports = [warehouse.spark.createDataFrame(lines, ddl(CHECK_REPORT))]
+        if not any(rejected.values()):
+            load.replace_sheets(warehouse.raw, delivery)
+            reports.append(gated_catch_up(warehouse, as_of).report)
+    tables = {"raw": warehouse.raw, **warehouse.model_tables()}
+    if held := {name: table.read() for name, table in tables.items() if table.exists()}:
+        reports.append(build.count_rows(held, "rows_stored"))
+    verdict = Verdict.of(reduce(DataFrame.unionByName, reports))
+    warehouse.run_report.overwrite(verdict.report.coalesce(1))
+    return verdict
+
+
+def gated_catch_up(warehouse: Warehouse, as_of: datetime) -> Verdict:
+    """:func:`catch_up` between the raw checks and the model tests, and the results of both.
+
+    After a failed gate the models stay as they are, until an update passes it. Failed tests leave
+    the updated models in place for inspection.
     """
-    load_and_mark_stale(warehouse, delivery)
     gate = build.check_raw(warehouse.raw, as_of)
-    if not gate.blocked:
-        restate_models(warehouse, as_of)
-    return gate
+    if gate.blocked:
+        return gate
+    catch_up(warehouse, as_of)
+    tests = build.check_models(warehouse.models(), warehouse.bronze())
+    return Verdict.of(gate.report.unionByName(tests.report))
 
 
-def load_and_mark_stale(warehouse: Warehouse, delivery: Delivery) -> None:
-    """Replace the delivered sheets, noting the sheet and month of every sale that comes or goes.
-
-    The note is written before the raw table changes, so a run that is stopped and repeated still
-    knows the months of the removed sales.
-    """
-    warehouse.raw.create_if_absent()
-    latest = load.latest_deliveries(delivery.sheets)
-    leaving = warehouse.raw.read_partitions(load.sheet_names(latest))
-    moving = leaving.unionByName(bronze.current_rows(delivery.rows, latest))
-    warehouse.stale_parts.append(silver.valid_sales(moving).select(*STALE_PARTS).distinct())
+def apply_delivery(warehouse: Warehouse, delivery: Delivery, built_at: datetime) -> None:
+    """Load a delivery and :func:`catch_up`, without any checks."""
     load.replace_sheets(warehouse.raw, delivery)
+    catch_up(warehouse, built_at)
 
 
-def restate_models(warehouse: Warehouse, built_at: datetime) -> None:
-    """Recompute the stale sheets of silver and the stale months of gold, however old those are."""
-    stale = warehouse.stale_parts.read()
-    if warehouse.silver.exists():
-        _restate_silver(warehouse, load.sheet_names(stale), built_at)
+def catch_up(warehouse: Warehouse, built_at: datetime) -> None:
+    """Leave silver and gold equal to a full rebuild, whatever was loaded since they were built.
 
-    def restate(name: str) -> None:
-        model, months = gold.MODELS[name], stale.select(MONTH).distinct()
-        counts = model.count_prices(_sales_for(model, warehouse))
-        restate_table(warehouse.gold[name], model, months, counts, built_at)
-
-    held = [name for name, table in warehouse.gold.items() if table.exists()]
-    concurrently(warehouse.spark, *[partial(restate, name) for name in held])
-    warehouse.stale_parts.empty()
+    If just sheets of the raw table were replaced, only those sheets of silver are recomputed, and
+    only the gold groups in which a sale came, went or changed. A new lookup can move any sale, and
+    models that a stopped run or another writer has touched cannot be built on, so both mean a
+    rebuild.
+    """
+    noted = warehouse.built_from.read().collect() if warehouse.built_from.is_complete() else []
+    then = {(name, part): edition for name, part, edition in noted}
+    with build.building(warehouse) as inputs:
+        now = inputs | editions(warehouse.model_tables())
+        changed = {key for key, _ in now.items() ^ then.items()}
+        if not then or any(name != "raw" or not sheet for name, sheet in changed):
+            build.rebuild_models(warehouse.bronze(), warehouse, built_at)
+        elif changed:
+            _restate_sheets(warehouse, sorted(sheet for _, sheet in changed), built_at)
 
 
 def restate_table(
     table: Table, model: GoldModel, stale: DataFrame, counts: DataFrame, built_at: datetime
 ) -> None:
-    """Recompute the stale months, or the stale groups, of a gold table.
-
-    ``counts`` are the price counts of the whole table, of which only the stale part is evaluated.
-    A table whose last write was cut off cannot be built on, so it is recomputed whole.
-    """
-    if not table.is_complete():
-        table.replace(model.from_counts(counts, built_at))
-        return
-    # The calendar bounds this list. As literals, the months reach the scan and skip row groups.
-    months = [row[MONTH] for row in stale.select(MONTH).distinct().collect()]
-    counts = counts.where(F.col(MONTH).isin(months))
-    if stale.columns != [MONTH]:
-        counts = keep_matching(counts, stale, stale.columns)
+    """Replace the ``stale`` groups of a gold table by what their price ``counts`` give."""
     table.replace(model.restate(table.read(), stale, counts, built_at))
 
 
+def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sales or price counts that belong to these gold groups."""
+    # The calendar bounds this list. As literals, the months reach the scan and skip most of a
+    # file that is sorted by them.
+    months = [row[MONTH] for row in groups.select(MONTH).distinct().collect()]
+    in_months = rows.where(F.col(MONTH).isin(months))
+    described = [key for key in groups.columns if key != MONTH]
+    if not described:
+        return in_months
+    return keep_matching(in_months.fillna(UNKNOWN_GROUP, described), groups, groups.columns)
+
+
+def changed_groups(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The neighborhoods, uses and months in which two sets of sales differ in any price."""
+    leaving, coming = (
+        sales.select(*_FACTS, F.lit(sign).alias("sign")) for sales, sign in ((before, -1), (after, 1))
+    )
+    return (
+        leaving.union(coming)
+        .groupBy(*_FACTS)
+        .agg(F.sum("sign").alias("net"))
+        .where(F.col("net") != 0)
+        .select(PLACE, USE, MONTH)
+        .fillna(UNKNOWN_GROUP)
+        .distinct()
+    )
+
+
 def merge_sales(table: Table, increment: DataFrame) -> DataFrame:
     """Upsert sales into a silver table by ``transaction_id``, and return the table.
 
@@ -110,19 +147,20 @@ def merge_sales(table: Table, increment: DataFrame) -> DataFrame:
     return table.read()
 
 
-def _restate_silver(warehouse: Warehouse, names: list[str], built_at: datetime) -> None:
-    inputs = warehouse.bronze()
-    if not warehouse.silver.is_complete():
-        warehouse.silver.replace(silver.silver_transactions(inputs, built_at))
-        return
-    delivered = warehouse.raw.read_partitions(names)
-    sales = silver.silver_transactions(inputs._replace(raw=delivered), built_at)
-    warehouse.silver.replace_partitions(sales)
-    for name in set(names) - set(load.sheet_names(silver.valid_sales(delivered))):
-        warehouse.silver.empty_partition(name)
+def _restate_sheets(warehouse: Warehouse, sheets: list[str], built_at: datetime) -> None:
+    delivered = warehouse.bronze()._replace(raw=warehouse.raw.read_partitions(sheets))
+    with scratch(warehouse.spark) as store:
+        before = store(warehouse.silver.read_partitions(sheets).select(*_FACTS))
+        warehouse.silver.replace_exactly(sheets, silver.silver_transactions(delivered, built_at))
+        changed = store(changed_groups(before, warehouse.silver.read_partitions(sheets)))
+        restate = partial(_restate_gold, warehouse, changed, store, built_at)
+        concurrently(warehouse.spark, *[partial(restate, name) for name in warehouse.gold])
 
 
-def _sales_for(model: GoldModel, warehouse: Warehouse) -> DataFrame:
-    if warehouse.silver.exists():
-        return warehouse.silver.read()
-    return silver.sales_with(warehouse.raw.read(), warehouse, model.keys)
+def _restate_gold(
+    warehouse: Warehouse, changed: DataFrame, store: Store, built_at: datetime, name: str
+) -> None:
+    model = gold.MODELS[name]
+    stale = store(changed.select(*model.keys).distinct())
+    counts = model.count_prices(in_groups(warehouse.silver.read(), stale))
+    restate_table(warehouse.gold[name], model, stale, counts, built_at)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.dates import seconds_between
+from deedflow.operators.joins import drop_matching
 
 PASS, WARN, FAIL = "pass", "warn", "fail"
 
@@ -68,6 +69,10 @@ class Unique(Check):
     def measure(self, subject: DataFrame) -> Column:
         return F.count("*")
 
+    def offenders(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        """Each repeated key, with its ``occurrences``."""
+        return self.subject(rows, tables).withColumnRenamed("count", "occurrences")
+
 
 @dataclass(frozen=True)
 class Known(Check):
@@ -83,6 +88,12 @@ class Known(Check):
     def measure(self, subject: DataFrame) -> Column:
         return F.coalesce(F.sum("count"), F.lit(0))
 
+    def offenders(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        """Each row with an unknown value, which is its ``bad_text``."""
+        listed = tables[self.parent].select(self.column).distinct()
+        unknown = drop_matching(rows.dropna(subset=self.column), listed, [self.column])
+        return unknown.withColumn("bad_text", F.col(self.column).cast("string"))
+
 
 @dataclass(frozen=True)
 class RowCount(Check):
@@ -186,6 +197,51 @@ def broken_rules(rows: DataFrame, rules: Sequence[Rule], value_type: str = "stri
     return offenders.select(F.inline(F.array(*findings)), "*").dropna(subset="rule_name")
 
 
+def offending_rows(
+    tables: Tables, suite: Suite, keys: Mapping[str, Column], shown: Sequence[str]
+) -> DataFrame:
+    """What the rules, uniqueness and relationship checks of a suite count, one row for each.
+
+    Every row has its ``table_name``, ``check_name`` and ``status``, a ``row_key`` from ``keys``,
+    the ``shown`` columns as far as it has them, the ``bad_number`` that breaks a rule or the
+    unknown ``bad_text``, and the ``occurrences`` of a repeated key. A table's rules share a scan.
+    """
+    optional = {**dict.fromkeys(shown, "string"), "bad_number": "double", "bad_text": "string"}
+    defaults = {name: F.lit(None).cast(sql_type) for name, sql_type in optional.items()}
+    defaults["occurrences"] = F.lit(1).cast("bigint")
+
+    def described(table_name: str, found: DataFrame, name: Column, status: Column) -> DataFrame:
+        return found.select(
+            F.lit(table_name).alias("table_name"),
+            name.alias("check_name"),
+            status.alias("status"),
+            keys[table_name].alias("row_key"),
+            *[c if c in found.columns else default.alias(c) for c, default in defaults.items()],
+        )
+
+    findings = []
+    for table_name, checks in suite.items():
+        rows = tables[table_name]
+        if rules := [check for check in checks if isinstance(check, Rule)]:
+            number = F.col("bad_value").try_cast("double")
+            found = broken_rules(rows, rules).withColumn("bad_number", number)
+            warns = F.col("rule_name").isin([r.name for r in rules if r.on_breach == WARN])
+            status = F.when(warns, WARN).otherwise(FAIL)
+            findings.append(described(table_name, found, F.col("rule_name"), status))
+        findings += [
+            described(table_name, c.offenders(rows, tables), F.lit(c.name), F.lit(c.on_breach))
+            for c in checks
+            if isinstance(c, Unique | Known)
+        ]
+    return reduce(DataFrame.unionByName, findings)
+
+
+def checked_columns(checks: Sequence[Rule | Unique | Known]) -> list[str]:
+    """The columns that these checks are about."""
+    named = [check.columns if isinstance(check, Unique) else [check.column] for check in checks]
+    return sorted({column for columns in named for column in columns})
+
+
 @dataclass(frozen=True)
 class Verdict:
     """A finished report, which later writes to the checked tables do not change."""

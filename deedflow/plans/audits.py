@@ -14,6 +14,8 @@ from deedflow.plans.suites import MAX_LOAD_AGE, MIN_SHEET_ROWS, REQUIRED_FIELDS
 from deedflow.schemas import FIELD_HEADERS, PRIVATE_HEADERS
 from deedflow.sources.folders import stored
 
+NO_HEADER_ROW = "(no header row)"
+
 
 def load_audit(raw: DataFrame, sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows deleted and inserted per sheet when deliveries are loaded in time order.
@@ -81,8 +83,20 @@ def header_drift(sheets: DataFrame) -> DataFrame:
 
 
 def workbook_header_drift(blocks: DataFrame) -> DataFrame:
-    """:func:`header_drift` of a workbook scan, whose sheets are in order of file name and tab."""
-    sheets = blocks.where(F.isnull("rows")).withColumn("sheet_id", F.struct("file_name", "tab_no"))
+    """:func:`header_drift` of a workbook scan, whose sheets are in order of file name and tab.
+
+    A first row without any known header holds data, which may be private. Its text is dropped
+    before anything is written, and reported as :data:`NO_HEADER_ROW`.
+    """
+    texts = F.array_compact("headers")
+    known = F.lit([*FIELD_HEADERS.values(), *PRIVATE_HEADERS.values()])
+    holds_data = (F.size(texts) > 0) & ~F.arrays_overlap(texts, known)
+    sheets = blocks.where(F.isnull("rows")).withColumns(
+        {
+            "sheet_id": F.struct("file_name", "tab_no"),
+            "headers": F.when(holds_data, F.lit([NO_HEADER_ROW])).otherwise(texts),
+        }
+    )
     # Stored, because it is used twice and the files should be decoded once.
     listing = stored(sheets.select("sheet_id", "delivered_at", "sheet_name", "headers"))
     return header_drift(listing).select(

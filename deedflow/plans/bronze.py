@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from deedflow.functions.text import clean_cell, trim_spaces
 from deedflow.operators.joins import drop_matching, keep_matching, lookup
 from deedflow.schemas import FIELD_HEADERS, MONTH_SHEET_PATTERN, POSTAL, RAW
+from deedflow.sources.folders import stored
+from deedflow.sources.workbooks import UNREADABLE
+
+# The layout of a sheet takes about 250 bytes, and all of them are sent to every executor.
+MAX_SHEETS_AT_ONCE = 400_000
 
 
 class Delivery(NamedTuple):
@@ -47,10 +52,15 @@ def bind_sheet_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of month sheets in the raw layout, after their ``sheet_id`` and ``row_no``.
 
     Headers are resolved once per sheet, so sheets whose columns differ in order or presence all
-    pass through one scan.
+    pass through one scan. The positions are always broadcast, because any other join would write
+    the private cells to shuffle files. More than :data:`MAX_SHEETS_AT_ONCE` sheets are refused.
     """
+    if month_sheets(sheets).count() > MAX_SHEETS_AT_ONCE:
+        raise ValueError(f"Load at most {MAX_SHEETS_AT_ONCE} sheets at once, delivery by delivery")
+    positions = [f"{field}_at" for field in FIELD_HEADERS]
     layouts = _with_positions(month_sheets(sheets))
-    placed = lookup(drop_blank_rows(rows), layouts, ["sheet_id"], "inner")
+    layouts = layouts.select("sheet_id", "sheet_name", "delivered_at", *positions)
+    placed = lookup(drop_blank_rows(rows), F.broadcast(layouts), ["sheet_id"], "inner")
     return placed.select("sheet_id", "row_no", *_raw_columns())
 
 
@@ -62,7 +72,8 @@ def text_delivery(sheets: DataFrame, rows: DataFrame) -> Delivery:
 def bind_workbooks(blocks: DataFrame) -> DataFrame:
     """A workbook scan with one record per row or sheet, so that one pass over the files gives both.
 
-    Rows have the raw layout and nothing else. The record of a sheet has the struct ``sheet``.
+    Rows have their ``file_id``, the raw layout and nothing else. The record of a sheet has the
+    struct ``sheet``.
     """
     # In a sheet that lacks its header row, the other "headers" could be private values.
     known = F.array_intersect("headers", F.lit(list(FIELD_HEADERS.values()))).alias("headers")
@@ -71,7 +82,7 @@ def bind_workbooks(blocks: DataFrame) -> DataFrame:
     return (
         _with_positions(blocks.select(sheet, "*"))
         .select("*", F.inline_outer("rows"))
-        .select("sheet", *_raw_columns())
+        .select("sheet", "file_id", *_raw_columns())
     )
 
 
@@ -81,9 +92,16 @@ def workbook_sheets(bound: DataFrame) -> DataFrame:
 
 
 def workbook_delivery(bound: DataFrame) -> Delivery:
-    """The records of :func:`bind_workbooks`, as a delivery."""
-    rows = bound.where(F.col("sheet.tab_no").isNull()).select(*RAW)
-    return Delivery(month_sheets(workbook_sheets(bound)), rows)
+    """The stored records of :func:`bind_workbooks`, as a delivery."""
+    sheets, rows = workbook_sheets(bound), bound.where(F.col("sheet.tab_no").isNull())
+    return Delivery(month_sheets(sheets), without_unreadable_files(rows, sheets).select(*RAW))
+
+
+def without_unreadable_files(rows: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The rows of the files that could be decoded to their end."""
+    # Stored, so that Spark sees how few they are and does not shuffle the rows.
+    unreadable = stored(sheets.where(F.col("file_status") == UNREADABLE).select("file_id"))
+    return drop_matching(rows, unreadable, ["file_id"])
 
 
 def list_sheets(blocks: DataFrame) -> DataFrame:
@@ -95,14 +113,17 @@ def list_sheets(blocks: DataFrame) -> DataFrame:
 
 def list_cells(blocks: DataFrame) -> DataFrame:
     """One row per filled cell of a workbook scan, without the private columns."""
-    sheet = ["file_id", "sheet_name"]
-    return (
-        blocks.select(*sheet, "headers", F.inline("rows"))
-        .select(*sheet, "headers", "row_no", F.posexplode("cells").alias("index", "cell_text"))
-        .where(F.col("cell_text") != "")
+    sheet = ["file_id", "file_status", "sheet_name"]
+    numbered_cells = F.posexplode_outer("cells").alias("index", "cell_text")
+    # Stored with the status of the unreadable files, so that all files are decoded once.
+    cells = stored(
+        blocks.select(*sheet, "headers", F.inline_outer("rows"))
+        .select(*sheet, "headers", "row_no", numbered_cells)
+        .where((F.col("cell_text") != "") | (F.col("file_status") == UNREADABLE))
         .withColumns({"col_no": F.col("index") + 1, "header": F.get("headers", "index")})
         .select(*sheet, "row_no", "col_no", "header", "cell_text")
     )
+    return without_unreadable_files(cells, cells).drop("file_status")
 
 
 def latest_deliveries(sheets: DataFrame) -> DataFrame:

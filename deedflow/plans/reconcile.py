@@ -1,6 +1,7 @@
 """Comparisons of the models with their input, with each other and with earlier versions."""
 
 from collections.abc import Mapping
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,36 +9,45 @@ from pyspark.sql import functions as F
 
 from deedflow.plans.gold import MEDIAN_PER_M2, MEDIAN_PRICE, MONTH, PLACE, PRICE_CHANGE, SALES, USE
 from deedflow.plans.reports import CITY_FIGURES
-from deedflow.plans.silver import is_sale, with_types
+from deedflow.plans.silver import silver_transactions
+from deedflow.sources.warehouse import Bronze
 
 PER_M2_TOLERANCE = 0.001
 
 
-def compare_silver(raw: DataFrame, silver: DataFrame) -> DataFrame:
+def compare_silver(bronze: Bronze, silver: DataFrame) -> DataFrame:
     """Per sheet: its raw rows, the sales among them, and whether silver holds just those.
 
-    A sheet is ``stale`` if silver has another number of its sales, or has them from another load.
+    A sheet is ``stale`` if its stored sales differ in any value from what the current raw rows and
+    lookups give. Only a count and a digest per sheet are shuffled.
     """
-    loaded = (
-        with_types(raw)
-        .select("source_sheet", F.when(is_sale(), F.col("ingested_at")).alias("sale_loaded_at"))
-        .groupBy("source_sheet")
-        .agg(
-            F.count("*").alias("raw_rows"),
-            F.count("sale_loaded_at").alias("raw_sales"),
-            F.max("sale_loaded_at").alias("raw_load"),
-        )
-    )
-    built = silver.groupBy("source_sheet").agg(
-        F.count("*").alias("silver_rows"), F.max("ingested_at").alias("silver_load")
-    )
+
+    def summed_up(sales: DataFrame, count: str, digest: str) -> DataFrame:
+        values = sales.drop("created_at").columns
+        # The hash passes over nulls, so their places are hashed too.
+        row = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
+        return sales.groupBy("source_sheet").agg(F.count("*").alias(count), F.sum(row).alias(digest))
+
+    fresh = summed_up(silver_transactions(bronze, datetime.now(UTC)), "raw_sales", "fresh_digest")
+    sizes = bronze.raw.groupBy("source_sheet").agg(F.count("*").alias("raw_rows"))
+    loaded = sizes.join(fresh, "source_sheet", "left")
+    built = summed_up(silver, "silver_rows", "stored_digest")
     counts = ["raw_rows", "raw_sales", "silver_rows"]
-    agree = _same("raw_sales", "silver_rows") & _same("raw_load", "silver_load")
+    agree = _same("raw_sales", "silver_rows") & _same("fresh_digest", "stored_digest")
     status = F.when(agree, "current").otherwise("stale").alias("status")
     both = loaded.join(built, "source_sheet", "full").fillna(0, counts)
     return both.select("source_sheet", *counts, status)
 
 
+def stack_models(models: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the named models in one table, each after its ``table_name`` and ``row_id``."""
+    named = [
+        rows.withColumnRenamed(rows.columns[0], "row_id").select(F.lit(name).alias("table_name"), "*")
+        for name, rows in models.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
 def compare_gold(stored: Mapping[str, DataFrame], fresh: Mapping[str, DataFrame]) -> DataFrame:
     """Every group of the three gold tables, by grain, with its stored and its fresh figures."""
     keys = ["grain", MONTH, PLACE, USE]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.plans import analysis, estimates, gold, silver
 from deedflow.plans.gold import PLACE, USE
-from deedflow.queries.inputs import AS_OF, gold_table, gold_tables, raw, sales
+from deedflow.queries.inputs import gold_table, gold_tables, raw, run_time, sales
 from deedflow.sources.folders import stored
 
 
@@ -33,7 +33,7 @@ def thin_market_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales behind rises of over 15 percent that rest on fewer than ten sales."""
     columns = [*gold.RANKING.keys, *gold.RANKING.measures, "transaction_id", "source_sheet"]
     rows = stored(sales(spark, data_dir, PLACE).select(*columns))
-    return analysis.thin_market_outliers(rows, stored(gold.RANKING.build(rows, AS_OF)))
+    return analysis.thin_market_outliers(rows, stored(gold.RANKING.build(rows, run_time())))
 
 
 def investment_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the queries start from: the sales, gold tables and deliveries of a data folder."""
 
+import os
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,23 @@ from deedflow.plans import bronze, gold, silver
 from deedflow.sources.folders import scratch
 from deedflow.sources.warehouse import Warehouse
 
-# The time at which the queries run, so that their results can be reproduced.
-AS_OF = datetime(2026, 11, 15, tzinfo=UTC)
+AS_OF_VARIABLE = "DEEDFLOW_AS_OF"
+
+
+def run_time() -> datetime:
+    """The time by which queries judge freshness and stamp what they build.
+
+    It is now, unless the environment variable ``DEEDFLOW_AS_OF`` holds an ISO time, which makes a
+    run reproducible.
+    """
+    fixed = os.environ.get(AS_OF_VARIABLE)
+    return parse_moment(fixed) if fixed else datetime.now(UTC)
+
+
+def parse_moment(text: str) -> datetime:
+    """An ISO date or time, which is in UTC unless it names an offset."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +60,7 @@ def gold_tables_of(rows: DataFrame, lookups: Warehouse, *names: str) -> dict[str
     needed = sorted({column for model in models for column in model.keys + model.measures})
     typed = silver.sales_with(rows, lookups, needed).select(*needed)
     with scratch(lookups.spark) as store:
-        return rebuild_gold(store(typed) if len(targets) > 1 else typed, targets, AS_OF)
+        return rebuild_gold(store(typed) if len(targets) > 1 else typed, targets, run_time())
 
 
 def gold_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,7 +12,8 @@ from deedflow.sources.workbooks import scan_workbooks
 
 def discover_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets of every delivered workbook, and the files that cannot be loaded."""
-    return bronze.list_sheets(scan_workbooks(Warehouse(spark, data_dir).workbook_files.read()))
+    files = Warehouse(spark, data_dir).workbook_files.read()
+    return bronze.list_sheets(scan_workbooks(files, with_rows=False))
 
 
 def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def check_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_workbook_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the columns of the month sheets differ among the XLSX files of each delivery."""
-    blocks = scan_workbooks(Warehouse(spark, data_dir).workbook_files.read())
+    blocks = scan_workbooks(Warehouse(spark, data_dir).workbook_files.read(), with_rows=False)
     return audits.workbook_header_drift(blocks)
 
 

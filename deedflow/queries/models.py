@@ -80,7 +80,7 @@ def resolve_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, enriched and standardized table of sales, as written."""
-    sales = silver.silver_transactions(Warehouse(spark, data_dir).bronze(), inputs.AS_OF)
+    sales = silver.silver_transactions(Warehouse(spark, data_dir).bronze(), inputs.run_time())
     return Warehouse.empty(spark).silver.replace(sales)
 
 

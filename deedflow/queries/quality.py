@@ -1,31 +1,28 @@
 """The check suites, the rows behind their findings, and profiles of the data."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.jobs import build
-from deedflow.operators.checks import run_checks
+from deedflow.operators.checks import checked_columns, run_checks
 from deedflow.plans import profiles, reconcile, repeats, silver, suites
 from deedflow.plans.gold import PLACE, USE
-from deedflow.queries.inputs import AS_OF, gold_tables, raw, sales
+from deedflow.queries.inputs import gold_tables, raw, run_time, sales
+from deedflow.sources.folders import stored
 from deedflow.sources.warehouse import Warehouse
 
 
-def raw_quality_gate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def raw_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The privacy guard and the raw checks that decide whether the models may be built."""
-    return build.check_raw(Warehouse(spark, data_dir).raw, as_of).report
+    return build.check_raw(Warehouse(spark, data_dir).raw, run_time()).report
 
 
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null, uniqueness, range and relationship tests of the silver table."""
     bronze = Warehouse(spark, data_dir).bronze()
-    tables = {
-        "silver": silver.silver_transactions(bronze, AS_OF),
-        "use_codes": bronze.uses,
-        "standard_codes": bronze.standards,
-    }
-    return run_checks(tables, suites.SILVER_SUITE)
+    needed = checked_columns(suites.SILVER_SUITE["silver"])
+    # Stored, so that the raw text is parsed once however many checks need a scan of their own.
+    checked = stored(silver.silver_transactions(bronze, run_time()).select(*needed))
+    return run_checks(build.checked_tables({"silver": checked}, bronze), suites.SILVER_SUITE)
 
 
 def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +33,22 @@ def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test of the written models and code lists that a release must pass."""
     bronze, target = Warehouse(spark, data_dir).bronze(), Warehouse.empty(spark)
-    build.rebuild_models(bronze, target, AS_OF)
+    build.rebuild_models(bronze, target, run_time())
     return build.check_models(target.models(), bronze).report
 
 
+def failed_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind every raw check and model test that warns or fails."""
+    bronze, target = Warehouse(spark, data_dir).bronze(), Warehouse.empty(spark)
+    build.rebuild_models(bronze, target, run_time())
+    return suites.failed_check_rows(build.checked_tables(target.models(), bronze), run_time())
+
+
 def check_data_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written tables against the schema and the further rules promised to consumers."""
     bronze, target = Warehouse(spark, data_dir).bronze(), Warehouse.empty(spark)
-    written = target.silver.replace(silver.silver_transactions(bronze, AS_OF))
-    tables = build.rebuild_gold(written, {"ranking": target.gold["ranking"]}, AS_OF)
+    written = target.silver.replace(silver.silver_transactions(bronze, run_time()))
+    tables = build.rebuild_gold(written, {"ranking": target.gold["ranking"]}, run_time())
     return suites.contract_report({"silver": target.silver.read_as_stored(), **tables})
 
 

@@ -1,6 +1,6 @@
 """Whole runs, and what a delivery or a new postal edition does to the stored models."""
 
-from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from deedflow.jobs import build, load, restate
 from deedflow.operators.checks import FAIL, WARN, Verdict
 from deedflow.plans import bronze, profiles, reconcile, silver
 from deedflow.queries import inputs
-from deedflow.queries.inputs import AS_OF
+from deedflow.queries.inputs import run_time
+from deedflow.schemas import CHECK_REPORT, ddl
 from deedflow.session import concurrently
 from deedflow.sources.directories import read_postal_records
 from deedflow.sources.folders import stored
@@ -21,16 +22,23 @@ _MODEL_COUNTS = {
     "ranking": "ranking_rows",
     "segments": "segment_rows",
 }
+# What identifies a row of any model, and every figure that a load can move.
+_MODEL_ROW = """
+    table_name row_id month_year bairro_normalized uso_desc source_sheet ingested_at sql_cadastro
+    bairro_from_cep padrao_desc data_transacao valor_transacao area_construida_m2 price_per_m2
+    transaction_count total_value_brl kpi_median_price kpi_median_price_per_m2 avg_price_per_m2
+    kpi_avg_price_per_m2 kpi_mom_price_change_pct kpi_mom_price_per_m2_change_pct
+""".split()
 
 
 def rebuild_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and gold from the stored raw tables, and describe what was written."""
     target = Warehouse.empty(spark)
-    build.rebuild_models(Warehouse(spark, data_dir).bronze(), target, AS_OF)
+    build.rebuild_models(Warehouse(spark, data_dir).bronze(), target, run_time())
     return build.describe_models(target.models())
 
 
-def full_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a whole monthly run: load, gate, build and test."""
     source = Warehouse(spark, data_dir)
     locations = build.Inputs(
@@ -40,28 +48,51 @@ def full_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
         standard_codes=source.standards.path,
     )
     root = inputs.working_copy(spark, data_dir).root
-    return build.full_refresh(spark, locations, root, as_of).report
+    return build.full_refresh(spark, locations, root, run_time()).report
 
 
-def refresh_after_correction(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
-) -> DataFrame:
+def refresh_after_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two gated builds of one warehouse: before and after the corrected workbooks are loaded."""
     target = inputs.working_copy(spark, data_dir)
-    before = _run_summary(1, build.gated_build(target, as_of), target)
+    before = _run_summary(1, build.gated_build(target, run_time()), target)
     load.ingest_workbooks(Warehouse(spark, data_dir).workbook_files.path, target.raw)
-    after = _run_summary(2, build.gated_build(target, as_of), target)
+    after = _run_summary(2, build.gated_build(target, run_time()), target)
     return before.unionByName(after)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a built warehouse up to date with the delivered sheets, and describe its models."""
     target = inputs.working_copy(spark, data_dir)
-    build.rebuild_models(target.bronze(), target, AS_OF)
-    restate.apply_delivery(target, inputs.delivery(spark, data_dir), AS_OF)
+    build.rebuild(target, run_time())
+    restate.apply_delivery(target, inputs.delivery(spark, data_dir), run_time())
     return build.describe_models(target.models())
 
 
+def catch_up_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the models, updated after sheets and a postal edition were loaded beside them."""
+    target = inputs.working_copy(spark, data_dir)
+    stored_edition, target.postal = target.postal, Warehouse(spark, target.root).postal
+    target.postal.replace(stored_edition.read())
+    build.rebuild(target, run_time())
+    load.replace_sheets(target.raw, inputs.delivery(spark, data_dir))
+    load.load_postal_directory(Warehouse(spark, data_dir).postal_file_lines.path, target.postal)
+    restate.catch_up(target, run_time())
+    return reconcile.stack_models(target.models()).select(*_MODEL_ROW)
+
+
+def gated_monthly_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of updating a built warehouse with each delivery of workbooks in turn."""
+    target = inputs.working_copy(spark, data_dir)
+    build.rebuild(target, run_time())
+    files = Warehouse(spark, data_dir).workbook_files.read()
+    times = files.select("delivered_at").dropna().distinct().toArrow()["delivered_at"]
+    reports = [spark.createDataFrame([], ddl({"delivered_at": "timestamp", **CHECK_REPORT}))]
+    for time in sorted(times.to_pylist()):
+        run = restate.monthly_update(target, files.where(F.col("delivered_at") == time), time)
+        reports.append(run.report.withColumn("delivered_at", F.lit(time)))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def restate_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary after the delivered sheets, with each month's earlier figures."""
     return reconcile.restated_months(*_before_and_after(spark, data_dir, "monthly"))
@@ -74,8 +105,10 @@ def restate_neighborhood_ranking(spark: SparkSession, data_dir: str) -> DataFram
 
 def reconcile_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sheets of the silver table go stale once the delivered sheets are loaded."""
-    replaced = bronze.raw_after(inputs.raw(spark, data_dir), inputs.delivery(spark, data_dir))
-    return reconcile.compare_silver(replaced, inputs.sales(spark, data_dir))
+    loaded = Warehouse(spark, data_dir).bronze()
+    written = Warehouse.empty(spark).silver.replace(silver.silver_transactions(loaded, run_time()))
+    replaced = bronze.raw_after(loaded.raw, inputs.delivery(spark, data_dir))
+    return reconcile.compare_silver(loaded._replace(raw=replaced), written)
 
 
 def reconcile_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +129,10 @@ def merge_silver_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets, rows = inputs.delivery(spark, data_dir)
     _, delivered = concurrently(
         spark,
-        lambda: table.replace(silver.silver_transactions(loaded, AS_OF)),
+        lambda: table.replace(silver.silver_transactions(loaded, run_time())),
         lambda: stored(bronze.current_rows(rows, load.latest_deliveries(sheets))),
     )
-    increment = silver.silver_transactions(loaded._replace(raw=delivered), AS_OF)
+    increment = silver.silver_transactions(loaded._replace(raw=delivered), run_time())
     merged = restate.merge_sales(table, increment)
     return merged.drop("created_at")
 
@@ -114,13 +147,11 @@ def postal_refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _before_and_after(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
     """A gold table as built from the stored raw table, and as restated after the deliveries."""
-    target, before = concurrently(
-        spark,
-        lambda: inputs.working_copy(spark, data_dir),
-        lambda: inputs.gold_table(spark, data_dir, name),
-    )
-    target.gold[name].replace(before)
-    restate.apply_delivery(target, inputs.delivery(spark, data_dir), AS_OF)
+    target = inputs.working_copy(spark, data_dir)
+    target.gold = {name: target.gold[name]}
+    build.rebuild(target, run_time())
+    before = stored(target.gold[name].read())
+    restate.apply_delivery(target, inputs.delivery(spark, data_dir), run_time())
     return before, target.gold[name].read()
 
 

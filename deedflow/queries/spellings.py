@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.plans import spellings
 from deedflow.plans.gold import PLACE, RANKING
-from deedflow.queries.inputs import AS_OF, sales
+from deedflow.queries.inputs import run_time, sales
 from deedflow.sources.folders import stored
 
 
@@ -22,7 +22,7 @@ def ranking_by_canonical_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighborhood ranking with the mistyped spellings of each place counted together."""
     rows = stored(sales(spark, data_dir, PLACE).select(*RANKING.keys, *RANKING.measures, "cep_key"))
     merged = spellings.with_canonical_names(rows, stored(spellings.alias_groups(rows)))
-    return RANKING.build(merged, AS_OF)
+    return RANKING.build(merged, run_time())
 
 
 def match_distant_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,7 +168,9 @@ SALE_KEYS: Layout = {
     "source_sheet": "string",
 }
 
-STALE_PARTS: Layout = {"source_sheet": "string", "month_year": "string"}
+BUILT_FROM: Layout = {"table_name": "string", "part": "string", "edition": "bigint"}
+
+REJECTED_FILES: Layout = {"file_name": "string", "file_status": "string", "problem": "string"}
 
 SHEET_HEALTH: Layout = {
     "source_sheet": "string",

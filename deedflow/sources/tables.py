@@ -2,6 +2,9 @@
 
 import dataclasses
 import secrets
+from collections.abc import Collection, Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,15 +13,22 @@ from pyspark.sql import functions as F
 from deedflow.schemas import Layout, ddl
 from deedflow.sources import folders
 
+# The folder name that Spark gives to a partition value of null or empty text.
+_BLANK = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclasses.dataclass(frozen=True)
 class Table:
-    """A Parquet table, optionally partitioned by one column that is never null."""
+    """A Parquet table, optionally partitioned by one column that is never null.
+
+    Each file is sorted by the ``sort_by`` columns, so that filters on them skip most of it.
+    """
 
     spark: SparkSession
     path: str
     layout: Layout
     partition_by: str | None = None
+    sort_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -29,13 +39,13 @@ class Table:
         return folders.is_file(self.spark, self.path)
 
     def is_complete(self) -> bool:
-        """Whether the last :meth:`replace` ran to its end."""
+        """Whether the last :meth:`overwrite` ran to its end."""
         return folders.exists(self.spark, f"{self.path}/_SUCCESS")
 
     def read(self) -> DataFrame:
         """The declared columns, in their declared order."""
         rows = self._scan().select(*self.layout)
-        blank_partition = f"{self.path}/{self.partition_by}=__HIVE_DEFAULT_PARTITION__"
+        blank_partition = f"{self.path}/{self.partition_by}={_BLANK}"
         if self.partition_by and folders.exists(self.spark, blank_partition):
             # Folder names cannot hold empty text, so Spark reads it back as null.
             return rows.fillna("", self.partition_by)
@@ -66,12 +76,14 @@ class Table:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as written.
 
-        The new version of an unpartitioned table is finished elsewhere first, so a bad input
-        leaves the old one in place, and ``rows`` may be derived from it. Partitioned tables are
-        too large to write twice.
+        The new version is finished before the old one goes, so a bad input leaves that in place.
+        Spark does this by itself for partitions. A table without them is small, and is copied from
+        a scratch folder, which also lets ``rows`` be derived from it.
         """
-        if self.partition_by or not self.exists():
+        if not self.exists():
             self.overwrite(rows)
+        elif self.partition_by:
+            self.replace_exactly(None, rows)
         else:
             with folders.scratch(self.spark) as store:
                 self.overwrite(store(rows.select(*self.layout)))
@@ -99,13 +111,22 @@ class Table:
         """
         self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
 
+    def replace_exactly(self, values: Collection[str] | None, rows: DataFrame) -> None:
+        """:meth:`replace_partitions`, and empty those of ``values``, or of all, that get no row."""
+        self._require_own_files()
+        before = editions({"": self})
+        self.replace_partitions(rows)
+        for (_, value), _ in sorted(before.items() & editions({"": self}).items()):
+            if values is None or value in values:
+                self.empty_partition(value)
+
     def empty_partition(self, value: str) -> None:
         """Replace one partition with no rows, which :meth:`replace_partitions` cannot say."""
         self._require_own_files()
         self.spark.sql(
             f"INSERT OVERWRITE {{table}} PARTITION (`{self.partition_by}` = :value) "
             "SELECT * FROM {no_rows}",
-            args={"value": value},
+            args={"value": value or None},
             table=self._scan(),
             no_rows=self._no_rows().drop(self.partition_by),
         )
@@ -120,8 +141,12 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._require_own_files()
         # Selecting the declared columns is also what keeps undeclared ones off the disk.
-        writer = rows.select(*self.layout).write.format("parquet")
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+        rows = rows.select(*self.layout)
+        partitioning = [self.partition_by] if self.partition_by else []
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*partitioning, *self.sort_by)
+        writer = rows.write.format("parquet")
+        return writer.partitionBy(partitioning) if partitioning else writer
 
     def _require_own_files(self) -> None:
         """Refuse a location that holds anything but what writing this table puts there."""
@@ -134,6 +159,29 @@ class Table:
             )
 
 
+def editions(tables: Mapping[str, Table]) -> dict[tuple[str, str], int]:
+    """By table name and partition, a number that changes whenever those files do.
+
+    It comes from the file listing alone, so it needs no help from whoever wrote the files. A table
+    that is not laid out in partitions has the single part ``''``.
+    """
+
+    def listing(name: str, table: Table) -> DataFrame:
+        files = table.spark.read.load(table.path, "binaryFile", recursiveFileLookup=True)
+        part = F.regexp_extract("path", rf"/{table.partition_by}=([^/]*)/[^/]*\z", 1)
+        stamp = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+        return files.select(F.lit(name).alias("name"), part.alias("part"), stamp.alias("stamp"))
+
+    listings = [listing(name, table) for name, table in tables.items() if table.exists()]
+    if not listings:
+        return {}
+    parts = reduce(DataFrame.union, listings).groupBy("name", "part").agg(F.bit_xor("stamp"))
+    return {
+        (name, "" if part == _BLANK else unquote(part)): edition
+        for name, part, edition in parts.collect()
+    }
+
+
 def is_table(location: str) -> bool:
     """Whether an input location names a Parquet table rather than delivered files."""
     return location.rstrip("/").endswith(".parquet")

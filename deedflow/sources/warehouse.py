@@ -22,8 +22,10 @@ class Warehouse:
     """A folder that holds each table as ``<name>.parquet``. Any of them may be absent."""
 
     def __init__(self, spark: SparkSession, root: str):
-        def table(name: str, layout: schemas.Layout, partition_by: str | None = None) -> Table:
-            return Table(spark, f"{root.rstrip('/')}/{name}.parquet", layout, partition_by)
+        def table(
+            name: str, layout: schemas.Layout, partition_by: str | None = None, *sort_by: str
+        ) -> Table:
+            return Table(spark, f"{root.rstrip('/')}/{name}.parquet", layout, partition_by, sort_by)
 
         self.spark = spark
         self.root = root
@@ -38,7 +40,9 @@ class Warehouse:
         self.uses = table("use_codes", schemas.USE_CODES)
         self.standards = table("standard_codes", schemas.STANDARD_CODES)
 
-        self.silver = table("silver_transactions", schemas.SILVER, "source_sheet")
+        self.silver = table(
+            "silver_transactions", schemas.SILVER, "source_sheet", "month_year", "bairro_normalized"
+        )
         self.gold = {
             "monthly": table("gold_monthly_summary", schemas.MONTHLY),
             "ranking": table("gold_neighborhood_ranking", schemas.RANKING),
@@ -47,7 +51,8 @@ class Warehouse:
 
         self.sale_keys = table("sale_keys", schemas.SALE_KEYS, "source_sheet")
         self.sheet_health = table("sheet_health", schemas.SHEET_HEALTH)
-        self.stale_parts = table("stale_parts", schemas.STALE_PARTS)
+        self.built_from = table("built_from", schemas.BUILT_FROM)
+        self.rejected_files = table("rejected_files", schemas.REJECTED_FILES)
         self.run_report = table("run_report", schemas.CHECK_REPORT)
 
     @classmethod
@@ -62,5 +67,12 @@ class Warehouse:
 
     def models(self) -> dict[str, DataFrame]:
         """The stored models, under the names that reports give them."""
-        tables = {"silver": self.silver, **self.gold}
-        return {name: table.read() for name, table in tables.items()}
+        return {name: table.read() for name, table in self.model_tables().items()}
+
+    def input_tables(self) -> dict[str, Table]:
+        """The tables behind :meth:`bronze`, by name."""
+        return {name: getattr(self, name) for name in Bronze._fields}
+
+    def model_tables(self) -> dict[str, Table]:
+        """The tables behind :meth:`models`, by name."""
+        return {"silver": self.silver, **self.gold}

@@ -8,6 +8,7 @@ import itertools
 import re
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -69,43 +70,52 @@ def landed_files(reader: DataFrameReader | DataStreamReader, location: str) -> D
     )
 
 
-def scan_workbooks(files: DataFrame) -> DataFrame:
-    """Decode files into blocks of rows.
+def scan_workbooks(files: DataFrame, with_rows: bool = True) -> DataFrame:
+    """Decode files into blocks of rows, of which a task holds one at a time.
 
-    Every sheet gives one record whose ``rows`` is null. A month sheet then gives one more for
-    each thousand rows below its ``headers``, a row being its ``row_no`` and its ``cells`` by
-    position. An empty cell is null and a filled private cell is ``''``. A file that cannot be
-    decoded to its end gives a single record, with ``tab_no`` 0 and the ``problem``.
+    A month sheet gives a record for each thousand ``rows`` below its ``headers``, a row being its
+    ``row_no`` and its ``cells`` by position. An empty cell is null and a filled private cell is
+    ``''``. Without ``with_rows`` the rows are only validated.
+
+    Each file ends with records whose ``rows`` is null: one per sheet, or if it could not be
+    decoded to its end, a single one with ``tab_no`` 0 and the ``problem``. The rows that such a
+    file gave before must not be used; see ``bronze.without_unreadable_files``.
     """
     schema = StructType([*files.select(_FILE_COLUMNS).schema, *from_arrow_schema(_BLOCK)])
-    return files.select(*_FILE_COLUMNS, "content").mapInArrow(_decode_files, schema)
+    decode = partial(_decode_files, with_rows=with_rows)
+    return files.select(*_FILE_COLUMNS, "content").mapInArrow(decode, schema)
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_files(batches: Iterator[pa.RecordBatch], with_rows: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         identities = batch.select(_FILE_COLUMNS)
         for index, content in enumerate(batch["content"]):
-            try:
-                # Held back until the file's end, so that a damaged file loads nothing.
-                blocks = list(_decode(xlsx.Workbook(content.as_py() or b"")))
-            except xlsx.DECODING_ERRORS as error:
-                blocks = [_block(file_status=UNREADABLE, problem=repr(error), tab_no=0)]
             identity = identities.slice(index, 1).columns
-            for block in blocks:
+            for block in _decode_or_reject(content.as_py() or b"", with_rows):
                 yield pa.record_batch(identity + block.columns, _FILE_COLUMNS + _BLOCK.names)
 
 
-def _decode(workbook: xlsx.Workbook) -> Iterator[pa.RecordBatch]:
+def _decode_or_reject(content: bytes, with_rows: bool) -> Iterator[pa.RecordBatch]:
+    try:
+        yield from _decode(xlsx.Workbook(content), with_rows)
+    except xlsx.DECODING_ERRORS as error:
+        yield _block(file_status=UNREADABLE, problem=repr(error), tab_no=0)
+
+
+def _decode(workbook: xlsx.Workbook, with_rows: bool) -> Iterator[pa.RecordBatch]:
     month_sheets = {name for name, _ in workbook.sheets if re.fullmatch(MONTH_SHEET_PATTERN, name)}
     status = LOADABLE if month_sheets else NO_MONTH_SHEET
     if not workbook.sheets:
         raise ValueError("A workbook has at least one sheet")
+    listing = []
     for tab_no, (name, part) in enumerate(workbook.sheets, start=1):
         headers, rows = _split_header(workbook.rows(part)) if name in month_sheets else (None, ())
         sheet = {"file_status": status, "tab_no": tab_no, "sheet_name": name, "headers": headers}
-        yield _block(**sheet)
+        listing.append(_block(**sheet))
         while some_rows := list(itertools.islice(rows, _ROWS_PER_BLOCK)):
-            yield _block(**sheet, rows=some_rows)
+            if with_rows:
+                yield _block(**sheet, rows=some_rows)
+    yield from listing
 
 
 def _split_header(rows: Iterator[tuple[int, list]]) -> tuple[list, Iterator[tuple[int, list]]]:

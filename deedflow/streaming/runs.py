@@ -36,36 +36,60 @@ class Run:
         """Start calling ``step``, which must tolerate getting the last batch again after a stop."""
         return self.start(stream.writeStream.foreachBatch(step))
 
-    def ledger(self, name: str, like: DataFrame) -> "Ledger":
+    def ledger(
+        self,
+        name: str,
+        like: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        sort_by: Sequence[str] = (),
+    ) -> "Ledger":
         """A ledger in the state folder, for rows with the columns of ``like``."""
-        layout = {**dict(like.dtypes), "batch_id": "bigint"}
-        return Ledger(Table(like.sparkSession, f"{self.state}/{name}", layout, "batch_id"))
+        layout = {**dict(like.dtypes), "batches": "bigint"}
+        table = Table(like.sparkSession, f"{self.state}/{name}", layout, "batches", tuple(sort_by))
+        return Ledger(table, merge)
+
+    def memo(self, name: str, like: DataFrame, batch_id: int) -> Table:
+        """A table for what a replay of this batch must know. Those of earlier batches go."""
+        spark, layout, folder = like.sparkSession, dict(like.dtypes), f"{self.state}/memos"
+        if not folders.exists(spark, f"{folder}/batch_id={batch_id}"):
+            Table(spark, folder, {**layout, "batch_id": "bigint"}, "batch_id").empty()
+        return Table(spark, f"{folder}/batch_id={batch_id}/{name}", layout)
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """What each batch has contributed, one partition per batch, so a replay counts once."""
+    """The merged contributions of all batches, in which a replay counts once.
+
+    Partitions merge like the digits of a binary counter: after 13 batches, partition 8 holds the
+    first eight, 12 the next four and 13 the last. So there are few partitions, and a row is
+    rewritten only as often as the number of batches doubles. A partition that was merged into
+    another stays for one more batch, because a replay would need it.
+    """
 
     table: Table
+    merge: Callable[[DataFrame], DataFrame]
+
+    def before(self, batch_id: int) -> DataFrame:
+        """What the earlier batches have contributed, merged within each partition."""
+        self.table.create_if_absent()
+        return self._read(_partitions_after(batch_id))
+
+    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add the rows of a batch, and return the contributions up to and including it."""
+        self.table.create_if_absent()
+        held = _partitions_after(batch_id)
+        for partition in _partitions_after(batch_id - 1) - held:
+            self.table.empty_partition(str(partition))
+        merged = self.merge(rows.unionByName(self._read(held - _partitions_after(batch_id + 1))))
+        self.table.replace_partitions(merged.withColumn("batches", F.lit(batch_id + 1)))
+        return self._read(_partitions_after(batch_id + 1))
+
+    def _read(self, partitions: set[int]) -> DataFrame:
+        return self.table.read_partitions(sorted(partitions)).drop("batches")
+
 
-    def has(self, batch_id: int) -> bool:
-        """Whether an earlier attempt has recorded rows of this batch."""
-        return folders.exists(self.table.spark, f"{self.table.path}/batch_id={batch_id}")
-
-    def record(
-        self, rows: DataFrame, batch_id: int, sort_by: Sequence[str] = ()
-    ) -> tuple[DataFrame, DataFrame]:
-        """Store a batch's rows. Returns them as stored, and the rows of all earlier batches.
-
-        Filters on the ``sort_by`` columns can later skip most of each file.
-        """
-        stamped = rows.withColumn("batch_id", F.lit(batch_id))
-        self.table.replace_partitions(stamped.sortWithinPartitions("batch_id", *sort_by))
-        everything, batch = self.table.read(), F.col("batch_id")
-        return (
-            everything.where(batch == batch_id).drop("batch_id"),
-            everything.where(batch < batch_id).drop("batch_id"),
-        )
+def _partitions_after(batches: int) -> set[int]:
+    return {batches >> digit << digit for digit in range(max(batches, 0).bit_length())}
 
 
 def arriving_rows(table: Table, files_per_batch: int | None = None) -> DataFrame:

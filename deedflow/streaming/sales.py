@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deedflow.jobs.load import sheet_names
-from deedflow.jobs.restate import restate_table
+from deedflow.jobs.restate import in_groups, restate_table
+from deedflow.operators.distributions import merge_counts
 from deedflow.operators.joins import drop_matching
 from deedflow.plans import audits, silver
 from deedflow.plans.gold import MONTH, GoldModel
@@ -31,15 +32,20 @@ def maintain_gold(sales: DataFrame, model: GoldModel, target: Table, run: Run) -
     """Keep a gold table exact for a stream of sales.
 
     An exact median needs every price. So each batch is reduced to counts per group and price and
-    kept in a ledger, and only the groups that the batch touches are recomputed from there.
+    merged into a ledger, and only the groups that the batch touches are recomputed from there.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        counts = model.count_prices(batch)
-        ledger = run.ledger("price_counts", counts)
-        new, earlier = ledger.record(counts, batch_id, sort_by=[MONTH])
-        touched = new.select(*model.keys).distinct()
-        restate_table(target, model, touched, earlier.union(new), datetime.now(UTC))
+        with scratch(target.spark) as store:
+            new = store(model.count_prices(batch))
+            counts = run.ledger("price_counts", new, merge_counts, [MONTH]).record(new, batch_id)
+            now = datetime.now(UTC)
+            if target.is_complete():
+                touched = store(new.select(*model.keys).distinct())
+                restate_table(target, model, touched, in_groups(counts, touched), now)
+            else:
+                # There is no table yet, or its last write was cut off.
+                target.replace(model.from_counts(counts, now))
 
     return run.each_batch(sales.select(*model.keys, *model.measures), update)
 

@@ -5,44 +5,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deedflow.jobs import load
+from deedflow.operators.joins import keep_matching
 from deedflow.plans import bronze
 from deedflow.sources.tables import Table
-from deedflow.sources.workbooks import scan_workbooks
 from deedflow.streaming.runs import Run
 
 
-def ingest_arriving_workbooks(files: DataFrame, raw: Table, run: Run) -> StreamingQuery:
+def ingest_arriving_workbooks(
+    files: DataFrame, raw: Table, run: Run, rejected: Table | None = None
+) -> StreamingQuery:
     """Keep each sheet of the raw table equal to its latest delivery, in whatever order files come.
 
     A newer delivery replaces its sheet, more files of the current one are appended, and an older
-    one is ignored. Decoded files are kept in a ledger. It is read back only when a batch is
-    replayed, because what the stopped attempt had already appended is then unknown.
+    one is ignored. The state is the latest delivery time of each sheet; no decoded row is kept.
+    Files that load nothing are appended to ``rejected``, on a replay for a second time.
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        bound = bronze.bind_workbooks(scan_workbooks(batch))
-        ledger = run.ledger("decoded", bound)
-        is_replay = ledger.has(batch_id)
-        new, earlier = ledger.record(bound, batch_id)
-        load.report_rejected_files(bronze.workbook_sheets(new))
-
-        delivery = bronze.workbook_delivery(new)
-        times = bronze.latest_deliveries(delivery.sheets)
-        times, earlier_times = run.ledger("deliveries", times).record(times, batch_id)
-        if is_replay:
-            history = bronze.workbook_delivery(earlier.union(new))
-            load.replace_sheets(raw, history.only(load.sheet_names(times)))
-            return
-
-        loaded = earlier_times.groupBy("source_sheet").agg(F.max("ingested_at").alias("loaded_at"))
-        compared = times.join(loaded, "source_sheet", "left")
-        arrived, held = F.col("ingested_at"), F.col("loaded_at")
-        if renewed := load.sheet_names(compared.where(held.isNull() | (arrived > held))):
-            load.replace_sheets(raw, delivery.only(renewed))
-        if continued := load.sheet_names(compared.where(arrived == held)):
-            more = delivery.only(continued)
-            load.report_missing_fields(more.sheets)
-            raw.append(bronze.current_rows(more.rows, times))
+        with load.decoded_workbooks(batch) as (delivery, unloadable):
+            if any(load.report_rejected_files(unloadable).values()) and rejected:
+                rejected.append(unloadable)
+            times = load.latest_deliveries(delivery.sheets)
+            ledger = run.ledger("deliveries", times, _latest)
+            loaded = _latest(ledger.before(batch_id)).withColumnRenamed("ingested_at", "loaded_at")
+            compared = times.join(loaded, "source_sheet", "left")
+            arrived, held = F.col("ingested_at"), F.col("loaded_at")
+            if renewed := load.sheet_names(compared.where(held.isNull() | (arrived > held))):
+                load.replace_sheets(raw, delivery.only(renewed))
+            if continued := load.sheet_names(compared.where(arrived == held)):
+                more = delivery.only(continued)
+                load.report_missing_fields(more.sheets)
+                _append_once(raw, continued, bronze.current_rows(more.rows, times), run, batch_id)
+            ledger.record(times, batch_id)
 
     raw.create_if_absent()
     return run.each_batch(files, ingest)
+
+
+def _latest(times: DataFrame) -> DataFrame:
+    return times.groupBy("source_sheet").agg(F.max("ingested_at").alias("ingested_at"))
+
+
+def _append_once(raw: Table, sheets: list[str], rows: DataFrame, run: Run, batch_id: int) -> None:
+    """Append to sheets so that a replay adds nothing twice.
+
+    The names of their files are noted first. A replay takes the rows of just those files, which
+    leaves out whatever the stopped attempt had appended, and writes the sheets anew.
+    """
+    held = raw.read_partitions(sheets).withColumn("file", F.col("_metadata.file_name"))
+    files = run.memo("files", held.select("file"), batch_id)
+    if not files.is_complete():
+        files.overwrite(held.select("file").distinct())
+        raw.append(rows)
+        return
+    whole = run.memo("sheets", rows, batch_id)
+    if not whole.is_complete():
+        whole.overwrite(keep_matching(held, files.read(), ["file"]).drop("file").unionByName(rows))
+    raw.replace_partitions(whole.read())

@@ -3,11 +3,20 @@ from pathlib import Path
 
 import pytest
 
+from deedflow.queries.inputs import AS_OF_VARIABLE
 from deedflow.session import build_session
 from deedflow.sources.warehouse import Warehouse
 from tests import samples
 
 
+@pytest.fixture(scope="session", autouse=True)
+def fixed_clock():
+    """The date that the given tables and the SQL statements were made for."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(AS_OF_VARIABLE, "2026-11-15")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -25,6 +34,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def given_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        advice = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(advice, pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -1,6 +1,6 @@
 """Every kind of check is seen passing and failing, and every configured check can fail."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,9 +16,14 @@ from deedflow.operators.checks import (
     in_range,
     known,
     not_null,
+    offending_rows,
     run_checks,
+    unique,
 )
 from deedflow.plans import reconcile, suites
+from deedflow.queries import inputs, quality
+from deedflow.queries.statements import expand
+from tests.compare import assert_same, run_sql
 from tests.samples import LOADED_AT, declaration, frame
 
 
@@ -124,3 +129,36 @@ def test_disagreeing_grains_are_found(spark):
         ("03", 2, 1, 2, 1, 2, 0, True),
         ("04", 0, 0, 0, 1, 1, 1, False),
     ]
+
+
+def test_each_check_lists_as_many_rows_as_it_counts(spark, given_dir):
+    counted = expand("""
+        SELECT table_name, check_name, status, observed AS count
+        FROM (FROM ${raw_quality_gate} UNION ALL FROM ${model_test_suite})
+        WHERE check_name SIMILAR TO '.*_(not_null|range|known|unique)' AND observed > 0
+    """)
+    listed = quality.failed_check_rows(spark, given_dir)
+    counts = listed.groupBy("table_name", "check_name", "status").count()
+    assert_same(counts, run_sql(counted, given_dir))
+
+
+def test_offending_rows_show_their_key_and_the_bad_value(spark):
+    rows = [("a", "x", -1.5), ("a", "y", None), ("b", None, 2.0)]
+    tables = {
+        "t": spark.createDataFrame(rows, "id string, code string, size double"),
+        "codes": spark.createDataFrame([("x",)], "code string"),
+    }
+    checks = [not_null("size"), in_range("size", "> 0", WARN), unique("id"), known("code", "codes")]
+    found = offending_rows(tables, {"t": checks}, {"t": F.col("id")}, ["code", "absent"])
+    assert sorted(found.collect()) == [
+        ("t", "code_known", "fail", "a", "y", None, None, "y", 1),
+        ("t", "id_unique", "fail", "a", None, None, None, None, 2),
+        ("t", "size_not_null", "fail", "a", "y", None, None, None, 1),
+        ("t", "size_range", "warn", "a", "x", None, -1.5, None, 1),
+    ]
+
+
+def test_queries_use_the_current_time_unless_told_another(monkeypatch):
+    assert inputs.run_time() == datetime(2026, 11, 15, tzinfo=UTC)
+    monkeypatch.delenv(inputs.AS_OF_VARIABLE)
+    assert datetime.now(UTC) <= inputs.run_time() <= datetime.now(UTC)

@@ -1,6 +1,8 @@
 """Loading sheets, the postal directory and the code lists into their tables."""
 
+import io
 import logging
+import zipfile
 from collections import defaultdict
 from pathlib import Path
 
@@ -10,9 +12,12 @@ from pyspark.sql import functions as F
 
 from deedflow import schemas
 from deedflow.jobs import load
+from deedflow.plans import audits, bronze
 from deedflow.sources import folders
 from deedflow.sources.tables import Table
+from deedflow.sources.workbooks import read_workbook_files, scan_workbooks
 from tests.samples import HEADERS, PRIVATE_MARK, cells, declaration, frame, land, sheet
+from tests.xlsx_writer import workbook
 
 
 def prices_by_sheet(raw: Table) -> dict[str, list]:
@@ -65,7 +70,7 @@ def test_no_private_value_is_staged_or_stored(spark, warehouse, tmp_path):
     # Under a mistyped header, or in a sheet without headers, a private value is not recognized.
     rows = [[*HEADERS, "Matrícula do Imóvel "], [*cells(declaration()), PRIVATE_MARK]]
     land(tmp_path, 1, "a", {"JAN-2026": rows, "FEV-2026": rows[1:]})
-    with load.decoded_workbooks(spark, str(tmp_path)) as (delivery, _):
+    with load.decoded_workbooks(read_workbook_files(spark, str(tmp_path))) as (delivery, _):
         load.replace_sheets(warehouse.raw, delivery)
         staged = delivery.rows.inputFiles()
         written = [pq.read_table(file) for file in staged + warehouse.raw.read().inputFiles()]
@@ -73,6 +78,35 @@ def test_no_private_value_is_staged_or_stored(spark, warehouse, tmp_path):
     assert PRIVATE_MARK not in repr([table.to_pylist() for table in written])
 
 
+def test_header_drift_keeps_no_text_of_a_sheet_without_headers(spark, tmp_path):
+    land(tmp_path, 1, "a", {"JAN-2026": sheet(1), "FEV-2026": sheet(1)[1:]})
+    files = read_workbook_files(spark, str(tmp_path))
+    drift = audits.workbook_header_drift(scan_workbooks(files, with_rows=False))
+    found = drift.orderBy("tab_no").collect()
+    assert [(row.added, row.status) for row in found] == [([], "pass"), (["(no header row)"], "fail")]
+    written = [pq.read_table(file).to_pylist() for file in drift.inputFiles()]
+    assert written and PRIVATE_MARK not in repr([found, written])
+
+
+def test_rows_stream_out_of_a_file_that_still_loads_nothing_if_damaged(spark, warehouse, tmp_path):
+    land(tmp_path, 1, "sound", {"JAN-2026": sheet(1)})
+    whole = zipfile.ZipFile(io.BytesIO(workbook({"JAN-2026": sheet(*range(1500))})))
+    with zipfile.ZipFile(tmp_path / "20261101T000000" / "damaged.xlsx", "w") as damaged:
+        for name in whole.namelist():
+            # Deliberately cut off near the end of its sheet.
+            part = whole.read(name)
+            damaged.writestr(name, part[:-30] if b"sheetData" in part else part)
+
+    files = read_workbook_files(spark, str(tmp_path))
+    sizes = scan_workbooks(files).where("rows IS NOT NULL").select(F.size("rows"))
+    assert sorted(sizes.collect()) == [(1,), (1000,)]
+    listing = scan_workbooks(files, with_rows=False).select("file_status", "rows")
+    assert sorted(listing.collect()) == [("ok", None), ("unreadable", None)]
+    assert bronze.list_cells(scan_workbooks(files)).select("row_no").distinct().count() == 1
+    assert load.ingest_workbooks(str(tmp_path), warehouse.raw).rejected_files == 1
+    assert prices_by_sheet(warehouse.raw) == {"JAN-2026": ["1"]}
+
+
 def test_a_failing_write_leaves_every_sheet_as_it_was(spark, warehouse):
     rows = frame(spark, schemas.RAW, [declaration(source_sheet=name) for name in ("A", "B")])
     warehouse.raw.replace(rows)

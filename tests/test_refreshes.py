@@ -6,12 +6,14 @@ import pytest
 
 from deedflow import schemas
 from deedflow.cli import REPORTS, main
-from deedflow.jobs import build, restate
-from deedflow.plans import reconcile, silver
+from deedflow.jobs import build, load, restate
+from deedflow.plans import gold, reconcile, silver
 from deedflow.plans.bronze import Delivery
 from deedflow.sources.folders import stored
 from deedflow.sources.tables import Table
 from deedflow.sources.warehouse import Warehouse
+from deedflow.streaming.runs import Run, arriving_workbooks
+from deedflow.streaming.workbooks import ingest_arriving_workbooks
 from tests import samples
 from tests.compare import assert_same, rows_of
 from tests.samples import HEADERS, LOADED_AT, cells, declaration, frame, land, sheet
@@ -36,7 +38,7 @@ def delivery(spark, names: list[str], rows: list[dict]) -> Delivery:
 @pytest.fixture
 def built(spark, warehouse) -> Warehouse:
     rows = [
-        sale("JAN-2026", "2026-01", 100),
+        sale("JAN-2026", "2026-01", 100, bairro=None),
         sale("MAR-2026", "2026-03", 300),
         sale("MAR-2026", "2026-03", 50, bairro="Outro"),
         sale("ABR-2026", "2026-04", 400),
@@ -49,7 +51,7 @@ def built(spark, warehouse) -> Warehouse:
         (warehouse.standards, samples.STANDARDS),
     ]:
         table.replace(frame(spark, table.layout, content))
-    build.rebuild_models(warehouse.bronze(), warehouse, LOADED_AT)
+    build.rebuild(warehouse, LOADED_AT)
     return warehouse
 
 
@@ -82,17 +84,82 @@ def test_a_delivery_restates_old_months_and_the_changes_after_them(built, correc
     ]
 
 
+def stale_sheets(warehouse: Warehouse) -> set[str]:
+    sheets = reconcile.compare_silver(warehouse.bronze(), warehouse.silver.read()).collect()
+    return {row.source_sheet[:3] for row in sheets if row.status == "stale"}
+
+
 def test_a_blocked_update_is_caught_up_by_the_next_one(spark, built, correction):
     before = stored(built.gold["monthly"].read())
-    assert restate.gated_update(built, correction, LOADED_AT).blocked
+    load.replace_sheets(built.raw, correction)
+    assert restate.gated_catch_up(built, LOADED_AT).blocked
     assert_same(built.gold["monthly"].read(), before)
-    sheets = reconcile.compare_silver(built.raw.read(), built.silver.read()).collect()
-    assert {row[0][:3] for row in sheets if row.status == "stale"} == {"ABR", "MAI", "RET"}
+    assert stale_sheets(built) == {"ABR", "MAI", "RET"}
 
     unrelated = delivery(spark, ["JUN-2026"], [sale("JUN-2026", "2026-06", 600)] * 100)
-    assert not restate.gated_update(built, unrelated, LOADED_AT).blocked
+    load.replace_sheets(built.raw, unrelated)
+    verdict = restate.gated_catch_up(built, LOADED_AT)
+    assert (verdict.blocked, verdict.report.count()) == (False, 12 + 46)
+    assert_equals_a_rebuild(built)
+    assert stale_sheets(built) == set()
+
+
+def test_an_update_finds_what_an_ingest_and_a_watch_replaced(spark, built, tmp_path):
+    land(tmp_path / "ingested", 2, "empties 1995", {"RET-2026": sheet()})
+    load.ingest_workbooks(str(tmp_path / "ingested"), built.raw)
+    land(tmp_path / "watched", 3, "moves April to January", {"ABR-2026": sheet(7)})
+    files = arriving_workbooks(spark, str(tmp_path / "watched"))
+    ingest_arriving_workbooks(files, built.raw, Run(str(tmp_path / "state"))).awaitTermination()
+
+    restate.apply_delivery(built, delivery(spark, ["RET-2026"], []), LOADED_AT)
+
+    assert_equals_a_rebuild(built)
+    assert rows_of(built.gold["monthly"].read().select(gold.MONTH)) == [("2026-01",), ("2026-03",)]
+
+
+@pytest.mark.parametrize("command", ["load-postal", "load-codes", "blocked refresh"])
+def test_an_update_leaves_no_mix_of_lookup_editions(spark, built, correction, tmp_path, command):
+    postal, uses = tmp_path / "postal.csv", tmp_path / "uses.csv"
+    postal.write_text("header\n01000001,Rua A,,Vila Nova,1,1\n")
+    uses.write_text(",".join(schemas.USE_CODES) + "\n07,TERRENO,SOLO\n")
+    if command == "load-postal":
+        load.load_postal_directory(str(postal), built.postal)
+    elif command == "load-codes":
+        load.load_code_list(str(uses), built.uses)
+    else:
+        land(tmp_path / "landing", 2, "too few rows", {"MAR-2026": sheet(1)})
+        inputs = build.Inputs(str(tmp_path / "landing"), str(postal), str(uses), str(uses))
+        assert build.full_refresh(spark, inputs, built.root, LOADED_AT).blocked
+    assert stale_sheets(built) == {"JAN", "MAR", "ABR", "RET"}
+
+    restate.apply_delivery(built, correction, LOADED_AT)
     assert_equals_a_rebuild(built)
-    assert built.stale_parts.read().isEmpty()
+
+
+def test_only_the_groups_whose_sales_changed_are_recomputed(spark, built, monkeypatch):
+    recomputed, restate_table = {}, restate.restate_table
+
+    def counting(table, model, stale, counts, built_at):
+        recomputed[len(model.keys)] = counts.where("measure = 0").count()
+        restate_table(table, model, stale, counts, built_at)
+
+    monkeypatch.setattr(restate, "restate_table", counting)
+    rows = [sale("MAR-2026", "2026-03", 300), sale("MAR-2026", "2026-03", 55, bairro="Outro")]
+    restate.apply_delivery(built, delivery(spark, ["MAR-2026"], rows), LATER)
+
+    assert recomputed == {1: 2, 2: 1, 3: 1}
+    assert built.silver.read().where(f"created_at > '{LOADED_AT}'").count() == 2
+    files = built.gold["monthly"].read().inputFiles()
+    restate.catch_up(built, LATER)
+    assert built.gold["monthly"].read().inputFiles() == files
+
+
+def test_a_failed_rebuild_leaves_silver_readable(built):
+    failing = built.raw.read().where("assert_true(valor_transacao != '400', 'lost') IS NULL")
+    with pytest.raises(Exception, match="lost"):
+        build.rebuild_models(built.bronze()._replace(raw=failing), built, LATER)
+    assert built.silver.read().count() == 5
+    assert built.silver.replace(stored(built.silver.read_partitions(["MAR-2026"]))).count() == 2
 
 
 def test_tables_whose_write_was_cut_off_are_rebuilt(spark, built, correction):
@@ -179,5 +246,16 @@ def test_the_command_line_runs_a_month_from_files_to_reports(spark, warehouse, t
     assert run("sql", request, "--bind", "month=2026-02", f"--csv={tmp_path / 'out'}") == 0
     assert spark.read.csv(str(tmp_path / "out"), header=True).collect() == [("3",)]
 
+    capsys.readouterr()
+    assert [run("update"), run("findings", "--check", "transaction_id_unique")] == [0, 0]
+    assert "|silver    |transaction_id_unique|warn  |" in capsys.readouterr().out
+
+    land(landing, 4, "more", {"MAR-2026": sheet(1)})
+    land(landing, 4, "only notes", {"Notes": []})
+    assert (run("update", books), warehouse.raw.read().count()) == (1, 104)
+    assert (run("refresh", books, postal, *codes), warehouse.silver.read().count()) == (1, 105)
+    assert warehouse.run_report.read().where("status = 'fail'").isEmpty()
+    assert [row.file_status for row in warehouse.rejected_files.read().collect()] == ["no_month_sheet"]
+
     assert run("report", "ranking", "--start", "2026-1") == 2
     assert run("ingest", f"--workbooks={tmp_path / 'absent'}") == 2

@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from deedflow.jobs.restate import in_groups
+from deedflow.operators import distributions
 from deedflow.operators.joins import lookup
 from deedflow.plans import gold, reports, silver
-from deedflow.queries import inputs, loading, models
+from deedflow.queries import inputs, loading, models, quality
 from deedflow.sources.warehouse import Warehouse
 from deedflow.streaming.runs import arriving_workbooks
 
@@ -37,7 +39,7 @@ def session(spark):
 def test_silver_neither_shuffles_sales_nor_leaves_the_jvm(session, given_dir, plan_of, size):
     session.conf.set("spark.sql.adaptive.enabled", False)
     bronze = Warehouse(session, str(Path(given_dir).with_name(size))).bronze()
-    sales = silver.silver_transactions(bronze, inputs.AS_OF)
+    sales = silver.silver_transactions(bronze, inputs.run_time())
     plan = plan_of(sales)
     assert re.findall(r" Exchange \w+\((\w+)", plan) == ["cep"]
     assert "Python" not in plan
@@ -46,7 +48,7 @@ def test_silver_neither_shuffles_sales_nor_leaves_the_jvm(session, given_dir, pl
 
 
 def test_medians_scan_few_columns_once_and_hold_no_group(session, given_dir, plan_of):
-    ranking = gold.RANKING.build(inputs.sales(session, given_dir, gold.PLACE), inputs.AS_OF)
+    ranking = gold.RANKING.build(inputs.sales(session, given_dir, gold.PLACE), inputs.run_time())
     ranking.collect()
     plan = plan_of(ranking)
     scans = re.findall(r"raw_transactions.*ReadSchema: struct<(.*)>", plan)
@@ -54,12 +56,36 @@ def test_medians_scan_few_columns_once_and_hold_no_group(session, given_dir, pla
     assert not re.search("percentile|collect_list", plan)
 
 
+def test_a_million_ratios_in_one_bucket_leave_few_to_sort(session):
+    ratios = session.range(10**6).selectExpr("0 AS group", "1 + id * 1e-10 AS ratio")
+    counts = distributions.count_values(ratios, ["group"], ["ratio"])
+    arguments = counts, ["group"], ["ratio"], {}, distributions.CUTS_FOR_DOUBLES
+    assert distributions.around_the_middle(*arguments).count() == 2
+    median = ((1 + 499_999 * 1e-10) + (1 + 500_000 * 1e-10)) / 2
+    assert distributions.summarize_counts(*arguments).collect() == [(0, 10**6, median)]
+
+
 def test_stale_months_reach_the_scan_of_silver(session, given_dir, plan_of):
     counts = gold.RANKING.count_prices(models.silver_transactions(session, given_dir))
     plan = plan_of(counts.where(F.col(gold.MONTH).isin("2026-01", "2026-02")))
     assert "PushedFilters: [In(month_year, [2026-01,2026-02])]" in plan
 
 
+def test_restating_one_month_reads_a_small_part_of_silver(session, warehouse):
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    table = Warehouse(session, warehouse.root).silver
+    columns = {name: F.lit(None).cast(sql_type) for name, sql_type in table.layout.items()}
+    columns |= {"source_sheet": F.lit("A"), gold.MONTH: F.expr("concat('2026-0', id % 8 + 1)")}
+    sales = table.replace(session.range(0, 160_000, 1, 1).withColumns(columns))
+
+    stale = session.createDataFrame([("2026-03",)], [gold.MONTH])
+    selected = in_groups(sales, stale).select(gold.MONTH)
+
+    assert len(selected.collect()) == 20_000
+    scan = selected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_a_hot_key_is_split_when_the_lookup_is_too_big_to_broadcast(session, plan_of):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
@@ -88,6 +114,28 @@ def test_private_cells_reach_no_shuffle_file(session, given_dir, plan_of, query)
     assert " Exchange " not in plan_of(query(session, given_dir))
 
 
+def test_private_cells_are_not_shuffled_even_without_automatic_broadcasts(
+    session, given_dir, plan_of, monkeypatch
+):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert " Exchange " not in plan_of(loading.bind_sheet_rows(session, given_dir))
+    monkeypatch.setattr("deedflow.plans.bronze.MAX_SHEETS_AT_ONCE", 3)
+    with pytest.raises(ValueError, match="at most 3 sheets"):
+        loading.bind_sheet_rows(session, given_dir)
+
+
+def test_silver_checks_do_not_parse_the_raw_table_again(session, given_dir, plan_of):
+    assert "raw_transactions" not in plan_of(quality.silver_checks(session, given_dir))
+
+
+def test_chosen_neighborhoods_reach_the_scan_of_a_view(session, warehouse, plan_of):
+    table = Warehouse(session, warehouse.root).gold["ranking"]
+    table.create_if_absent()
+    table.read().createTempView("ranking")
+    chosen = reports.query_ranking_view(session, "ranking", reports.Selection(places=["A", "B'"]))
+    assert "In(bairro_normalized, [A,B'])" in plan_of(chosen)
+
+
 def test_streamed_workbooks_reach_no_shuffle_file(session, given_dir, plan_of):
     larger = Path(given_dir).with_name("sf0.1") / "workbook_files.parquet"
     assert "Exchange" not in plan_of(arriving_workbooks(session, str(larger)))

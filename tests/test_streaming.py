@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from deedflow import schemas
+from deedflow.operators.distributions import merge_counts
 from deedflow.plans import audits, gold, silver
 from deedflow.sources.warehouse import Warehouse
 from deedflow.streaming import sales
@@ -84,6 +85,17 @@ def test_gold_stays_exact(source, warehouse, feed, name):
     assert_same(table.read().drop("created_at"), expected.drop("created_at"))
 
 
+def test_a_ledger_stays_small_over_many_batches_and_counts_replays_once(spark, tmp_path):
+    def counts(batch_id: int):
+        return spark.range(1).selectExpr("'price' AS value", f"{2**batch_id}L AS frequency")
+
+    ledger = Run(str(tmp_path)).ledger("counts", counts(0), merge_counts)
+    for batch_id in sorted([*range(13), 0, 3, 7, 8]):
+        recorded = ledger.record(counts(batch_id), batch_id).collect()
+        assert sum(row.frequency for row in recorded) == 2 ** (batch_id + 1) - 1
+    assert sorted(row.batches for row in ledger.table.read().collect()) == [8, 12, 13]
+
+
 def test_each_key_passes_once(source, warehouse, feed):
     feed(lambda raw, run: sales.append_new_keys(raw, warehouse.sale_keys, run))
     expected = silver.valid_sales(source.raw.read()).select(*schemas.SALE_KEYS).distinct()
@@ -128,3 +140,19 @@ def test_workbooks_load_in_any_order(spark, warehouse, tmp_path):
 
     land(landing, 6, "between", {"FEV-2026": sheet(7), "MAR-2026": sheet(8), "ABR-2026": sheet(9)})
     assert load(run) == ["ABR 9", *current]
+
+
+def test_one_file_per_batch_skips_none_and_keeps_no_decoded_row(spark, warehouse, tmp_path):
+    landing, state = tmp_path / "landing", tmp_path / "state"
+    for price in (1, 2, 3):
+        land(landing, 5, f"part {price}", {"JAN-2026": sheet(price)})
+        dated = LOADED_AT.replace(year=2000 + price).timestamp()
+        os.utime(next(landing.glob(f"*/part {price}.xlsx")), (0, dated))
+    files = arriving_workbooks(spark, str(landing), files_per_batch=1)
+    query = ingest_arriving_workbooks(files, warehouse.raw, Run(str(state)))
+    query.awaitTermination()
+
+    assert query.lastProgress["batchId"] == 2
+    assert sorted(row.valor_transacao for row in warehouse.raw.read().collect()) == ["1", "2", "3"]
+    kept = {name for file in state.rglob("*.parquet") for name in pq.read_schema(file).names}
+    assert kept == {"ingested_at", "file"}

@@ -15,6 +15,7 @@ from deedflow.plans import audits, bronze
 from deedflow.queries import loading, refreshes, streams
 from deedflow.queries.statements import expand, statement
 from deedflow.sources.workbooks import read_workbook_files, scan_workbooks
+from tests import samples
 from tests.compare import assert_same, rows_of, run_sql
 from tests.samples import LOADED_AT, PRIVATE_MARK, arrow_table, frame, land, sheet
 from tests.xlsx_writer import (
@@ -254,3 +255,33 @@ def test_corrected_workbooks_unblock_the_build(spark, given_dir, raw_after_inges
         (1, *before, "fail", None, None, None, None),
         (2, *after, "warn", *map(sizes.get, ["silver", "monthly", "ranking", "segments"])),
     ]
+
+
+def test_monthly_updates_stop_at_each_stage_and_end_like_a_rebuild(spark, tmp_path):
+    def day(number: int) -> datetime:
+        return samples.LOADED_AT + timedelta(days=number)
+
+    unnamed = samples.cells(samples.declaration(sql_cadastro=None))
+    deliveries = [
+        (1, workbook({"FEV-2026": samples.sheet(1)})),
+        (1, b"made up, and no workbook"),
+        (2, workbook({"MAR-2026": samples.sheet(2, 3), "ABR-2026": [samples.HEADERS, unnamed]})),
+        (3, workbook({"ABR-2026": samples.sheet(4, 5, 6)})),
+    ]
+    data_dir = samples.write_tables(
+        tmp_path,
+        raw_transactions=[samples.declaration()] * 101,
+        workbook_files=[(n, f"{n}.xlsx", day(d), book) for n, (d, book) in enumerate(deliveries)],
+    )
+    report = refreshes.gated_monthly_updates(spark, data_dir).toArrow().to_pylist()
+
+    def summary(number: int) -> tuple:
+        lines = [line for line in report if line["delivered_at"] == day(number)]
+        sizes = {x["table_name"]: x["observed"] for x in lines if x["check_name"] == "rows_stored"}
+        failed = [line["check_name"] for line in lines if line["status"] == "fail"]
+        return len(lines), sizes["raw"], sizes["silver"], failed
+
+    assert list(report[0]) == ["delivered_at", *schemas.CHECK_REPORT]
+    assert summary(1) == (2 + 5, 101, 101, ["unreadable"])
+    assert summary(2) == (2 + 12 + 5, 104, 101, ["sql_cadastro_not_null"])
+    assert summary(3) == (2 + 12 + 46 + 5, 106, 106, [])
