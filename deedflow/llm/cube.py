@@ -13,6 +13,7 @@ from itertools import product
 import numpy as np
 
 _TOLERANCE = 1e-9
+_APPROACHES = 12
 
 
 def fly(
@@ -40,7 +41,21 @@ def finish(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator
 
     The largest open unit moves against all the others, so that those left for the landing tend to
     be small. They are rounded in the way that misses the tokens, and then the documents, least.
+
+    A unit that outweighs all the others can still be left over. So a landing that misses by more
+    than a typical unit is tried again, at the cost of exact probabilities, and if that does not
+    help, again without holding the number of documents.
     """
+    tokens, landings = amounts[:, 0], {}
+    for held in [amounts] * _APPROACHES + [amounts[:, :1]] * _APPROACHES:
+        landed = _approach(chances, held, random)
+        landings[abs((landed - chances) @ tokens)] = landed
+        if min(landings) <= np.median(tokens):
+            break
+    return landings[min(landings)]
+
+
+def _approach(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator) -> np.ndarray:
     chances = chances.copy()
     while len(undecided := _undecided(chances)):
         freedom = np.sqrt(chances[undecided] * (1 - chances[undecided]))

@@ -15,9 +15,9 @@ def seen(spark, given_dir) -> dict[str, list[dict]]:
     seen = {}
 
     def recorded(name, stage):
-        def run(spark, docs, data_dir):
+        def run(spark, docs, *locations):
             seen[name] = docs.toArrow().to_pylist()
-            return stage(spark, docs, data_dir)
+            return stage(spark, docs, *locations)
 
         return name, run
 

@@ -48,6 +48,13 @@ def test_each_unit_is_drawn_with_its_probability():
     assert np.mean(draws, axis=0) == pytest.approx(start, abs=0.06)
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_a_document_as_long_as_all_others_does_not_spoil_the_target(seed):
+    amounts, start = amounts_of([20_000, *range(100, 700, 12)]), np.full(51, 0.2)
+    landed = cube.finish(start, amounts, np.random.default_rng(seed))
+    assert landed @ amounts[:, 0] == pytest.approx(start @ amounts[:, 0], rel=0.1)
+
+
 def test_a_hot_source_is_balanced_over_levels_whatever_the_partitioning(spark):
     chance = random.Random(6)
     rows = [(n, "", "hot" if n % 6 else "cold", chance.randint(1, 99)) for n in range(1200)]
