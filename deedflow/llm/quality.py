@@ -33,6 +33,19 @@ SHARES = (
 )
 STATISTICS = MAGNITUDES + SHARES
 
+# What ten words of ordinary prose add to a statistic's numerator and denominator, if not 0 and 10.
+_TEN_PLAIN_WORDS = {
+    "words": (0, 0),
+    "word_length": (50, 10),
+    "line_length": (10, 0.5),
+    "capitals": (1.5, 50),
+    "digits": (0, 50),
+    "punctuation": (1.5, 50),
+    "symbols": (0, 50),
+    "short_words": (4, 10),
+    "repeated_lines": (0, 1),
+}
+
 _SENTENCE_PUNCTUATION = ".,;:?'\"()-’“”«»¿¡。，、"
 _SMALL, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL, _SPACE = _KINDS = range(6)
 _BATCH_BYTES = 2**20
@@ -41,10 +54,11 @@ _LEAST_VARIANCE = 1e-3
 
 
 def statistics(text: Column | str) -> Column:
-    """The :data:`STATISTICS` of a text, as an array. A null or empty text has all zeros.
+    """The :data:`STATISTICS` of a text, as an array. A text without words has all zeros.
 
     Magnitudes are taken as logarithms and shares as the arcsine of their root, which brings both
-    closer to a normal distribution.
+    closer to a normal distribution. Ratios are smoothed with ten words of ordinary prose, because
+    chance alone would make outliers of very short texts.
     """
 
     @F.arrow_udf("array<double>")
@@ -95,7 +109,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def fit(
-    measured: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.2
+    measured: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.05
 ) -> QualityModel:
     """Fit the classes to all rows of :func:`measure` whose ``doc_id`` has a ``label``, 0 or 1.
 
@@ -146,6 +160,17 @@ def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _measure(texts: pa.Array) -> np.ndarray:
+    ratios = {}
+    for name, (part, whole) in _fractions(texts).items():
+        more_part, more_whole = _TEN_PLAIN_WORDS.get(name, (0, 10))
+        ratios[name] = (part + more_part) / (whole + more_whole)
+    magnitudes = [np.log1p(ratios[name]) for name in MAGNITUDES]
+    shares = [np.arcsin(np.sqrt(ratios[name])) for name in SHARES]
+    return np.column_stack(magnitudes + shares) * (ratios["words"] > 0)[:, None]
+
+
+def _fractions(texts: pa.Array) -> dict[str, tuple]:
+    """Each statistic as a numerator and a denominator per text."""
     characters = _count_characters(texts)
     visible = characters[:_SPACE].sum(axis=0)
     words, lines = arrays.split_words(texts), arrays.split_words(texts, b"\n\r")
@@ -168,7 +193,7 @@ def _measure(texts: pa.Array) -> np.ndarray:
     np.maximum.at(commonest, *_tally(text_of, words.codes))
     with_letters = words_that(pc.match_substring_regex(words.vocabulary, r"\pL"))
 
-    fractions = {
+    return {
         "words": (n_words, 1),
         "word_length": (visible, n_words),
         "line_length": (n_words, n_lines),
@@ -183,11 +208,6 @@ def _measure(texts: pa.Array) -> np.ndarray:
         "repeated_word_pairs": (per_text(pair_text) - distinct_pairs, n_words),
         "repeated_lines": (n_lines - distinct_lines, n_lines),
     }
-    ratios = {name: part / np.maximum(whole, 1) for name, (part, whole) in fractions.items()}
-    return np.column_stack(
-        [np.log1p(ratios[name]) for name in MAGNITUDES]
-        + [np.arcsin(np.sqrt(ratios[name])) for name in SHARES]
-    )
 
 
 def _tally(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,8 +16,8 @@ LABELS = "doc_id long, label int"
 def test_statistics_count_the_whole_text(spark):
     rows = [(0, "Ab Ab 12 #.\nAb Ab 12 #."), (1, None), (2, " \n"), (3, "é " * 600_000 + "X")]
     measured = dict(quality.measure(documents(spark, rows)).collect())
-    assert np.expm1(measured[0][:3]) == pytest.approx([8, 2, 4])
-    shares = [4 / 8, 4 / 16, 2 / 16, 2 / 16, 1, 4 / 8, 2 / 8, 3 / 8, 3 / 8, 1 / 2]
+    assert np.expm1(measured[0][:3]) == pytest.approx([8, 66 / 18, 18 / 2.5])
+    shares = [5.5 / 58, 4 / 66, 3.5 / 66, 2 / 66, 12 / 18, 4 / 18, 2 / 18, 3 / 18, 3 / 18, 1 / 3]
     assert np.sin(measured[0][3:]) ** 2 == pytest.approx(shares)
     assert not any(measured[1] + measured[2])
     assert np.expm1(measured[3][0]) == pytest.approx(600_001) and measured[3][3] > 0
