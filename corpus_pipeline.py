@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables. All but the last return documents, with the columns that they were given.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.llm import mixing, phrase_index, quality, queries, simhash
@@ -34,9 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.apply_mix(docs, plan)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write a record for each row, repeats included, and describe the records as read back."""
-    return queries.write_and_audit(docs)
+    return queries.write_and_audit(docs, output)
 
 
 STAGES = [
@@ -48,15 +52,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and write the token files to a new folder.
 
-    Each stage reads its input from Parquet in the shared folder, so a lost executor never repeats
-    an earlier stage. Those tables are removed once the token files are complete.
+    That is ``output``, or else one below ``spark.checkpoint.dir``. Each stage reads its input from
+    Parquet in the shared folder, so a lost executor never repeats an earlier stage. Such a table
+    is removed as soon as the next one is complete.
     """
-    (_, first), *later = STAGES
-    docs = first(spark, queries.read_table(spark, sf_dir, "documents"), sf_dir)
-    with scratch(spark) as store:
-        for _, stage in later:
-            docs = stage(spark, store(docs), sf_dir)
-    return docs
+    *selecting, (_, write) = STAGES
+    docs = queries.read_table(spark, sf_dir, "documents")
+    with ExitStack() as previous:
+        for _, stage in selecting:
+            with ExitStack() as current:
+                store = current.enter_context(scratch(spark))
+                docs = store(stage(spark, docs, sf_dir))
+                previous.close()
+                previous.push(current.pop_all())
+        return write(spark, docs, sf_dir, output)
