@@ -155,4 +155,4 @@ def test_one_file_per_batch_skips_none_and_keeps_no_decoded_row(spark, warehouse
     assert query.lastProgress["batchId"] == 2
     assert sorted(row.valor_transacao for row in warehouse.raw.read().collect()) == ["1", "2", "3"]
     kept = {name for file in state.rglob("*.parquet") for name in pq.read_schema(file).names}
-    assert kept == {"ingested_at", "file"}
+    assert kept == {"source_sheet", "ingested_at", "file"}
