@@ -7,6 +7,7 @@ it and Spark know: a shared mount, HDFS, S3 or GCS.
 """
 
 import dataclasses
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain, groupby
@@ -15,7 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +53,9 @@ class TokenRecords:
         if not 0 <= end_id < 2**31:
             raise ValueError("end_id must fit a non-negative 32-bit integer")
         written = cls(spark, path.rstrip("/"))
-        definition, folder = Path(tokenizer_file).read_text("utf-8"), written._data_uri()
+        folder = written._data_uri()
+        definition = Path(tokenizer_file).read_text("utf-8")
+        tokenizer = spark.sparkContext.broadcast({"definition": definition})
 
         order = [F.asc_nulls_last("doc_id"), "text_hash"]
         # The origin lets a range end between copies of one row, however many there are.
@@ -63,7 +66,7 @@ class TokenRecords:
             .select("doc_id", "text")
         )
         entries = ordered.mapInArrow(
-            lambda batches: _write_shard(batches, folder, definition, end_id), _ENTRIES
+            lambda batches: _write_shard(batches, folder, tokenizer, end_id), _ENTRIES
         )
         with folders.scratch(spark) as store:
             _number_across_shards(store(entries)).write.parquet(f"{written.path}/index")
@@ -120,8 +123,17 @@ def _shard_file(folder: str, shard: int) -> str:
     return f"{folder}/part-{shard:08d}.records"
 
 
+def _worker_encoder(tokenizer: Broadcast) -> Encoder:
+    """One encoder for all tasks of a worker, kept with the worker's copy of the broadcast."""
+    if "encoder" not in tokenizer.value:
+        # A task has one core, on which the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
+    return tokenizer.value["encoder"]
+
+
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], uri: str, definition: str, end_id: int
+    batches: Iterator[pa.RecordBatch], uri: str, tokenizer: Broadcast, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Write the rows of one task to one file, and yield their entries.
 
@@ -131,7 +143,7 @@ def _write_shard(
     batches = arrays.bounded(batches, _ENCODE_BYTES)
     if (first := next(batches, None)) is None:
         return
-    task, encoder = TaskContext.get(), Encoder(definition)
+    task, encoder = TaskContext.get(), _worker_encoder(tokenizer)
     files, folder = pyarrow.fs.FileSystem.from_uri(uri)
     files.create_dir(folder)
     unfinished = f"{folder}/.attempt-{task.taskAttemptId()}"

@@ -1,6 +1,7 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library."""
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,6 @@ _WORDWISE_NORMALIZERS = (
 )
 _WORDWISE_SPLITTERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -30,13 +30,16 @@ _WORDWISE_SPLITTERS = (
         "invert": True,
     },
 )
+# Those steps end a token between such a word and such punctuation, and normalize neither further.
+_PLAIN_WORD, _PUNCTUATION = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$", '!"#$%&()*+,-./:;=?@|'
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
     If the tokenizer begins by splitting at white space and dropping it, a word has the same ids
-    wherever it stands. Each distinct word is then encoded once, which is several times faster.
+    wherever it stands. Each distinct word is then encoded once and remembered, within a fixed
+    memory, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -44,6 +47,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._wordwise = _is_wordwise(json.loads(definition))
+        normalizer = self._tokenizer.normalizer
+        self._folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -62,7 +67,23 @@ class Encoder:
             yield from np.split(ids.values.to_numpy(), cuts)
 
     def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
-        places = pc.index_in(vocabulary, self._known_words).fill_null(-1).to_numpy().copy()
+        """The ids of each word, joined from those of its stem and its closing punctuation."""
+        data, bounds = arrays.raw_bytes(vocabulary)
+        stems = pc.ascii_rtrim(vocabulary, _PUNCTUATION)
+        is_plain = pc.match_substring_regex(stems, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        cuts = np.repeat(bounds, 2)[1:]
+        cuts[1::2][is_plain] = (bounds[:-1] + pc.binary_length(stems).to_numpy())[is_plain]
+        halves = arrays.strings(data, cuts)
+        if self._folds_case:
+            halves = pc.if_else(is_plain.repeat(2), pc.ascii_lower(halves), halves)
+        halves = halves.dictionary_encode()
+        ids = self._recall(halves.dictionary).take(halves.indices)
+        return arrays.lists(ids.values, ids.offsets.to_numpy()[::2])
+
+    def _recall(self, vocabulary: pa.Array) -> pa.Array:
+        asked = pc.index_in(self._known_words, vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(vocabulary), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         is_new = places < 0
         places[is_new] = len(self._known_words) + np.arange(is_new.sum())
         new_words = vocabulary.filter(is_new)
@@ -92,6 +113,6 @@ def _is_wordwise(definition: dict) -> bool:
         all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and splitter in _WORDWISE_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in later)
-        and all(token.split() == [token] for token in added)
+        and all(re.fullmatch(r"[<\[]\S*", token) for token in added)
         and not definition["model"].get("dropout")
     )
