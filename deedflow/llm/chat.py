@@ -60,7 +60,7 @@ class Template:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.opening)), ""), turn)
 
     def _start_of_control_string(self) -> str:
-        options = (rf"\{marker[0]}(?=\\*+{re.escape(marker[1:])})" for marker in self.control_strings)
+        options = (rf"\{mark[0]}(?=\\*+{re.escape(mark[1:])})" for mark in self.control_strings)
         return rf"(?=[<\[])({'|'.join(options)})"
 
 

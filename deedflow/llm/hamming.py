@@ -79,7 +79,7 @@ def spanning_links(
         raise ValueError(f"The distance must be from 0 to {MAX_DISTANCE}")
     partitions = plan_partitions(fingerprints, distance)
     masks = F.array(*(F.lit(_mask(partition.bits)).cast("long") for partition in partitions))
-    members = fingerprints.select(F.col("fingerprint").alias("other"), F.explode(masks).alias("mask"))
+    members = fingerprints.select("fingerprint", F.explode(masks)).toDF("other", "mask")
     members = members.withColumn("key", F.col("other").bitwiseAND(F.col("mask")))
     crowded = store(members.groupBy(*_BUCKET).count().where(F.col("count") > crowd).drop("count"))
     # A crowded bucket is represented by one row without a member.

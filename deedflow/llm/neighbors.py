@@ -27,7 +27,7 @@ _RESULTS = "query long, query_id long, vec_id long, score long"
 
 
 def quantize(vector: Column | str, scale: float) -> Column:
-    """``floor(scale * x)`` of each component, or null for one that is not finite or fits no long."""
+    """``floor(scale * x)`` of each component, or null if that is not finite or fits no long."""
 
     def step(component: Column) -> Column:
         scaled = component.cast("double") * scale

@@ -176,15 +176,17 @@ _CERTAIN = (
 _CAPITALISED = "[A-ZÀ-Þ][a-zß-ÿ]{1,30}"
 _TITLE = r"(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?|Dear)\b"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?:\.| dot | ?[\[(]dot[\])] ?)"
+_LABEL = r"[\w-]{1,63}"
+_NATIONAL_NUMBER = r"(?:\(\d{2,4}\) ?|\d{2,4}[ ./-])\d{3,4}[ .-]?\d{4}"
 # Loose shapes that only propose a span, in their first group. An earlier one wins an overlap.
 _PROPOSED = tuple(
     (kind, re.compile(pattern))
     for kind, pattern in (
-        ("email", rf"(?<![\w.+-])([\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,4}})"),
+        ("email", rf"(?<![\w.+-])([\w.+-]{{1,64}}+{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,4}})"),
         ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b"),
         ("ssn", r"(?<![\w-])([0-9]{3}[ -][0-9]{2}[ -][0-9]{4})(?![\w-])"),
         ("birthdate", r"(?<![\w.])(\d\d?[./]\d\d?[./]\d{4}|\d{4}-\d\d-\d\d)\b"),
-        ("phone", r"(?<![\w+.-])(?<!\d )((?:\(\d{2,4}\) ?|\d{2,4}[ ./-])\d{3,4}[ .-]?\d{4})\b(?![ .-]\d)"),
+        ("phone", rf"(?<![\w+.-])(?<!\d )({_NATIONAL_NUMBER})\b(?![ .-]\d)"),
         ("address", rf"\b([0-9]{{1,5}}(?: {_CAPITALISED}){{2,3}})\b"),
         ("secret", r"""(?:=|:(?<=(?i:word|sswd|cret|oken):)) ?["']?([^\s"',;]{6,}+)"""),
         ("secret", r"(?<![\w-])(?=[\w-]{20})((?=[\w-]*?[0-9])[\w-]++|[A-Z]{20}\b)"),

@@ -26,8 +26,7 @@ from deedflow.llm.tokens import Encoder
 from deedflow.operators.joins import lookup
 from deedflow.sources import folders
 
-_INDEX = "record long, doc_id long, start long, n_tokens long, shard int, offset long, length long"
-_ENTRIES = "shard int, record long, doc_id long, start long, n_tokens long, offset long, length long"
+_INDEX = "record long, doc_id long, start long, n_tokens long, offset long, length long, shard int"
 _ENCODE_BYTES = 2**22
 _READ_BYTES = 2**22
 
@@ -66,7 +65,7 @@ class TokenRecords:
             .select("doc_id", "text")
         )
         entries = ordered.mapInArrow(
-            lambda batches: _write_shard(batches, folder, tokenizer, end_id), _ENTRIES
+            lambda batches: _write_shard(batches, folder, tokenizer, end_id), _INDEX
         )
         with folders.scratch(spark) as store:
             _number_across_shards(store(entries)).write.parquet(f"{written.path}/index")
@@ -115,7 +114,7 @@ def _number_across_shards(entries: DataFrame) -> DataFrame:
         (F.col("record") + F.col("records")).alias("record"),
         "doc_id",
         (F.col("start") + F.col("tokens")).alias("start"),
-        *("n_tokens", "shard", "offset", "length"),
+        *("n_tokens", "offset", "length", "shard"),
     )
 
 
@@ -135,7 +134,7 @@ def _worker_encoder(tokenizer: Broadcast) -> Encoder:
 def _write_shard(
     batches: Iterator[pa.RecordBatch], uri: str, tokenizer: Broadcast, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    """Write the rows of one task to one file, and yield their entries.
+    """Write the rows of one task to one file, and yield their entries, counted from its start.
 
     Each attempt writes under a hidden name of its own and renames the file when it is whole. All
     attempts produce the same bytes, so it does not matter which of them ends last.
@@ -158,7 +157,7 @@ def _write_shard(
                 n_records, n_tokens = n_records + 1, n_tokens + len(ids) + 1
             columns = [pa.array(column, pa.int64()) for column in zip(*entries, strict=True)]
             shard = np.full(len(entries), task.partitionId(), np.int32)
-            yield pa.record_batch([shard, *columns], names=_ENTRIES.split()[::2])
+            yield pa.record_batch([*columns, shard], names=_INDEX.split()[::2])
     files.move(unfinished, _shard_file(folder, task.partitionId()))
 
 

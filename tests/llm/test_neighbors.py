@@ -45,7 +45,8 @@ def test_fewer_vectors_than_k_are_all_returned(spark, rows):
 
 def test_bounds_prune_clustered_vectors_and_a_shared_floor_prunes_more():
     chance = np.random.default_rng(0)
-    vectors = chance.integers(-999, 999, (64, 16)).repeat(64, 0) + chance.integers(-9, 9, (4096, 16))
+    centres = chance.integers(-999, 999, (64, 16))
+    vectors = centres.repeat(64, axis=0) + chance.integers(-9, 9, (4096, 16))
     tree = dict(ball_tree.build(np.arange(4096), vectors, leaf_size=16))
 
     def search(floor: int) -> ball_tree.Search:

@@ -15,7 +15,8 @@ ITEMS = "item_id long, text string"
 
 def babble(chance: random.Random, longest: int) -> str:
     words = chance.choices(["a", "B", "b", "c1", "É", "é"], [6, 2, 2, 2, 1, 1], k=longest)
-    return "".join(w + chance.choice([" ", ", ", "_", "\n"]) for w in words[chance.randrange(longest) :])
+    some = words[chance.randrange(longest) :]
+    return "".join(word + chance.choice([" ", ", ", "_", "\n"]) for word in some)
 
 
 CHANCE = random.Random(2)
@@ -86,7 +87,8 @@ def test_odd_rows_are_judged_each_by_its_own_text(spark):
 
 
 def test_empty_tables_give_no_hits(spark, index):
-    assert [row.n_hit for row in contamination(index, table(spark, [], ITEMS)).collect()] == [0] * 44
+    report = contamination(index, table(spark, [], ITEMS)).collect()
+    assert [row.n_hit for row in report] == [0] * len(DOCS)
     nothing = PhraseIndex.build(documents(spark, []))
     assert contamination(nothing, table(spark, TESTS, ITEMS)).collect() == []
 

@@ -40,7 +40,8 @@ def scan(data: bytes):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_agrees_with_the_tokenizer(tokenizer_dir, name):
     chance, file = random.Random(11), f"{tokenizer_dir}/{name}"
-    pieces = [*" \n\t\x0b\x1c\x85\xa0\x00.,!'<Σİ\u0301J\u030c7😀", "'s", "Thé", "the", "<|endoftext|>"]
+    pieces = [*" \n\t\x0b\x1c\x85\xa0\x00.,!'<Σİ\u0301J\u030c7😀"]
+    pieces += ["'s", "Thé", "the", "<|endoftext|>"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(4000)]
     encoder = Encoder(Path(file).read_text("utf-8"))
     batches = [[""], [" "], texts[:2000], texts[2000:]]

@@ -13,7 +13,8 @@ from tests.llm.support import close_pairs, documents, least_reachable, plain_sim
 
 
 def test_fingerprints_follow_the_plain_definition(spark):
-    texts = [None, "", " \t", "One", "a\x0bB", "a b c", "a b c d", "É\xa0é x\x1cy z w", "w x " * 50_000]
+    texts = [None, "", " \t", "One", "a\x0bB", "a b c", "a b c d", "É\xa0é x\x1cy z w"]
+    texts.append("w x " * 50_000)
     rows = documents(spark, enumerate(texts)).select("doc_id", simhash.fingerprint("text"))
     assert [value % 2**64 for _, value in sorted(rows.collect())] == list(map(plain_simhash, texts))
 
@@ -61,7 +62,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = documents(spark, dropped + kept)
     assert_same(simhash.drop_near_duplicates(docs), documents(spark, kept))
     found = simhash.components(docs).select("doc_id", "component_id").collect()
-    assert Counter(found) == {(1, 1): 3, (2, 1): 1, (None, 1): 1, (4, 4): 1, (5, 4): 1, (None, None): 2}
+    named = [(1, 1), (1, 1), (1, 1), (2, 1), (None, 1), (4, 4), (5, 4)]
+    assert Counter(found) == Counter(named + [(None, None)] * 2)
 
 
 def test_a_chain_of_small_edits_forms_components(spark):

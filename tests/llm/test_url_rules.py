@@ -36,7 +36,8 @@ def test_nested_rules_win_as_if_each_were_tried(spark):
     def path() -> str:
         return "/" + "".join(chance.choices(["a", "/", "A", "😀", "\n"], k=chance.randrange(5)))
 
-    rules = [(host(), path()[: chance.randrange(5)], chance.choice(["allow", "block"])) for _ in range(150)]
+    verdicts = chance.choices(["allow", "block"], k=150)
+    rules = [(host(), path()[: chance.randrange(5)], verdict) for verdict in verdicts]
     rules += [(None, "/", "block"), ("b", None, "allow"), ("c", "/", None), ("a", "/#a", "allow")]
     rules += [("d", "/", "allow"), ("d", "/", "block"), ("d", "/", "allow")]
     urls = [f"x://{host()}{path()}{chance.choice(['', '?q=/a', '#a'])}" for _ in range(900)]
