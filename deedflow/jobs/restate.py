@@ -109,9 +109,8 @@ def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def changed_groups(before: DataFrame, after: DataFrame) -> DataFrame:
     """The neighborhoods, uses and months in which two sets of sales differ in any price."""
-    leaving, coming = (
-        sales.select(*_FACTS, F.lit(sign).alias("sign")) for sales, sign in ((before, -1), (after, 1))
-    )
+    leaving = before.select(*_FACTS, F.lit(-1).alias("sign"))
+    coming = after.select(*_FACTS, F.lit(1).alias("sign"))
     return (
         leaving.union(coming)
         .groupBy(*_FACTS)

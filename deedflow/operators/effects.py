@@ -95,7 +95,7 @@ def _pull_between_periods(
         .agg(F.sum(weight).alias("weight"))
     )
     if pairs.count() > MAX_PERIOD_PAIRS:
-        raise ValueError(f"{len(periods)} periods are too many to compare. Look for mistyped dates.")
+        raise ValueError(f"{len(periods)} periods are too many. Look for mistyped dates.")
     table = pairs.toArrow()
     first, second = (pc.index_in(table[end], periods).to_numpy() for end in ("first", "second"))
     weights, size = table["weight"].to_numpy(), len(periods)

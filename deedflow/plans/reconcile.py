@@ -26,7 +26,8 @@ def compare_silver(bronze: Bronze, silver: DataFrame) -> DataFrame:
         values = sales.drop("created_at").columns
         # The hash passes over nulls, so their places are hashed too.
         row = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
-        return sales.groupBy("source_sheet").agg(F.count("*").alias(count), F.sum(row).alias(digest))
+        by_sheet = sales.groupBy("source_sheet")
+        return by_sheet.agg(F.count("*").alias(count), F.sum(row).alias(digest))
 
     fresh = summed_up(silver_transactions(bronze, datetime.now(UTC)), "raw_sales", "fresh_digest")
     sizes = bronze.raw.groupBy("source_sheet").agg(F.count("*").alias("raw_rows"))
@@ -42,7 +43,7 @@ def compare_silver(bronze: Bronze, silver: DataFrame) -> DataFrame:
 def stack_models(models: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the named models in one table, each after its ``table_name`` and ``row_id``."""
     named = [
-        rows.withColumnRenamed(rows.columns[0], "row_id").select(F.lit(name).alias("table_name"), "*")
+        rows.select(F.lit(name), "*").toDF("table_name", "row_id", *rows.columns[1:])
         for name, rows in models.items()
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)

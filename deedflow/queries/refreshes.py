@@ -69,7 +69,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catch_up_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the models, updated after sheets and a postal edition were loaded beside them."""
+    """Every row of the models, caught up with separately loaded sheets and postal codes."""
     target = inputs.working_copy(spark, data_dir)
     stored_edition, target.postal = target.postal, Warehouse(spark, target.root).postal
     target.postal.replace(stored_edition.read())

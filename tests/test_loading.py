@@ -83,7 +83,7 @@ def test_header_drift_keeps_no_text_of_a_sheet_without_headers(spark, tmp_path):
     files = read_workbook_files(spark, str(tmp_path))
     drift = audits.workbook_header_drift(scan_workbooks(files, with_rows=False))
     found = drift.orderBy("tab_no").collect()
-    assert [(row.added, row.status) for row in found] == [([], "pass"), (["(no header row)"], "fail")]
+    assert [(row.status, *row.added) for row in found] == [("pass",), ("fail", "(no header row)")]
     written = [pq.read_table(file).to_pylist() for file in drift.inputFiles()]
     assert written and PRIVATE_MARK not in repr([found, written])
 

@@ -255,7 +255,7 @@ def test_the_command_line_runs_a_month_from_files_to_reports(spark, warehouse, t
     assert (run("update", books), warehouse.raw.read().count()) == (1, 104)
     assert (run("refresh", books, postal, *codes), warehouse.silver.read().count()) == (1, 105)
     assert warehouse.run_report.read().where("status = 'fail'").isEmpty()
-    assert [row.file_status for row in warehouse.rejected_files.read().collect()] == ["no_month_sheet"]
+    assert warehouse.rejected_files.read().select("file_status").collect() == [("no_month_sheet",)]
 
     assert run("report", "ranking", "--start", "2026-1") == 2
     assert run("ingest", f"--workbooks={tmp_path / 'absent'}") == 2

@@ -52,13 +52,13 @@ MARKET = {
     ]
 }
 
-DAYS_35, DAYS_70_AND_A_SECOND = LOADED_AT + timedelta(35), LOADED_AT + timedelta(70, 1)
+DAYS_35, JUST_OVER_70 = LOADED_AT + timedelta(35), LOADED_AT + timedelta(70, 1)
 DRIFTED = [*(h for h in FIELDS if h != "CEP"), "CEP ", "Bairro", None, "Matrícula do Imóvel"]
 LOADS = {
     "raw_transactions": [
         *sales(100, "Alfa", "2026-01", 100),
         *sales(99, "Alfa", "2026-02", 200, source_sheet="FEV-2026", ingested_at=DAYS_35),
-        *sales(1, "Alfa", "2026-03", 300, source_sheet="MAR-2026", ingested_at=DAYS_70_AND_A_SECOND),
+        *sales(1, "Alfa", "2026-03", 300, source_sheet="MAR-2026", ingested_at=JUST_OVER_70),
     ],
     "delivered_sheets": [
         (1, "a", LOADED_AT + timedelta(80), "FEV-2026", FIELDS),
@@ -345,7 +345,10 @@ EXAMPLES = [
             {"uso_iptu_codigo": "8", "valor_transacao": "0"},
         ),
         "*",
-        [("use", "7", 5, "2025-03", "2026-01", "a"), ("standard", "1", 1, "2025-03", "2025-03", None)],
+        [
+            ("use", "7", 5, "2025-03", "2026-01", "a"),
+            ("standard", "1", 1, "2025-03", "2025-03", None),
+        ],
     ),
     Example(
         quality.raw_column_profile,
