@@ -31,7 +31,7 @@ def build(
     ids: np.ndarray, vectors: np.ndarray, leaf_size: int, number: int = ROOT
 ) -> Iterator[tuple[int, Node]]:
     """The numbered nodes of a tree that halves each ball along the line between two far points."""
-    centre, radius, order = _survey(vectors.astype(float))
+    centre, radius, order = _enclose_and_order(vectors.astype(float))
     if len(ids) <= leaf_size:
         yield number, Node(centre, radius, ids, vectors)
         return
@@ -40,7 +40,7 @@ def build(
         yield from build(ids[half], vectors[half], leaf_size, child)
 
 
-def _survey(points: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+def _enclose_and_order(points: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
     centre = points.mean(axis=0)
     distances = np.linalg.norm(points - centre, axis=1)
     far = points[distances.argmax()]

@@ -82,7 +82,8 @@ def expand_replies(
     more example, of all its turns and with an empty span, so that no turn is lost.
 
     Turns go by ``turn``, null last, and then by role and text. Repeated rows are repeated turns.
-    A null role or text is empty, and rows with a null ``conv_id`` are one conversation.
+    A null role or text is empty, and rows with a null ``conv_id`` are one conversation. Other
+    columns are ignored, and no rows give no examples.
 
     The last example holds its whole conversation, which must therefore fit one string. The
     examples together grow with the square of that, so those of a long conversation are dealt out

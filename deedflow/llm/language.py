@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 _WORDS = 0
 _COUNTS = "lang string, order int, feature string, count long"
 _BATCH_BYTES = 2**23
+MAX_KNOWN_WORD = 64
 
 
 @dataclasses.dataclass(frozen=True)
@@ -108,7 +109,9 @@ def fit(docs: DataFrame, max_order: int = 4, max_features: int = 200_000) -> Lan
     The model has a fixed greatest size, so that it can be sent to all tasks: of the words, and of
     the n-grams of each length up to ``max_order``, it keeps at most ``max_features``. Each
     language fills an equal part with its most frequent ones, and features of equal count stay or
-    go together. Frequencies are relative to all that was counted, repeated rows included.
+    go together. A word of more than :data:`MAX_KNOWN_WORD` letters is known by its n-grams alone.
+    Frequencies are relative to all that was counted, repeated rows included. Other columns are
+    ignored, and no rows give a model without languages.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(
         text_or_empty("lang").alias("lang"), text_or_empty("text").alias("text")
@@ -150,7 +153,7 @@ def _most_frequent(counts: DataFrame, max_features: int) -> DataFrame:
     log_frequency = F.log(F.col("count") / F.col("total")).alias("log_frequency")
     return (
         lookup(counts, cuts, ["lang", "order"], "inner")
-        .where(F.col("count") >= F.col("least"))
+        .where((F.col("count") >= F.col("least")) & (F.length("feature") <= MAX_KNOWN_WORD))
         .select("lang", "order", "feature", log_frequency)
     )
 

@@ -51,7 +51,8 @@ def plan_mix(
     Rows that agree in id, text and source are drawn together. For each such unit the result has
     ``doc_id``, ``text_hash``, ``source``, ``size``, its number of ``rows``, the ``copies`` of each
     row, and its source's ``source_size`` and ``target``. It depends on the rows and the ``seed``,
-    not on their order or partitioning. A task holds about ``flight_size`` units at a time.
+    not on their order or partitioning. A task holds about ``flight_size`` units at a time. A source
+    of size 0 gets no copies, and no rows give an empty plan.
     """
     if flight_size < 2 * _LEFT_OPEN:
         raise ValueError(f"flight_size must be at least {2 * _LEFT_OPEN}")

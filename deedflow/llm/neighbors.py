@@ -2,7 +2,7 @@
 
 A query visits the shards in waves of growing width. After each wave its kth result is shared with
 all later shards, which prune against it and report only what beats it. So a query sends back few
-results, however many shards there are. Neither vectors nor queries pass through the driver.
+results, however many shards there are. Neither vectors nor queries are ever collected.
 """
 
 import dataclasses
@@ -52,7 +52,7 @@ class BallForest:
     def build(
         cls, vectors: DataFrame, leaf_size: int = 128, shard_cells: int = SHARD_CELLS
     ) -> "BallForest":
-        """Index every vector. Rows are dealt out in turn, so copies of one cannot fill a shard."""
+        """Index every vector. Rows are dealt out by lot, so copies of one cannot fill a shard."""
         rows, count, dimension = _usable(vectors)
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         shards = max(cores, math.ceil(count * dimension / shard_cells))
@@ -69,7 +69,7 @@ class BallForest:
 
         Vectors that have the query's own id are passed over, and ties go to the smaller id. Every
         row counts, so a repeated vector can fill several ranks, and a repeated query is answered
-        each time.
+        each time. Other columns are ignored. Without queries or vectors there are no rows.
         """
         if k < 1:
             raise ValueError("k must be positive")

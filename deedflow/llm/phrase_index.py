@@ -5,7 +5,7 @@ per term with the positions at which the term occurs. No posting list, and so no
 the corpus, however frequent a word is.
 
 Test items are indexed in the same way. Joining the two on the term gives each pair of a training
-segment and a test segment just the lists that it needs, and nothing passes through the driver.
+segment and a test segment just the lists that it needs, and nothing is collected.
 
 A word is a run of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case.
 """
@@ -104,7 +104,8 @@ def contamination(
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (the words inside any passage) and the sorted,
     distinct ``item_ids``. A null text has no words. An item with a null id hits words like any
-    other, but is not listed.
+    other, but is not listed. Rows whose ids are null or repeat are each judged by their own text.
+    Without items nothing is hit, and without documents there are no rows.
     """
     spans = F.array_sort(F.collect_set(F.struct("start", "end")))
     hits = (

@@ -112,7 +112,8 @@ def find_personal_data(
     A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, its
     ``probability``, and whether its format made it ``certain``. Emails, IPv4 addresses, card
     numbers and international phone numbers are certain, and stay whatever the model says. A null
-    or empty text has no spans.
+    or empty text has no spans. Every row is answered, whether its id is null or repeats, and other
+    columns are ignored.
     """
     proposed = stored(docs.select("doc_id", candidates("text").alias("candidates")))
     model = fit(proposed, examples_per_ballot)

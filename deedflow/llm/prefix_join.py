@@ -22,7 +22,8 @@ def enclosing_prefixes(keys: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Join rows of ``key`` and ``item`` to rows of a distinct ``prefix`` and its ``value``.
 
     Returns each ``item`` with ``stack``: the values of the prefixes of its key, shortest first.
-    Keys, prefixes and values must not be null. Both inputs are read twice.
+    Keys, prefixes and values must not be null. Both inputs are read several times. The stack
+    has as many slots as the prefixes nest deep, which a sweep over the intervals alone finds first.
 
     The key space is cut into ranges that hold equally many events, and each is swept by a task of
     its own. An interval opens again in every range that it reaches, so a task needs nothing from
@@ -63,11 +64,12 @@ def enclosing_prefixes(keys: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _split_keys(keys: DataFrame) -> list[bytes]:
-    """Quantiles of a sample of fixed size. They decide who sweeps a key, never what it matches."""
+    """Quantiles of a bounded sample. They decide who sweeps a key, never what it matches."""
     ranges = min(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
-    drawn = keys.select(F.xxhash64("key").alias("lot"), F.substring("key", 1, _SPLIT_BYTES))
-    rows = drawn.orderBy("lot").limit(ranges * _SAMPLES_PER_RANGE).collect()
-    sample = sorted(bytes(key) for _, key in rows)
+    size = ranges * _SAMPLES_PER_RANGE
+    drawn = keys.where(F.pmod(F.xxhash64("key"), F.lit(keys.count() + 1)) < size).distinct()
+    rows = drawn.select(F.substring("key", 1, _SPLIT_BYTES)).collect()
+    sample = sorted(bytes(key) for (key,) in rows)
     return sorted(set(sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]))
 
 

@@ -131,7 +131,7 @@ def fit(
 
     means, covariances = zip(*map(_mean_and_covariance, moments), strict=True)
     pooled = np.average(covariances, axis=0, weights=counts)
-    # The sphere is round in units of each statistic's spread over both classes.
+    # The sphere is measured in units of each statistic's spread over both classes.
     units = np.maximum(np.diag(_mean_and_covariance(moments.sum(axis=0))[1]), _LEAST_VARIANCE)
     classes = []
     for mean, covariance, log_prior in zip(means, covariances, log_priors, strict=True):
@@ -143,7 +143,10 @@ def fit(
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score at least ``threshold``, with all their columns and without a shuffle."""
+    """The rows that score at least ``threshold``, with all their columns and without a shuffle.
+
+    Only the whole text counts, so repeated rows fare alike. Null text is scored as empty text.
+    """
     return docs.where(model.score(statistics("text")) >= threshold)
 
 

@@ -45,7 +45,8 @@ def components(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. Of all that
     a document reaches through links, itself included, ``component_id`` is the least id and
     ``group`` the least fingerprint. Texts without words are linked like any others. Null ids take
-    part, and give a null ``component_id`` only where the group has no other id.
+    part, and give a null ``component_id`` only where the group has no other id. Repeated rows are
+    each answered, other columns are ignored, and no rows give no rows.
     """
     signed = stored(
         identified(docs).select(*IDENTITY, fingerprint("text", shingle_words).alias("fingerprint"))

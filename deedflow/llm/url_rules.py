@@ -27,7 +27,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and the
     path runs from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
-    Columns that have one of the four names are replaced.
+    Columns that have one of the four names are replaced. Every row stays, repeated or not.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains where
     the path starts with its own. The longest ``rule``, which is host and path together, wins; then

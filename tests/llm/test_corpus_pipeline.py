@@ -6,7 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import close_pairs, index_words, least_reachable, plain_simhash, spaced_words
+from deedflow.llm.records import TokenRecords
+from tests.compare import assert_same
+from tests.llm.support import (
+    close_pairs,
+    documents,
+    index_words,
+    least_reachable,
+    plain_simhash,
+    spaced_words,
+)
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +82,27 @@ def test_every_mixed_row_becomes_a_record(seen):
     assert [record["doc_id"] for record in records] == ids(seen["token_records"])
     ends = list(itertools.accumulate(record["n_tokens"] for record in records))
     assert [record["start"] for record in records] == [0, *ends[:-1]]
+
+
+def test_every_stage_takes_odd_rows(spark, given_dir, seen):
+    longest = max(seen["mixing"], key=lambda doc: len(doc["text"]))["text"]
+    leak = pq.read_table(f"{given_dir}/benchmark.parquet")["text"][0].as_py()
+    long, leaked = (1, longest, "a"), (None, leak, "a")
+    blank, empty = (1, None, None), (2, "", None)
+    docs = documents(spark, [long, long, leaked, blank, empty], "source string")
+    kept = [[long, long, leaked], [long, leaked, blank], [long, long, blank, empty]]
+    *selecting, (_, write) = corpus_pipeline.STAGES
+
+    for (_, stage), rows in zip(selecting, [*kept, kept[0]], strict=True):
+        assert_same(stage(spark, docs, given_dir), documents(spark, rows, "source string"))
+    records = write(spark, docs, given_dir).orderBy("start").collect()
+    assert [record.doc_id for record in records] == [1, 1, 1, 2, None]
+
+
+def test_empty_tables_give_an_empty_data_set(spark, given_dir, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        no_rows = pq.read_schema(f"{given_dir}/{name}.parquet").empty_table()
+        pq.write_table(no_rows, tmp_path / f"{name}.parquet")
+    output = str(tmp_path / "tokens")
+    assert corpus_pipeline.run(spark, str(tmp_path), output).collect() == []
+    assert TokenRecords(spark, output).index().count() == 0
