@@ -2,6 +2,11 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return documents, with the columns that they were given.
+
+Every stage takes odd input. A null text counts as empty, and texts of any length are used whole.
+Empty texts are near duplicates of each other, and so are repeated rows, so one of them stays. Rows
+whose ids are null or equal are told apart by their texts, with null ids last. A null source is a
+source of its own. Extra columns pass through whatever their names, and no rows give no rows.
 """
 
 from contextlib import ExitStack
