@@ -146,7 +146,8 @@ def _report(warehouse: Warehouse, options: Options) -> None:
     chosen = reports.Selection(
         options.start, options.end, options.min_sales, options.place, options.use
     )
-    print("Last load (UTC):", audits.last_loaded(warehouse.raw.read()).first().label)
+    if warehouse.last_load.is_complete():
+        print("Last load (UTC):", warehouse.last_load.read().first().label)
     rows = REPORTS[options.name](lambda name: warehouse.gold[name].read(), chosen, options.top)
     # Every report starts with the columns that it is read by.
     _emit(rows.orderBy(*rows.columns), options)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deedflow.jobs import load
 from deedflow.operators.checks import FAIL, RowCount, Verdict, run_checks
-from deedflow.plans import gold, silver, suites
+from deedflow.plans import audits, gold, silver, suites
 from deedflow.session import concurrently
 from deedflow.sources.tables import Table, editions, register_view
 from deedflow.sources.warehouse import Bronze, Warehouse
@@ -40,10 +40,12 @@ def building(warehouse: Warehouse) -> Iterator[dict[tuple[str, str], int]]:
     """A block that makes the models match the inputs, whose editions it is given.
 
     If it ends well, those are noted in ``built_from`` with the editions of the models. They are
-    taken before anything is read, so a load that lands meanwhile is found by the next update.
+    taken before anything is read, so a load that lands meanwhile is found by the next update. The
+    time of the latest load is noted too, so that reports can show it without scanning for it.
     """
     read = editions(warehouse.input_tables())
     yield read
+    warehouse.last_load.overwrite(audits.last_loaded(warehouse.raw.read()))
     noted = read | editions(warehouse.model_tables())
     record = {
         "table_name": pa.array([name for name, _ in noted], pa.string()),

@@ -170,6 +170,8 @@ SALE_KEYS: Layout = {
 
 BUILT_FROM: Layout = {"table_name": "string", "part": "string", "edition": "bigint"}
 
+LAST_LOAD: Layout = {"last_ingested": "timestamp", "label": "string"}
+
 REJECTED_FILES: Layout = {"file_name": "string", "file_status": "string", "problem": "string"}
 
 SHEET_HEALTH: Layout = {

@@ -52,6 +52,7 @@ class Warehouse:
         self.sale_keys = table("sale_keys", schemas.SALE_KEYS, "source_sheet")
         self.sheet_health = table("sheet_health", schemas.SHEET_HEALTH)
         self.built_from = table("built_from", schemas.BUILT_FROM)
+        self.last_load = table("last_load", schemas.LAST_LOAD)
         self.rejected_files = table("rejected_files", schemas.REJECTED_FILES)
         self.run_report = table("run_report", schemas.CHECK_REPORT)
 
