@@ -54,7 +54,7 @@ def decoded_workbooks(files: DataFrame) -> Iterator[tuple[Delivery, DataFrame]]:
     """
     with scratch(files.sparkSession) as store:
         bound = store(bronze.bind_workbooks(workbooks.scan_workbooks(files)))
-        yield bronze.workbook_delivery(bound), rejected_files(bronze.workbook_sheets(bound))
+        yield bronze.workbook_delivery(bound, store), rejected_files(bronze.workbook_sheets(bound))
 
 
 def replace_sheets(raw: Table, delivery: Delivery) -> list[SheetLoad]:

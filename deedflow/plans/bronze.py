@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.text import clean_cell, trim_spaces
 from deedflow.operators.joins import drop_matching, keep_matching, lookup
 from deedflow.schemas import FIELD_HEADERS, MONTH_SHEET_PATTERN, POSTAL, RAW
-from deedflow.sources.folders import stored
+from deedflow.sources.folders import Store, stored
 from deedflow.sources.workbooks import UNREADABLE
 
 # The layout of a sheet takes about 250 bytes, and all of them are sent to every executor.
@@ -91,16 +91,17 @@ def workbook_sheets(bound: DataFrame) -> DataFrame:
     return bound.where(F.col("sheet").isNotNull()).select("sheet.*")
 
 
-def workbook_delivery(bound: DataFrame) -> Delivery:
+def workbook_delivery(bound: DataFrame, store: Store) -> Delivery:
     """The stored records of :func:`bind_workbooks`, as a delivery."""
     sheets, rows = workbook_sheets(bound), bound.where(F.col("sheet.tab_no").isNull())
-    return Delivery(month_sheets(sheets), without_unreadable_files(rows, sheets).select(*RAW))
+    sound = without_unreadable_files(rows, sheets, store)
+    return Delivery(month_sheets(sheets), sound.select(*RAW))
 
 
-def without_unreadable_files(rows: DataFrame, sheets: DataFrame) -> DataFrame:
+def without_unreadable_files(rows: DataFrame, sheets: DataFrame, store: Store) -> DataFrame:
     """The rows of the files that could be decoded to their end."""
     # Stored, so that Spark sees how few they are and does not shuffle the rows.
-    unreadable = stored(sheets.where(F.col("file_status") == UNREADABLE).select("file_id"))
+    unreadable = store(sheets.where(F.col("file_status") == UNREADABLE).select("file_id"))
     return drop_matching(rows, unreadable, ["file_id"])
 
 
@@ -123,7 +124,7 @@ def list_cells(blocks: DataFrame) -> DataFrame:
         .withColumns({"col_no": F.col("index") + 1, "header": F.get("headers", "index")})
         .select(*sheet, "row_no", "col_no", "header", "cell_text")
     )
-    return without_unreadable_files(cells, cells).drop("file_status")
+    return without_unreadable_files(cells, cells, stored).drop("file_status")
 
 
 def latest_deliveries(sheets: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tests.samples import LAYOUTS
 def run_sql(text: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
     """Run a statement over a folder's input tables, some of which may be replaced."""
     with duckdb.connect() as connection:
-        for name in LAYOUTS:
+        for name in LAYOUTS | replaced:
             path = Path(data_dir, f"{name}.parquet")
             if name in replaced:
                 connection.register(name, replaced[name])

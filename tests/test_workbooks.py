@@ -106,8 +106,8 @@ def test_bad_files_give_one_row_and_hide_no_others(spark):
 
 
 def test_headers_are_compared_within_a_delivery(spark):
-    first = workbook({"Notes": [["x"]], "JAN-2026": [["a", None, "b"]]})
-    second = workbook({"JAN-2026": [["b", "a", "a"]], "FEV-2026": [["d", "c", "a"]]})
+    first = workbook({"Notes": [["x"]], "JAN-2026": [["CEP", None, "b"]]})
+    second = workbook({"JAN-2026": [["b", "CEP", "CEP"]], "FEV-2026": [["d", "c", "CEP"]]})
     assert sorted(audits.workbook_header_drift(scan(spark, first, second, b"")).collect()) == [
         ("0.xlsx", 2, "JAN-2026", "0.xlsx", [], [], "pass"),
         ("1.xlsx", 1, "JAN-2026", "0.xlsx", [], [], "pass"),
