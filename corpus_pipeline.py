@@ -14,11 +14,13 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.llm import mixing, phrase_index, quality, queries, simhash
+from deedflow.llm.frames import use_small_batches
 from deedflow.sources.folders import scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that was fitted to the folder's labelled documents."""
+    use_small_batches(spark)
     measured = quality.measure(queries.read_table(spark, sf_dir, "documents"))
     model = queries.quality_model(spark, sf_dir, measured)
     return quality.keep_good(docs, model, queries.QUALITY_THRESHOLD)
@@ -26,11 +28,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's benchmark."""
+    use_small_batches(spark)
     items = queries.read_table(spark, sf_dir, "benchmark")
     return phrase_index.drop_contaminated(docs, items, queries.BENCHMARK_WINDOW)
 
@@ -45,6 +49,7 @@ def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write a record for each row, repeats included, and describe the records as read back."""
+    use_small_batches(spark)
     return queries.write_and_audit(docs, output)
 
 

@@ -98,3 +98,5 @@ def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Re
     for batch in batches:
         for part in text_chunks(batch["text"], max_bytes):
             yield batch[part]
+    # The worker lives on, and would keep the high-water mark of this task for all later ones.
+    pa.default_memory_pool().release_unused()

@@ -9,12 +9,23 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 IDENTITY = ("doc_id", "text_hash")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it has a setting.
+
+    Every running task holds its batch several times over outside the JVM's heap, which at Spark's
+    default size is more than a small executor has to spare.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 4_000_000)
+
+
 def text_or_empty(column: Column | str) -> Column:
     """Text that every task can decode: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))

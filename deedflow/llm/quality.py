@@ -63,7 +63,7 @@ def statistics(text: Column | str) -> Column:
 
     @F.arrow_udf("array<double>")
     def text_statistics(texts: pa.Array) -> pa.Array:
-        rows = np.vstack([_measure(texts[p]) for p in arrays.text_chunks(texts, _BATCH_BYTES)])
+        rows = _measure_in_chunks(texts)
         return arrays.lists(rows.ravel(), np.arange(len(rows) + 1) * len(STATISTICS))
 
     return text_statistics(text_or_empty(text))
@@ -96,12 +96,23 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality_score(rows: pa.Array) -> pa.Array:
-            points = arrays.matrix(rows, len(STATISTICS))
-            log_odds = self.good.log_joint(points) - self.poor.log_joint(points)
-            return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
+            return self._posterior(arrays.matrix(rows, len(STATISTICS)))
 
         return quality_score(measured)
 
+    def score_text(self, text: Column | str) -> Column:
+        """:meth:`score` and :func:`statistics` in one step, which takes one Python worker less."""
+
+        @F.arrow_udf("double")
+        def text_quality(texts: pa.Array) -> pa.Array:
+            return self._posterior(_measure_in_chunks(texts))
+
+        return text_quality(text_or_empty(text))
+
+    def _posterior(self, points: np.ndarray) -> pa.Array:
+        log_odds = self.good.log_joint(points) - self.poor.log_joint(points)
+        return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
+
 
 def measure(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``statistics`` for each row."""
@@ -147,7 +158,7 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> D
 
     Only the whole text counts, so repeated rows fare alike. Null text is scored as empty text.
     """
-    return docs.where(model.score(statistics("text")) >= threshold)
+    return docs.where(model.score_text("text") >= threshold)
 
 
 def _class_moments(batch: pa.RecordBatch) -> np.ndarray:
@@ -162,6 +173,10 @@ def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mean, moments[1:, 1:] / moments[0, 0] - np.outer(mean, mean)
 
 
+def _measure_in_chunks(texts: pa.Array) -> np.ndarray:
+    return np.vstack([_measure(texts[part]) for part in arrays.text_chunks(texts, _BATCH_BYTES)])
+
+
 def _measure(texts: pa.Array) -> np.ndarray:
     ratios = {}
     for name, (part, whole) in _fractions(texts).items():
