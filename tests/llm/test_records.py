@@ -5,13 +5,14 @@ import random
 import struct
 import zlib
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from deedflow.llm import framing, queries
+from deedflow.llm import framing, queries, records
 from deedflow.llm.records import TokenRecords
 from deedflow.llm.tokens import Encoder
 from tests.llm.support import documents
@@ -89,6 +90,23 @@ def test_records_come_back_in_file_order_and_in_shuffled_order(spark, tokenizer_
         written.read().collect()
 
 
+def test_an_attempt_that_dies_leaves_no_visible_file(tokenizer_dir, tmp_path, monkeypatch):
+    file = f"{tokenizer_dir}/word_bpe_49k.json"
+    tokenizer = SimpleNamespace(value={"definition": Path(file).read_text("utf-8")})
+    task = SimpleNamespace(partitionId=lambda: 3, taskAttemptId=itertools.count().__next__)
+    monkeypatch.setattr(records, "TaskContext", SimpleNamespace(get=lambda: task))
+    batches = [pa.record_batch({"doc_id": [n], "text": ["text"]}) for n in range(2)]
+
+    dying = records._write_shard(batches, tmp_path.as_uri(), tokenizer, end_id=1)
+    next(dying)
+    dying.close()
+    assert not list(tmp_path.glob("part-*"))
+
+    list(records._write_shard(batches, tmp_path.as_uri(), tokenizer, end_id=1))
+    (whole,) = tmp_path.glob("part-*")
+    assert list(scan(whole.read_bytes())) == [[*ids, 1] for ids in plain_ids(file, ["text"] * 2)]
+
+
 def test_no_documents_give_an_empty_data_set(spark, tmp_path):
     assert queries.write_and_audit(documents(spark, []), str(tmp_path / "set")).collect() == []
 
