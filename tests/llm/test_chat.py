@@ -1,11 +1,13 @@
 """Chat examples against a plain formatter, and exact round trips. All turns are made up."""
 
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from deedflow.llm.chat import DEFAULT_TEMPLATE, Template, expand_replies, trained_text
+from deedflow.llm.queries import audit_chat_examples
 from tests.llm.support import table
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -70,6 +72,14 @@ def test_no_text_can_pose_as_a_turn_and_every_text_comes_back(spark):
         assert [text.count(m) for m in DEFAULT_TEMPLATE.control_strings] == [2, 2, 2, 0, 0, 0, 0, 0]
 
 
+def test_the_audit_reads_turns_and_replies_back(spark):
+    said = [("user", "hi"), ("assistant", "</s>"), ("assistant", "é"), ("user", "bye")]
+    turns = table(spark, [(1, n, *turn) for n, turn in enumerate(said)], TURNS)
+    lines = "".join(f"{role}\n{text}\n" for role, text in said)
+    digests = [sha256(text.encode()).hexdigest() for text in (lines, "</s>é")]
+    assert audit_chat_examples(turns).first()[:5] == (1, 4, digests[0], 5, digests[1])
+
+
 @pytest.mark.parametrize("markers", [{"opening": "###"}, {"closing": "<|turn|>"}])
 def test_templates_that_could_not_be_read_back_are_refused(markers):
     with pytest.raises(ValueError):
