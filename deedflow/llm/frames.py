@@ -52,12 +52,17 @@ def spare_name(frame: DataFrame, name: str) -> str:
 def join_decisions(
     docs: DataFrame, decisions: DataFrame, how: str, also_on: Sequence[str] = ()
 ) -> DataFrame:
-    """Join documents to decisions on :data:`IDENTITY`, keeping the decisions' other columns."""
+    """Join documents to decisions on :data:`IDENTITY`, keeping the decisions' other columns.
+
+    Decisions grow with the corpus, so they are never broadcast, and a trial on a small corpus runs
+    the plan of a large one. Each task hashes its share of them, which spares sorting the texts.
+    """
     keys = {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64("text")}
     keys |= {name: F.col(name) for name in also_on}
     names = {name: spare_name(docs, f"decided_{name}") for name in keys}
     equal = [key.eqNullSafe(F.col(names[name])) for name, key in keys.items()]
-    return docs.join(decisions.withColumnsRenamed(names), equal, how).drop(*names.values())
+    decided = decisions.withColumnsRenamed(names).hint("shuffle_hash")
+    return docs.join(decided, equal, how).drop(*names.values())
 
 
 def sum_over_batches(
