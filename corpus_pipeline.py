@@ -22,7 +22,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop what a classifier rejects that was fitted to the folder's labelled documents."""
     use_small_batches(spark)
     measured = quality.measure(queries.read_table(spark, sf_dir, "documents"))
-    model = queries.quality_model(spark, sf_dir, measured)
+    with scratch(spark) as store:
+        # Stored, so that measuring and fitting do not each hold a Python worker in the same task.
+        model = queries.quality_model(spark, sf_dir, store(measured))
     return quality.keep_good(docs, model, queries.QUALITY_THRESHOLD)
 
 
