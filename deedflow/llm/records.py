@@ -10,6 +10,7 @@ import dataclasses
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from itertools import chain, groupby
 from pathlib import Path
 
@@ -131,6 +132,23 @@ def _worker_encoder(tokenizer: Broadcast) -> Encoder:
     return tokenizer.value["encoder"]
 
 
+@contextmanager
+def _published_when_whole(uri: str, shard: int, attempt: int) -> Iterator[pa.NativeFile]:
+    """A stream to a hidden file, which becomes the shard's if the block ends well and else goes."""
+    files, folder = pyarrow.fs.FileSystem.from_uri(uri)
+    files.create_dir(folder)
+    unfinished = f"{folder}/.attempt-{attempt}"
+    out = files.open_output_stream(unfinished, buffer_size=2**20)
+    try:
+        with out:
+            yield out
+        files.move(unfinished, _shard_file(folder, shard))
+    except BaseException:
+        with suppress(OSError):
+            files.delete_file(unfinished)
+        raise
+
+
 def _write_shard(
     batches: Iterator[pa.RecordBatch], uri: str, tokenizer: Broadcast, end_id: int
 ) -> Iterator[pa.RecordBatch]:
@@ -143,11 +161,8 @@ def _write_shard(
     if (first := next(batches, None)) is None:
         return
     task, encoder = TaskContext.get(), _worker_encoder(tokenizer)
-    files, folder = pyarrow.fs.FileSystem.from_uri(uri)
-    files.create_dir(folder)
-    unfinished = f"{folder}/.attempt-{task.taskAttemptId()}"
     n_records = n_tokens = 0
-    with files.open_output_stream(unfinished, buffer_size=2**20) as out:
+    with _published_when_whole(uri, task.partitionId(), task.taskAttemptId()) as out:
         for batch in chain([first], batches):
             entries, doc_ids = [], batch["doc_id"].to_pylist()
             for doc_id, ids in zip(doc_ids, encoder.encode(batch["text"]), strict=True):
@@ -158,7 +173,6 @@ def _write_shard(
             columns = [pa.array(column, pa.int64()) for column in zip(*entries, strict=True)]
             shard = np.full(len(entries), task.partitionId(), np.int32)
             yield pa.record_batch([*columns, shard], names=_INDEX.split()[::2])
-    files.move(unfinished, _shard_file(folder, task.partitionId()))
 
 
 def _read_entries(

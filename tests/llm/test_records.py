@@ -90,7 +90,7 @@ def test_records_come_back_in_file_order_and_in_shuffled_order(spark, tokenizer_
         written.read().collect()
 
 
-def test_an_attempt_that_dies_leaves_no_visible_file(tokenizer_dir, tmp_path, monkeypatch):
+def test_an_attempt_that_dies_leaves_no_file(tokenizer_dir, tmp_path, monkeypatch):
     file = f"{tokenizer_dir}/word_bpe_49k.json"
     tokenizer = SimpleNamespace(value={"definition": Path(file).read_text("utf-8")})
     task = SimpleNamespace(partitionId=lambda: 3, taskAttemptId=itertools.count().__next__)
@@ -99,8 +99,9 @@ def test_an_attempt_that_dies_leaves_no_visible_file(tokenizer_dir, tmp_path, mo
 
     dying = records._write_shard(batches, tmp_path.as_uri(), tokenizer, end_id=1)
     next(dying)
+    assert [path.name for path in tmp_path.iterdir()] == [".attempt-0"]
     dying.close()
-    assert not list(tmp_path.glob("part-*"))
+    assert not list(tmp_path.iterdir())
 
     list(records._write_shard(batches, tmp_path.as_uri(), tokenizer, end_id=1))
     (whole,) = tmp_path.glob("part-*")
