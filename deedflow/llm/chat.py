@@ -9,6 +9,10 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedflow.operators.joins import drop_matching, lookup
+from deedflow.operators.ordering import number_rows
+from deedflow.sources.folders import stored
+
 _CONTROL_STRING = re.compile(r"<[^<>\[\]\\]+>|\[[^<>\[\]\\]+\]")
 
 
@@ -72,32 +76,42 @@ def expand_replies(
     template: Template = DEFAULT_TEMPLATE,
     trained_role: str = "assistant",
     keep_unanswered: bool = False,
+    turns_per_part: int = 1024,
     examples_per_task: int = 64,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one example per reply.
 
-    An example has ``conv_id``, its number ``example`` from 0, the formatted ``text`` up to and
-    including its reply, and the span from ``loss_start`` to ``loss_end`` that holds just the text
-    of that reply. With ``keep_unanswered``, a conversation that does not end in a reply gets one
-    more example, of all its turns and with an empty span, so that no turn is lost.
+    An example has ``conv_id``, its number ``example`` from 0 among that conversation's
+    ``n_examples``, the formatted ``text`` up to and including its reply, and the span from
+    ``loss_start`` to ``loss_end`` that holds just the text of that reply. With ``keep_unanswered``,
+    a conversation that does not end in a reply gets one more example, of all its turns and with an
+    empty span, so that no turn is lost.
+
+    A row holds at most ``turns_per_part`` turns. A longer example continues in further rows, whose
+    texts follow each other by ``part`` from 0, and of which only the last can have a span that is
+    not empty. So no task holds a whole conversation, however long. The examples together grow with
+    the square of its length, and are dealt out to other tasks in runs of ``examples_per_task``.
 
     Turns go by ``turn``, null last, and then by role and text. Repeated rows are repeated turns.
     A null role or text is empty, and rows with a null ``conv_id`` are one conversation. Other
     columns are ignored, and no rows give no examples.
-
-    The last example holds its whole conversation, which must therefore fit one string. The
-    examples together grow with the square of that, so those of a long conversation are dealt out
-    to other tasks in runs of ``examples_per_task``.
     """
-    runs = _runs(_conversations(turns, template, trained_role, keep_unanswered), examples_per_task)
+    if min(turns_per_part, examples_per_task) < 1:
+        raise ValueError("turns_per_part and examples_per_task must be positive")
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    turns = turns.select("conv_id", "turn", role, text, (role == trained_role).alias("is_reply"))
+    parts = _formatted(_in_parts(turns, turns_per_part, keep_unanswered), template, keep_unanswered)
+    runs = _runs(parts, examples_per_task)
     in_place = runs.where(F.col("first") == 0)
-    dealt_out = runs.where(F.col("first") > 0).repartition("conv_id", "first")
+    dealt_out = runs.where(F.col("first") > 0).repartition("conv_id", "part", "first")
     return (
         in_place.union(dealt_out)
-        .select("conv_id", "first", "text", F.posexplode("targets").alias("place", "target"))
+        .select("*", F.posexplode("targets").alias("place", "target"))
         .select(
             "conv_id",
-            (F.col("first") + F.col("place")).alias("example"),
+            (F.col("earlier") + F.col("first") + F.col("place")).alias("example"),
+            (F.col("earlier") + F.col("uses")).alias("n_examples"),
+            "part",
             F.left("text", F.col("target.end").cast("int")).alias("text"),
             "target.loss_start",
             "target.loss_end",
@@ -111,42 +125,77 @@ def trained_text(template: Template = DEFAULT_TEMPLATE) -> Column:
     return template.unescape(F.substr("text", F.col("loss_start") + 1, length))
 
 
-def _conversations(
-    turns: DataFrame, template: Template, trained_role: str, keep_unanswered: bool
-) -> DataFrame:
-    """Each conversation formatted once, with the ``targets`` at which its examples end."""
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    header = F.concat(F.lit(template.opening), template.escape(role), F.lit(template.separator))
-    written = turns.select("conv_id", "turn", role, text).withColumns(
-        {"header": header, "body": template.escape(text)}
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _in_parts(turns: DataFrame, length: int, keep_unanswered: bool) -> DataFrame:
+    """Each turn with its ``part``, and how many examples end in ``earlier`` and ``later`` parts.
+
+    Only conversations of several parts need their turns numbered, which a range sort does.
+    """
+    long = stored(turns.groupBy("conv_id").count().where(F.col("count") > length))
+    cut = number_rows(
+        lookup(turns, long, ["conv_id"], "inner"), _turn_order(), within=["conv_id"]
+    ).withColumn("part", F.floor((F.col("position") - 1) / length))
+
+    is_last = F.col("position") == F.col("count")
+    has_example = F.col("is_reply") | (is_last & F.lit(keep_unanswered))
+    conversation = Window.partitionBy("conv_id")
+    so_far = F.sum("own").over(conversation.orderBy("part"))
+    around = (
+        cut.groupBy("conv_id", "part")
+        .agg(F.count_if(has_example).alias("own"))
+        .withColumn("earlier", so_far - F.col("own"))
+        .withColumn("later", F.sum("own").over(conversation) - so_far)
     )
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    uncut = drop_matching(turns, long, ["conv_id"])
+    uncut = uncut.withColumns(dict.fromkeys(("part", "earlier", "later"), F.lit(0)))
+    return uncut.union(lookup(cut, around, ["conv_id", "part"]).select(*uncut.columns))
+
+
+def _formatted(turns: DataFrame, template: Template, keep_unanswered: bool) -> DataFrame:
+    """Each part formatted once, with the ``targets`` at which examples end in it."""
+    role, body = template.escape(F.col("role")), template.escape(F.col("text"))
+    header = F.concat(F.lit(template.opening), role, F.lit(template.separator))
+    order = Window.partitionBy("conv_id", "part").orderBy(*_turn_order())
     length = F.length("header") + F.length("body") + len(template.closing)
-    placed = written.withColumns(
-        {
-            "end": F.sum(length).over(order.rowsBetween(Window.unboundedPreceding, 0)),
-            "is_last": F.lead("role").over(order).isNull(),
-        }
+    placed = (
+        # Shuffled first, so that texts do not travel both as they are and escaped.
+        turns.repartition("conv_id", "part")
+        .withColumns({"header": header, "body": body})
+        .withColumns(
+            {
+                "end": F.sum(length).over(order.rowsBetween(Window.unboundedPreceding, 0)),
+                "is_last": F.lead("role").over(order).isNull() & (F.col("later") == 0),
+            }
+        )
     )
 
-    is_reply = F.col("role") == trained_role
     loss_end = F.col("end") - len(template.closing)
-    loss_start = loss_end - F.when(is_reply, F.length("body")).otherwise(0)
+    loss_start = loss_end - F.when(F.col("is_reply"), F.length("body")).otherwise(0)
     target = F.struct("end", loss_start.alias("loss_start"), loss_end.alias("loss_end"))
-    has_example = is_reply | (F.col("is_last") & F.lit(keep_unanswered))
+    has_example = F.col("is_reply") | (F.col("is_last") & F.lit(keep_unanswered))
     piece = F.struct("end", F.concat("header", "body", F.lit(template.closing)).alias("text"))
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy("conv_id", "part", "earlier", "later").agg(
         F.array_join(F.sort_array(F.collect_list(piece)).getField("text"), "").alias("text"),
         F.sort_array(F.collect_list(F.when(has_example, target))).alias("targets"),
+        F.max("end").alias("length"),
     )
 
 
-def _runs(conversations: DataFrame, length: int) -> DataFrame:
-    """Runs of targets from number ``first`` on, each with as much text as its last one needs."""
-    firsts = F.sequence(F.lit(0), F.size("targets") - 1, F.lit(length))
+def _runs(parts: DataFrame, length: int) -> DataFrame:
+    """The ``uses`` of each part in runs from number ``first`` on, with the text that they need.
+
+    The examples that end in a part use it up to their target, and all later ones use it whole.
+    """
+    whole = F.struct(*(F.col("length").alias(name) for name in ("end", "loss_start", "loss_end")))
+    own = F.slice("targets", F.least("first", F.size("targets")).cast("int") + 1, length)
+    padding = F.least(F.lit(length), F.col("uses") - F.col("first")).cast("int") - F.size(own)
     return (
-        conversations.where(F.size("targets") > 0)
-        .withColumn("first", F.explode(firsts))
-        .withColumn("targets", F.slice("targets", F.col("first") + 1, length))
+        parts.withColumn("uses", F.size("targets") + F.col("later"))
+        .where(F.col("uses") > 0)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("uses") - 1, F.lit(length))))
+        .withColumn("targets", F.concat(own, F.array_repeat(whole, padding)))
         .withColumn("text", F.left("text", F.element_at("targets", -1).end.cast("int")))
     )

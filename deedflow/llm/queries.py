@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.llm import chat, language, mixing, phrase_index, pii, quality, simhash, url_rules
+from deedflow.llm.chat_audit import read_back
 from deedflow.llm.neighbors import BallForest, quantize
 from deedflow.llm.records import TokenRecords
 from deedflow.sources.folders import new_folder, stored
@@ -37,24 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def audit_chat_examples(turns: DataFrame) -> DataFrame:
     """Per conversation, digests of its turns and its trained text, as read from its examples."""
-    examples = chat.expand_replies(turns, keep_unanswered=True)
-    replies = F.sort_array(F.collect_list(F.struct("example", chat.trained_text().alias("text"))))
-    read_back = examples.groupBy("conv_id").agg(
-        chat.DEFAULT_TEMPLATE.parse(F.max_by("text", "example")).alias("turns"),
-        F.array_join(replies.getField("text"), "").alias("trained"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.count("*").alias("n_examples"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_examples",
-    )
+    return read_back(chat.expand_replies(turns, keep_unanswered=True))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

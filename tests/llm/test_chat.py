@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedflow.llm.chat import DEFAULT_TEMPLATE, Template, expand_replies, trained_text
+from deedflow.llm.chat_audit import read_back
 from deedflow.llm.queries import audit_chat_examples
 from tests.llm.support import table
 
@@ -18,10 +19,15 @@ def formatted(turns: list[tuple[str, str]]) -> str:
 
 
 def examples_of(spark, rows, **options) -> dict:
-    extra = {name: F.lit(1) for name in ("end", "first", "targets", "body", "example")}
-    examples = expand_replies(table(spark, rows, TURNS).withColumns(extra), **options).collect()
-    found = {(e.conv_id, e.example): (e.text, e.text[e.loss_start : e.loss_end]) for e in examples}
-    assert len(found) == len(examples)
+    """By conversation and number, the text of each example and what it trains."""
+    extra = {name: F.lit(1) for name in ("end", "first", "targets", "count", "part", "example")}
+    parts = expand_replies(table(spark, rows, TURNS).withColumns(extra), **options).collect()
+    found = {}
+    for row in sorted(parts, key=lambda row: row.part):
+        text, trained = found.get((row.conv_id, row.example), ("", ""))
+        assert text.count("<|turn|>") == row.part * options.get("turns_per_part", 0)
+        assert not trained
+        found[row.conv_id, row.example] = text + row.text, row.text[row.loss_start : row.loss_end]
     return found
 
 
@@ -34,7 +40,27 @@ def test_each_reply_gets_its_prefix_and_alone_is_trained(spark):
     }
 
 
-def test_odd_turns_have_a_defined_order_and_none_is_lost(spark):
+@pytest.mark.parametrize("keep_unanswered", [False, True])
+def test_a_hot_conversation_comes_whole_in_bounded_parts(spark, keep_unanswered):
+    chance = random.Random(2)
+    roles = ["user"] * 9 + chance.choices(["user", "assistant"], k=70) + ["user"] * 11
+    talk = [(role, f"turn {n} é") for n, role in enumerate(roles)]
+    rows = [(1, n * n - 50, *turn) for n, turn in enumerate(talk)] + [(2, 0, "assistant", "hi")]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    options = {"keep_unanswered": keep_unanswered, "turns_per_part": 4, "examples_per_task": 3}
+
+    replies = [n for n, role in enumerate(roles) if role == "assistant"]
+    expected = [(formatted(talk[: n + 1]), talk[n][1]) for n in replies]
+    expected += [(formatted(talk), "")] * keep_unanswered
+    assert examples_of(session, chance.sample(rows, len(rows)), **options) == {
+        **{(1, n): example for n, example in enumerate(expected)},
+        (2, 0): (formatted([("assistant", "hi")]), "hi"),
+    }
+
+
+@pytest.mark.parametrize("turns_per_part", [3, 1024])
+def test_odd_turns_have_a_defined_order_and_none_is_lost(spark, turns_per_part):
     long_text = "é" * 300_000
     rows = [
         (None, None, "user", "last"),
@@ -46,7 +72,7 @@ def test_odd_turns_have_a_defined_order_and_none_is_lost(spark):
         (3, 0, "assistant", long_text),
     ]
     order = [("", "first"), ("assistant", ""), *[("assistant", "b")] * 2, ("user", "last")]
-    assert examples_of(spark, rows, keep_unanswered=True) == {
+    assert examples_of(spark, rows, keep_unanswered=True, turns_per_part=turns_per_part) == {
         **{(None, n): (formatted(order[: n + 2]), t) for n, t in enumerate(["", "b", "b", ""])},
         (2, 0): (formatted([("user", "unanswered")]), ""),
         (3, 0): (formatted([("assistant", long_text)]), long_text),
@@ -77,7 +103,12 @@ def test_the_audit_reads_turns_and_replies_back(spark):
     turns = table(spark, [(1, n, *turn) for n, turn in enumerate(said)], TURNS)
     lines = "".join(f"{role}\n{text}\n" for role, text in said)
     digests = [sha256(text.encode()).hexdigest() for text in (lines, "</s>é")]
-    assert audit_chat_examples(turns).first()[:5] == (1, 4, digests[0], 5, digests[1])
+    (audit,) = audit_chat_examples(turns).collect()
+    written = sum(len(formatted(said[:n])) + len("\\") for n in (2, 3, 4))
+    assert audit == (1, 4, digests[0], 5, digests[1], written, 3)
+    in_parts = expand_replies(turns, keep_unanswered=True, turns_per_part=1)
+    assert read_back(in_parts).collect() == [audit]
+    assert audit_chat_examples(table(spark, [], TURNS)).collect() == []
 
 
 @pytest.mark.parametrize("markers", [{"opening": "###"}, {"closing": "<|turn|>"}])
