@@ -14,6 +14,7 @@ from deedflow import schemas
 from deedflow.plans import audits, bronze
 from deedflow.queries import loading, refreshes, streams
 from deedflow.queries.statements import expand, statement
+from deedflow.sources.folders import stored
 from deedflow.sources.workbooks import read_workbook_files, scan_workbooks
 from tests import samples
 from tests.compare import assert_same, rows_of, run_sql
@@ -83,7 +84,7 @@ def test_positions_headers_epochs_and_private_columns(spark):
 
 def test_long_sheets_come_whole_and_without_private_cells(spark):
     blocks = scan(spark, workbook({"JAN-2026": sheet(*range(2500))}))
-    rows = bronze.workbook_delivery(bronze.bind_workbooks(blocks)).rows.collect()
+    rows = bronze.workbook_delivery(bronze.bind_workbooks(blocks), stored).rows.collect()
     assert sorted(int(row.valor_transacao) for row in rows) == list(range(2500))
     assert PRIVATE_MARK not in repr(blocks.collect())
 
