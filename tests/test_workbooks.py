@@ -201,8 +201,8 @@ def delivered_rows(given_sheets) -> list[tuple]:
 @pytest.fixture(scope="module")
 def raw_after_ingestion(given_dir, given_sheets, delivered_rows):
     replaced = {name for _, name, _ in given_sheets}
-    stored = pq.read_table(f"{given_dir}/raw_transactions.parquet").to_pylist()
-    kept = [row for row in stored if row["source_sheet"] not in replaced]
+    before = pq.read_table(f"{given_dir}/raw_transactions.parquet").to_pylist()
+    kept = [row for row in before if row["source_sheet"] not in replaced]
     return arrow_table(schemas.RAW, kept + delivered_rows)
 
 
