@@ -73,19 +73,23 @@ def catch_up(warehouse: Warehouse, built_at: datetime) -> None:
     """Leave silver and gold equal to a full rebuild, whatever was loaded since they were built.
 
     If just sheets of the raw table were replaced, only those sheets of silver are recomputed, and
-    only the gold groups in which a sale came, went or changed. A new lookup can move any sale, and
-    models that a stopped run or another writer has touched cannot be built on, so both mean a
-    rebuild.
+    only the gold groups in which a sale came, went or changed. A new postal directory is applied to
+    the stored sales, which are not typed again. A new code list means a rebuild, and so do models
+    that a stopped run or another writer has touched.
     """
     noted = warehouse.built_from.read().collect() if warehouse.built_from.is_complete() else []
     then = {(name, part): edition for name, part, edition in noted}
     with build.building(warehouse) as inputs:
         now = inputs | editions(warehouse.model_tables())
         changed = {key for key, _ in now.items() ^ then.items()}
-        if not then or any(name != "raw" or not sheet for name, sheet in changed):
+        sheets = sorted(part for name, part in changed if name == "raw" and part)
+        others = {name for name, part in changed if name != "raw" or not part}
+        if not then or others - {"postal"}:
             build.rebuild_models(warehouse.bronze(), warehouse, built_at)
-        elif changed:
-            _restate_sheets(warehouse, sorted(sheet for _, sheet in changed), built_at)
+        elif others:
+            _follow_postal_edition(warehouse, sheets, built_at)
+        elif sheets:
+            _restate_sheets(warehouse, sheets, built_at)
 
 
 def restate_table(
@@ -146,6 +150,19 @@ def merge_sales(table: Table, increment: DataFrame) -> DataFrame:
     return table.read()
 
 
+def _follow_postal_edition(warehouse: Warehouse, sheets: list[str], built_at: datetime) -> None:
+    delivered = warehouse.bronze()._replace(raw=warehouse.raw.read_partitions(sheets))
+    kept = warehouse.silver.read().where(~F.col("source_sheet").isin(sheets))
+    with scratch(warehouse.spark) as store:
+        # Stored, so that Spark sees how few they are and does not shuffle the sales.
+        renamed = store(silver.renamed_postal_codes(kept, delivered.postal))
+        sales = silver.with_renamed_codes(kept, renamed, built_at)
+        if sheets:
+            sales = silver.silver_transactions(delivered, built_at).unionByName(sales)
+        written = warehouse.silver.replace(sales)
+    build.rebuild_gold(written, warehouse.gold, built_at)
+
+
 def _restate_sheets(warehouse: Warehouse, sheets: list[str], built_at: datetime) -> None:
     delivered = warehouse.bronze()._replace(raw=warehouse.raw.read_partitions(sheets))
     with scratch(warehouse.spark) as store:

@@ -136,6 +136,16 @@ def test_an_update_leaves_no_mix_of_lookup_editions(spark, built, correction, tm
     assert_equals_a_rebuild(built)
 
 
+@pytest.mark.parametrize("edition", ["01000001,Rua A,,Jd Novo,1,1", "09999999,Rua B,,Longe,1,1"])
+def test_a_new_postal_edition_types_no_sale_again(built, tmp_path, monkeypatch, edition):
+    (tmp_path / "postal.csv").write_text(f"header\n{edition}\n")
+    load.load_postal_directory(str(tmp_path / "postal.csv"), built.postal)
+    with monkeypatch.context() as patch:
+        patch.setattr(silver, "valid_sales", lambda raw: pytest.fail("Raw rows were typed again"))
+        restate.catch_up(built, LOADED_AT)
+    assert_equals_a_rebuild(built)
+
+
 def test_only_the_groups_whose_sales_changed_are_recomputed(spark, built, monkeypatch):
     recomputed, restate_table = {}, restate.restate_table
 
