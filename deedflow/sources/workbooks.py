@@ -5,10 +5,11 @@ and private cells are blanked before they leave the decoder.
 """
 
 import itertools
+import math
 import re
 import sys
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,6 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LOADABLE, NO_MONTH_SHEET, UNREADABLE = "ok", "no_month_sheet", "unreadable"
 
 _ROWS_PER_BLOCK = 1000
+# Each share reads all of a table's bytes, which is quick beside decoding its part of them.
+_MAX_SHARES = 8
 _FILE_COLUMNS = ["file_id", "file_name", "delivered_at"]
 _TEXTS = pa.list_(pa.string())
 _BLOCK = pa.schema(
@@ -70,6 +73,21 @@ def landed_files(reader: DataFrameReader | DataStreamReader, location: str) -> D
     )
 
 
+def spread_over_cores(files: DataFrame) -> DataFrame:
+    """The same files in more tasks, if they are packed in too few Parquet files to use the cores.
+
+    One task would decode a whole row group. A shuffle would write the private cells to disk, so
+    several tasks read each row group, and each keeps its own share of the workbooks.
+    """
+    packs = 0 if files.isStreaming else sum(map(is_table, files.inputFiles()))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if not 0 < packs < cores:
+        return files
+    shares = min(math.ceil(cores / packs), _MAX_SHARES)
+    share = F.pmod(F.xxhash64("file_id"), F.lit(shares))
+    return reduce(DataFrame.union, [files.where(share == index) for index in range(shares)])
+
+
 def scan_workbooks(files: DataFrame, with_rows: bool = True) -> DataFrame:
     """Decode files into blocks of rows, of which a task holds one at a time.
 
@@ -83,7 +101,7 @@ def scan_workbooks(files: DataFrame, with_rows: bool = True) -> DataFrame:
     """
     schema = StructType([*files.select(_FILE_COLUMNS).schema, *from_arrow_schema(_BLOCK)])
     decode = partial(_decode_files, with_rows=with_rows)
-    return files.select(*_FILE_COLUMNS, "content").mapInArrow(decode, schema)
+    return spread_over_cores(files.select(*_FILE_COLUMNS, "content")).mapInArrow(decode, schema)
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch], with_rows: bool) -> Iterator[pa.RecordBatch]:
