@@ -96,7 +96,8 @@ def restate_table(
     table: Table, model: GoldModel, stale: DataFrame, counts: DataFrame, built_at: datetime
 ) -> None:
     """Replace the ``stale`` groups of a gold table by what their price ``counts`` give."""
-    table.replace(model.restate(table.read(), stale, counts, built_at))
+    with scratch(table.spark) as store:
+        table.replace(model.restate(table.read(), stale, store(counts), built_at, store))
 
 
 def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -178,5 +179,5 @@ def _restate_gold(
 ) -> None:
     model = gold.MODELS[name]
     stale = store(changed.select(*model.keys).distinct())
-    counts = model.count_prices(in_groups(warehouse.silver.read(), stale))
+    counts = model.list_prices(in_groups(warehouse.silver.read(), stale))
     restate_table(warehouse.gold[name], model, stale, counts, built_at)

@@ -14,6 +14,7 @@ from deedflow.operators import distributions, joins, ordering, series
 from deedflow.operators.components import connected_components
 from deedflow.operators.edits import one_edit_pairs
 from deedflow.operators.effects import period_effects
+from deedflow.sources.folders import stored
 
 
 @pytest.fixture
@@ -55,6 +56,27 @@ def test_medians_are_exact(fine_grained):
     assert {row[0]: row[1:] for row in result.collect()} == expected
 
 
+@pytest.mark.parametrize("sorted_whole", [0, 30, 10**6])
+def test_stored_medians_are_exact_in_groups_of_any_size(fine_grained, monkeypatch, sorted_whole):
+    monkeypatch.setattr(distributions, "MAX_SORTED_ROWS", sorted_whole)
+    chance = random.Random(2)
+    groups = {
+        group or None: [Decimal(chance.randint(-spread, 3 * spread)) / 100 for _ in range(size)]
+        for group, (size, spread) in enumerate(itertools.product([500, 1, 2, 9, 41], [1, 10**8]))
+    }
+    rows = [(group, money) for group, amounts in groups.items() for money in [*amounts, None]]
+    frame = fine_grained.createDataFrame(rows, "g int, money decimal(18,2)")
+    values = distributions.list_values(stored(frame), ["g"], ["money"])
+
+    sums = {"total": F.col("money")}
+    result = distributions.summarize_stored(values, ["g"], ["money"], sums, stored)
+
+    assert Counter(result.collect()) == Counter(
+        (g, sum(money), len(money), statistics.median(money).quantize(Decimal("0.01"), ROUND_DOWN))
+        for g, money in groups.items()
+    )
+
+
 def test_value_counts_of_batches_merge(spark):
     batches = [
         distributions.count_values(spark.range(*span).withColumn("g", F.lit(0)), ["g"], ["id"])
