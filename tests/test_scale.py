@@ -6,11 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from deedflow.jobs.build import rebuild_gold
 from deedflow.jobs.restate import in_groups
 from deedflow.operators import distributions
 from deedflow.operators.joins import lookup
 from deedflow.plans import gold, reports, silver
 from deedflow.queries import inputs, loading, models, quality
+from deedflow.sources.folders import stored
+from deedflow.sources.tables import Table
 from deedflow.sources.warehouse import Warehouse
 from deedflow.streaming.runs import arriving_workbooks
 
@@ -56,6 +59,20 @@ def test_medians_scan_few_columns_once_and_hold_no_group(session, given_dir, pla
     assert not re.search("percentile|collect_list", plan)
 
 
+def test_small_segments_are_shuffled_once(session, warehouse, plan_of, monkeypatch):
+    columns = {
+        gold.PLACE: F.expr("string(id % 50)"),
+        gold.USE: F.lit("LOTE"),
+        gold.MONTH: F.lit("2026-01"),
+        gold.PRICE_PER_M2: F.expr("double(id)"),
+    }
+    sales = stored(session.range(500).withColumns(columns))
+    plans = []
+    monkeypatch.setattr(Table, "replace", lambda table, rows: plans.append(plan_of(rows)))
+    rebuild_gold(sales, {"segments": warehouse.gold["segments"]}, inputs.run_time())
+    assert [plan.count(" Exchange ") for plan in plans] == [1]
+
+
 def test_a_million_ratios_in_one_bucket_leave_few_to_sort(session):
     ratios = session.range(10**6).selectExpr("0 AS group", "1 + id * 1e-10 AS ratio")
     counts = distributions.count_values(ratios, ["group"], ["ratio"])
