@@ -5,6 +5,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from deedflow import schemas
+from deedflow.sources import tables
+from deedflow.sources.folders import stored
 from tests.samples import declaration, frame
 
 
@@ -16,3 +18,18 @@ def test_only_columns_that_repeat_get_a_dictionary(spark, warehouse):
     coded = {column.path_in_schema for column in columns if column.has_dictionary_page}
     assert {"bairro", "natureza_transacao"} <= coded
     assert not {"sql_cadastro", "cep", "valor_transacao"} & coded
+
+
+def test_the_rows_that_a_task_sorts_do_not_grow_with_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SORTED_SPLIT_BYTES", 100_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    for files in (2, 8):
+        rows = stored(session.range(0, files * 1000, 1, files).selectExpr("id", "'A' AS sheet"))
+        folder = tmp_path / str(files)
+        layout = {"id": "bigint", "sheet": "string"}
+        tables.Table(session, str(folder), layout, "sheet", ("id",)).replace(rows)
+        sizes = [pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet")]
+        assert sizes == [1000] * files
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
